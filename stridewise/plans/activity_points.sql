@@ -1,0 +1,71 @@
+-- Award stream ('as_written'), stated directly in SQL over the four logs:
+-- valid steps (one per seq) matched as of arrival to the latest person record
+-- and policy membership of their key, the 30-day grace rule per source
+-- partition, running day totals with the day's first customer pinned, and
+-- the first non-negative matching band in key order (else the last match,
+-- else -1). Zero-point updates are dropped.
+WITH steps AS (
+  SELECT DISTINCT seq, key, part, entityId, dateOfRecording, stepsCount FROM step_log
+),
+ok AS (
+  SELECT * FROM steps
+  WHERE key IS NOT NULL AND dateOfRecording IS NOT NULL AND stepsCount IS NOT NULL
+    AND dateOfRecording >= TIMESTAMP '1970-01-01 00:00:00'
+),
+persons AS (
+  SELECT key, seq,
+         struct_pack(entityId := entityId, entityType := entityType, gender := gender,
+                     dateOfBirth := dateOfBirth) AS entity
+  FROM entity_log WHERE entityType = 'person' AND key IS NOT NULL
+),
+members AS (
+  SELECT DISTINCT member AS key, seq,
+         struct_pack(policyId := policyId, effectiveFrom := effectiveFrom, effectiveTo := effectiveTo,
+                     principal := principal, people := people) AS policy
+  FROM (SELECT unnest(people) AS member, * FROM policy_log)
+  WHERE member IS NOT NULL
+),
+joined AS (
+  SELECT s.seq, s.key, s.part, s.dateOfRecording, s.stepsCount, p.entity, m.policy
+  FROM ok s
+  ASOF JOIN persons p ON s.key = p.key AND s.seq > p.seq
+  ASOF JOIN members m ON s.key = m.key AND s.seq > m.seq
+),
+gated AS (
+  SELECT *, CAST(dateOfRecording AS DATE) AS date,
+         max(dateOfRecording) OVER (PARTITION BY part ORDER BY seq
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stream_time
+  FROM joined
+),
+kept AS (
+  SELECT * FROM gated WHERE CAST(date + INTERVAL 31 DAY AS TIMESTAMP) > stream_time
+),
+running AS (
+  SELECT key, seq, date,
+         first_value(policy) OVER w AS policy,
+         first_value(entity) OVER w AS customer,
+         CAST(sum(stepsCount) OVER w AS BIGINT) AS steps
+  FROM kept
+  WINDOW w AS (PARTITION BY key, date ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+rules AS (
+  SELECT key, arg_max(struct_pack(stepsFrom := stepsFrom, stepsTo := stepsTo, points := points), seq) AS r
+  FROM point_bands WHERE key IS NOT NULL GROUP BY key
+),
+matches AS (
+  SELECT t.seq, rules.key AS rule_key, rules.r.stepsFrom AS stepsFrom, rules.r.points AS points
+  FROM running t JOIN rules ON t.steps > rules.r.stepsFrom AND t.steps <= rules.r.stepsTo
+),
+chosen AS (
+  SELECT seq,
+         coalesce(arg_min(struct_pack(f := stepsFrom, p := points), rule_key) FILTER (WHERE points >= 0),
+                  arg_max(struct_pack(f := stepsFrom, p := points), rule_key)) AS c
+  FROM matches GROUP BY seq
+),
+scored AS (
+  SELECT t.key, t.seq, t.policy, t.customer, 'steps' AS activityType, t.date, t.steps,
+         CAST(coalesce(c.c.p, -1) AS INTEGER) AS points,
+         '+' || CAST(coalesce(c.c.f, -1) AS VARCHAR) || ' steps' AS reason
+  FROM running t LEFT JOIN chosen c ON t.seq = c.seq
+)
+SELECT * FROM scored WHERE points <> 0
