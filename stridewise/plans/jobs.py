@@ -22,7 +22,7 @@ from stridewise.operators.scan import kth_smallest
 from stridewise.plans import reports as rp
 from stridewise.plans.pipeline import AwardRun
 from stridewise.schemas import AWARD_COLUMNS
-from stridewise.session import materialize
+from stridewise.session import materialize, work_dir
 from stridewise.sources import logs, sinks, topics
 
 
@@ -80,7 +80,7 @@ def json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("steps").alias("topic"),
         F.lit(0).alias("partition"),
         F.col("seq").alias("offset"),
-        F.current_timestamp().alias("timestamp"),
+        F.lit(None).cast("timestamp").alias("timestamp"),
         "key",
         "value",
     )
@@ -392,22 +392,24 @@ def sink_activity_points(spark: SparkSession, data_dir: str, config: JobConfig |
 
 
 def write_activity_points(
-    spark: SparkSession, data_dir: str, out_dir: str, config: JobConfig | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: JobConfig | None = None
 ) -> DataFrame:
-    """Append the award records to a folder and return them."""
+    """Append the award records to a folder and return them as read back."""
+    out_dir = out_dir or work_dir(spark, "activity-points")
     records = sinks.encode_awards(_run(spark, data_dir, config).awards)
     sinks.write_award_records(records, out_dir)
     return spark.read.schema(records.schema).json(out_dir)
 
 
 def materialize_tables(
-    spark: SparkSession, data_dir: str, out_dir: str, config: JobConfig | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: JobConfig | None = None
 ) -> DataFrame:
     """Write persons, policies, customers, steps_sum and steps_points under ``out_dir``.
 
     Each table replaces its earlier version whole; steps_sum is partitioned by
     date. Returns the row count of each table as read back.
     """
+    out_dir = out_dir or work_dir(spark, "tables")
     run = _run(spark, data_dir, config)
     paths = {
         "persons": sinks.write_table(run.persons, out_dir, "persons"),
@@ -419,8 +421,19 @@ def materialize_tables(
     return sinks.read_back_counts(spark, paths)
 
 
-def write_step_quarantine(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def write_step_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write step records that cannot earn points to a quarantine table; return counts per status."""
+    out_dir = out_dir or work_dir(spark, "step-quarantine")
     steps = scan_steps(spark, data_dir)
     sinks.write_table(st.quarantined_steps(steps), out_dir, "step_quarantine")
     return st.status_counts(steps)
+
+
+def cap_daily_points_replay(
+    spark: SparkSession, data_dir: str, modes: list[str] | None = None, config: JobConfig | None = None
+) -> DataFrame:
+    """The cap modes over the replayed award stream (bands in force at each arrival).
+
+    The batch counterpart of the continuous capped stream.
+    """
+    return _run(spark, data_dir, config).capped(modes, history=True)

@@ -1,0 +1,395 @@
+"""Stateful processors of the streaming award job.
+
+Each processor receives one grouping key's rows of a micro-batch, sorts them by
+seq (rows arrive unordered) and works on whole pandas columns; only the small
+per-key state crosses batches.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor
+
+ENTITY_COLS = ["entityId", "entityType", "gender", "dateOfBirth"]
+POLICY_COLS = ["policyId", "effectiveFrom", "effectiveTo", "principal", "people"]
+
+_E_TYPES = [T.StringType(), T.StringType(), T.StringType(), T.DateType()]
+_P_TYPES = [T.StringType(), T.DateType(), T.DateType(), T.StringType(), T.ArrayType(T.StringType())]
+
+
+def _fields(names, types):
+    return [T.StructField(n, t) for n, t in zip(names, types)]
+
+
+PERSON_STATE = T.StructType([T.StructField("seq", T.LongType()), *_fields(ENTITY_COLS, _E_TYPES)])
+POLICY_STATE = T.StructType(
+    [T.StructField("seq", T.LongType()), T.StructField("record_key", T.StringType()), *_fields(POLICY_COLS, _P_TYPES)]
+)
+LAST_SEQ_STATE = T.StructType([T.StructField("seq", T.LongType())])
+STREAM_TIME_STATE = T.StructType([T.StructField("ns", T.LongType())])
+DAY_KEY = T.StructType([T.StructField("date", T.DateType())])
+DAY_STATE = T.StructType(
+    [
+        T.StructField("total", T.LongType()),
+        T.StructField("first_seq", T.LongType()),
+        *_fields(ENTITY_COLS, _E_TYPES),
+        T.StructField("entity_seq", T.LongType()),
+        *_fields(POLICY_COLS, _P_TYPES),
+        T.StructField("policy_seq", T.LongType()),
+    ]
+)
+CAP_STATE = T.StructType([T.StructField("reached", T.BooleanType()), T.StructField("last_points", T.IntegerType())])
+
+ENRICHED = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("part", T.IntegerType()),
+        T.StructField("dateOfRecording", T.TimestampNTZType()),
+        T.StructField("stepsCount", T.IntegerType()),
+        *_fields(ENTITY_COLS, _E_TYPES),
+        *_fields(POLICY_COLS, _P_TYPES),
+        T.StructField("entity_seq", T.LongType()),
+        T.StructField("policy_seq", T.LongType()),
+    ]
+)
+GATED = T.StructType(
+    [*ENRICHED.fields, T.StructField("stream_time", T.TimestampNTZType()), T.StructField("kept", T.BooleanType())]
+)
+RUNNING = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("part", T.IntegerType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("steps", T.LongType()),
+        *_fields(ENTITY_COLS, _E_TYPES),
+        *_fields(POLICY_COLS, _P_TYPES),
+        T.StructField("pinned_entity_seq", T.LongType()),
+        T.StructField("pinned_policy_seq", T.LongType()),
+        T.StructField("own_entity_seq", T.LongType()),
+        T.StructField("own_policy_seq", T.LongType()),
+        T.StructField("stream_time", T.TimestampNTZType()),
+    ]
+)
+SCORED = T.StructType(
+    [*RUNNING.fields, T.StructField("points", T.IntegerType()), T.StructField("reason", T.StringType())]
+)
+
+
+def _sorted(rows) -> pd.DataFrame:
+    pdf = pd.concat(list(rows), ignore_index=True)
+    return pdf.sort_values("seq", kind="stable").reset_index(drop=True)
+
+
+def _latest_index(mask: np.ndarray) -> np.ndarray:
+    """For each row, the index of the latest row at or before it where mask holds, else -1."""
+    if len(mask) == 0:
+        return np.zeros(0, dtype=np.int64)
+    return np.maximum.accumulate(np.where(mask, np.arange(len(mask)), -1))
+
+
+def _extended(values: np.ndarray, tail) -> np.ndarray:
+    out = np.empty(len(values) + 1, dtype=object)
+    out[: len(values)] = values
+    out[len(values)] = tail
+    return out
+
+
+def _objects(pdf: pd.DataFrame, col: str) -> np.ndarray:
+    return pdf[col].to_numpy(dtype=object)
+
+
+class EnrichProcessor(StatefulProcessor):
+    """Keeps each key's latest person record and policy membership.
+
+    Input rows are tagged 'entity' (person records), 'member' (one row per
+    listed member, keyed by the member) and 'step' (valid steps). A step is
+    emitted with the person and policy of the highest seq below its own; a
+    step without both is lost. A copy of a step already seen is skipped, so
+    the only state besides the two records is the key's last step seq.
+    """
+
+    def init(self, handle) -> None:
+        self.person = handle.getValueState("person", PERSON_STATE)
+        self.policy = handle.getValueState("policy", POLICY_STATE)
+        self.last_step = handle.getValueState("last_step", LAST_SEQ_STATE)
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = _sorted(rows)
+        n = len(pdf)
+        tag = pdf["tag"].to_numpy()
+        seq = pdf["seq"].to_numpy(dtype=np.int64)
+        is_e, is_m, is_s = tag == "entity", tag == "member", tag == "step"
+
+        person = self.person.get() if self.person.exists() else None
+        policy = self.policy.get() if self.policy.exists() else None
+        last = self.last_step.get()[0] if self.last_step.exists() else None
+
+        e_at, m_at = _latest_index(is_e), _latest_index(is_m)
+        e_pos = np.where(e_at >= 0, e_at, n)
+        m_pos = np.where(m_at >= 0, m_at, n)
+
+        fresh = is_s.copy()
+        if last is not None:
+            fresh &= seq > last
+        fresh &= ~pd.Series(np.where(is_s, seq, -1)).duplicated().to_numpy() | ~is_s
+        has_e = (e_at >= 0) | (person is not None)
+        has_m = (m_at >= 0) | (policy is not None)
+        emit = np.flatnonzero(fresh & has_e & has_m)
+
+        out = {
+            "seq": seq[emit],
+            "key": np.full(len(emit), key[0], dtype=object),
+            "part": pdf["part"].to_numpy()[emit].astype(np.int32),
+            "dateOfRecording": pdf["dateOfRecording"].to_numpy()[emit],
+            "stepsCount": pdf["stepsCount"].to_numpy()[emit].astype(np.int32),
+        }
+        for i, c in enumerate(ENTITY_COLS):
+            col = _extended(_objects(pdf, c), None if person is None else person[i + 1])
+            out[c] = col[e_pos[emit]]
+        for i, c in enumerate(POLICY_COLS):
+            col = _extended(_objects(pdf, c), None if policy is None else policy[i + 2])
+            out[c] = col[m_pos[emit]]
+        e_seq = _extended(seq.astype(object), None if person is None else person[0])
+        m_seq = _extended(seq.astype(object), None if policy is None else policy[0])
+        out["entity_seq"] = e_seq[e_pos[emit]].astype(np.int64)
+        out["policy_seq"] = m_seq[m_pos[emit]].astype(np.int64)
+
+        if is_e.any():
+            i = int(np.flatnonzero(is_e)[-1])
+            self.person.update((int(seq[i]), *[pdf[c].iloc[i] for c in ENTITY_COLS]))
+        if is_m.any():
+            i = int(np.flatnonzero(is_m)[-1])
+            people = pdf["people"].iloc[i]
+            values = [pdf[c].iloc[i] for c in POLICY_COLS[:-1]] + [None if people is None else list(people)]
+            self.policy.update((int(seq[i]), pdf["record_key"].iloc[i], *values))
+        if is_s.any():
+            top = int(seq[is_s].max())
+            self.last_step.update((top if last is None else max(top, last),))
+        yield pd.DataFrame(out, columns=ENRICHED.fieldNames())
+
+    def close(self) -> None:
+        pass
+
+
+class GateProcessor(StatefulProcessor):
+    """Keeps a source partition's stream time and applies the grace rule.
+
+    Stream time is the greatest reading time seen so far in the partition,
+    the current step included; a step is kept while its UTC day plus
+    ``1 + grace_days`` days lies after stream time.
+    """
+
+    def __init__(self, grace_days: int = 30):
+        self.grace_days = grace_days
+
+    def init(self, handle) -> None:
+        self.stream_time = handle.getValueState("stream_time", STREAM_TIME_STATE)
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = _sorted(rows)
+        ts = pd.to_datetime(pdf["dateOfRecording"])
+        ns = ts.to_numpy().astype("datetime64[ns]").astype(np.int64)
+        prior = self.stream_time.get()[0] if self.stream_time.exists() else np.iinfo(np.int64).min
+        running = np.maximum.accumulate(np.concatenate([[prior], ns]))[1:]
+        stream_time = pd.to_datetime(running)
+        limit = ts.dt.normalize() + pd.Timedelta(days=1 + self.grace_days)
+        pdf["stream_time"] = stream_time
+        pdf["kept"] = (limit.to_numpy() > stream_time.to_numpy())
+        if len(running):
+            self.stream_time.update((int(running[-1]),))
+        yield pdf[GATED.fieldNames()]
+
+    def close(self) -> None:
+        pass
+
+
+class AccumulateProcessor(StatefulProcessor):
+    """Keeps each key's open days: running total and the pinned first customer.
+
+    Emits the running total after every kept step. A day's state is removed
+    once stream time passes the end of its grace period, as no later step of
+    that day can be kept.
+    """
+
+    def __init__(self, grace_days: int = 30):
+        self.grace_days = grace_days
+
+    def init(self, handle) -> None:
+        self.days = handle.getMapState("days", DAY_KEY, DAY_STATE)
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = _sorted(rows)
+        dates = pd.to_datetime(pdf["dateOfRecording"]).dt.date.to_numpy(dtype=object)
+        counts = pdf["stepsCount"].to_numpy(dtype=np.int64)
+        seq = pdf["seq"].to_numpy(dtype=np.int64)
+        steps = np.zeros(len(pdf), dtype=np.int64)
+        pinned = {c: np.empty(len(pdf), dtype=object) for c in ENTITY_COLS + POLICY_COLS}
+        pinned_e = np.zeros(len(pdf), dtype=np.int64)
+        pinned_p = np.zeros(len(pdf), dtype=np.int64)
+
+        for d in pd.unique(dates):
+            idx = np.flatnonzero(dates == d)
+            prior = self.days.getValue((d,)) if self.days.containsKey((d,)) else None
+            base = 0 if prior is None else int(prior[0])
+            run = base + np.cumsum(counts[idx])
+            steps[idx] = run
+            if prior is None:
+                first = int(idx[0])
+                e_vals = [pdf[c].iloc[first] for c in ENTITY_COLS]
+                p_vals = [pdf[c].iloc[first] for c in POLICY_COLS]
+                p_vals[-1] = None if p_vals[-1] is None else list(p_vals[-1])
+                e_seq, p_seq, first_seq = int(pdf["entity_seq"].iloc[first]), int(pdf["policy_seq"].iloc[first]), int(seq[first])
+            else:
+                e_vals = list(prior[2:6])
+                e_seq = int(prior[6])
+                p_vals = list(prior[7:12])
+                p_seq = int(prior[12])
+                first_seq = int(prior[1])
+            for c, v in zip(ENTITY_COLS + POLICY_COLS, e_vals + p_vals):
+                if isinstance(v, (list, np.ndarray)):
+                    for i in idx:
+                        pinned[c][i] = v
+                else:
+                    pinned[c][idx] = v
+            pinned_e[idx] = e_seq
+            pinned_p[idx] = p_seq
+            self.days.updateValue((d,), (int(run[-1]), first_seq, *e_vals, e_seq, *p_vals, p_seq))
+
+        if len(pdf):
+            now = pd.to_datetime(pdf["stream_time"]).max()
+            for (d,) in list(self.days.keys()):
+                if pd.Timestamp(d) + pd.Timedelta(days=1 + self.grace_days) <= now:
+                    self.days.removeKey((d,))
+
+        out = {
+            "seq": seq,
+            "key": np.full(len(pdf), key[0], dtype=object),
+            "part": pdf["part"].to_numpy().astype(np.int32),
+            "date": dates,
+            "steps": steps,
+            **pinned,
+            "pinned_entity_seq": pinned_e,
+            "pinned_policy_seq": pinned_p,
+            "own_entity_seq": pdf["entity_seq"].to_numpy(dtype=np.int64),
+            "own_policy_seq": pdf["policy_seq"].to_numpy(dtype=np.int64),
+            "stream_time": pdf["stream_time"].to_numpy(),
+        }
+        yield pd.DataFrame(out, columns=RUNNING.fieldNames())
+
+    def close(self) -> None:
+        pass
+
+
+class CapProcessor(StatefulProcessor):
+    """Per policy and person, the daily cap state: whether the cap was reached and the last points kept.
+
+    mode 'capped' keeps awards up to and including a day's first award of
+    exactly ``cap``; 'on_change' also drops awards equal to the previous kept
+    one. Closed days leave state.
+    """
+
+    def __init__(self, mode: str, cap: int = 8, grace_days: int = 30):
+        if mode not in ("capped", "on_change"):
+            raise ValueError(f"unknown cap mode {mode}")
+        self.mode, self.cap, self.grace_days = mode, cap, grace_days
+
+    def init(self, handle) -> None:
+        self.days = handle.getMapState("cap_days", DAY_KEY, CAP_STATE)
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = _sorted(rows)
+        dates = pdf["date"].to_numpy(dtype=object)
+        points = pdf["points"].to_numpy(dtype=np.int64)
+        keep = np.zeros(len(pdf), dtype=bool)
+        for d in pd.unique(dates):
+            idx = np.flatnonzero(dates == d)
+            prior = self.days.getValue((d,)) if self.days.containsKey((d,)) else None
+            reached = bool(prior[0]) if prior is not None else False
+            last = None if prior is None or prior[1] is None else int(prior[1])
+            is_cap = points[idx] == self.cap
+            before = np.cumsum(is_cap) - is_cap + (1 if reached else 0)
+            capped = before == 0
+            sel = idx[capped]
+            if self.mode == "capped":
+                keep[sel] = True
+            else:
+                vals = points[sel]
+                prev = np.concatenate([[np.nan if last is None else last], vals[:-1]]) if len(vals) else vals
+                keep[sel] = np.isnan(prev.astype(float)) | (prev != vals)
+            if len(sel):
+                last = int(points[sel][-1])
+            self.days.updateValue((d,), (reached or bool(is_cap.any()), last))
+        if len(pdf):
+            now = pd.to_datetime(pdf["stream_time"]).max()
+            for (d,) in list(self.days.keys()):
+                if pd.Timestamp(d) + pd.Timedelta(days=1 + self.grace_days) <= now:
+                    self.days.removeKey((d,))
+        yield pdf[keep][SCORED.fieldNames()]
+
+    def close(self) -> None:
+        pass
+
+
+CUSTOMER_CHANGES = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("version", T.LongType()),
+        *_fields(ENTITY_COLS, _E_TYPES),
+        T.StructField("entity_seq", T.LongType()),
+        T.StructField("record_key", T.StringType()),
+        *_fields(POLICY_COLS, _P_TYPES),
+        T.StructField("policy_seq", T.LongType()),
+    ]
+)
+
+
+class CustomerStateProcessor(StatefulProcessor):
+    """Upserts the persons, policies and customers tables of each key.
+
+    At the end of each micro-batch a key whose person record or membership
+    changed emits its new rows: one per table it belongs to, versioned by the
+    latest seq, so the tables are the newest row per key of this change log.
+    """
+
+    def init(self, handle) -> None:
+        self.person = handle.getValueState("person", PERSON_STATE)
+        self.policy = handle.getValueState("policy", POLICY_STATE)
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = _sorted(rows)
+        tag = pdf["tag"].to_numpy()
+        changed_e, changed_m = (tag == "entity").any(), (tag == "member").any()
+        if changed_e:
+            i = int(np.flatnonzero(tag == "entity")[-1])
+            self.person.update((int(pdf["seq"].iloc[i]), *[pdf[c].iloc[i] for c in ENTITY_COLS]))
+        if changed_m:
+            i = int(np.flatnonzero(tag == "member")[-1])
+            people = pdf["people"].iloc[i]
+            values = [pdf[c].iloc[i] for c in POLICY_COLS[:-1]] + [None if people is None else list(people)]
+            self.policy.update((int(pdf["seq"].iloc[i]), pdf["record_key"].iloc[i], *values))
+        person = self.person.get() if self.person.exists() else None
+        policy = self.policy.get() if self.policy.exists() else None
+        empty_e = [None] * (len(ENTITY_COLS) + 1)
+        empty_p = [None] * (len(POLICY_COLS) + 2)
+        e_part = [None] * 5 if person is None else [*person[1:], person[0]]
+        p_part = [None] * 7 if policy is None else [policy[1], *policy[2:], policy[0]]
+        out = []
+        if changed_e and person is not None:
+            out.append(("persons", key[0], int(person[0]), *e_part, *empty_p))
+        if changed_m and policy is not None:
+            out.append(("policies", key[0], int(policy[0]), *empty_e, *p_part))
+        if (changed_e or changed_m) and person is not None and policy is not None:
+            out.append(("customers", key[0], max(int(person[0]), int(policy[0])), *e_part, *p_part))
+        names = CUSTOMER_CHANGES.fieldNames()
+        frame = {name: [r[i] for r in out] for i, name in enumerate(names)}
+        for name in ("version", "entity_seq", "policy_seq"):
+            frame[name] = pd.array(frame[name], dtype="Int64")
+        yield pd.DataFrame(frame, columns=names)
+
+    def close(self) -> None:
+        pass

@@ -1,0 +1,71 @@
+"""Scoring of streamed updates on the band log, re-read in every micro-batch.
+
+The band log is small by contract; each task reads it whole once per
+micro-batch, so a rule record appended while the stream runs applies to every
+later update. Each update uses, per rule key, the band record with the highest
+seq below its own, as in the batch replay.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+import pyarrow.dataset as ds
+
+
+def load_band_log(path: str, limit: int) -> pd.DataFrame:
+    """The band records with the seq of the next record of their key, in key-byte order."""
+    table = ds.dataset(path, format="parquet").to_table(columns=["seq", "key", "stepsFrom", "stepsTo", "points"])
+    if table.num_rows > limit:
+        raise ValueError(f"band log has more than {limit} records")
+    bands = table.to_pandas()
+    bands = bands[bands["key"].notna()].copy()
+    bands["__k"] = bands["key"].map(lambda k: k.encode("utf-8"))
+    bands = bands.sort_values(["__k", "seq"], kind="stable").reset_index(drop=True)
+    bands["next_seq"] = bands.groupby("__k")["seq"].shift(-1)
+    return bands
+
+
+def score_frame(pdf: pd.DataFrame, bands: pd.DataFrame, no_match_points: int = -1) -> pd.DataFrame:
+    """Add points and reason to updates (columns seq and steps) on the bands in force at each seq."""
+    t = pdf["seq"].to_numpy(dtype=np.int64)[:, None]
+    total = pdf["steps"].to_numpy(dtype=np.int64)[:, None]
+    vseq = bands["seq"].to_numpy(dtype=np.int64)[None, :]
+    nxt = bands["next_seq"].to_numpy(dtype=float)
+    open_end = np.isnan(nxt)[None, :]
+    vnext = np.where(np.isnan(nxt), 0, nxt).astype(np.int64)[None, :]
+    lo = bands["stepsFrom"].to_numpy(dtype=float)
+    hi = bands["stepsTo"].to_numpy(dtype=float)
+    pts = bands["points"].to_numpy(dtype=float)
+    valid = (~np.isnan(lo) & ~np.isnan(hi) & ~np.isnan(pts))[None, :]
+    lo_i = np.where(np.isnan(lo), 0, lo).astype(np.int64)[None, :]
+    hi_i = np.where(np.isnan(hi), 0, hi).astype(np.int64)[None, :]
+    active = (vseq < t) & (open_end | (t <= vnext))
+    match = active & valid & (lo_i < total) & (total <= hi_i)
+    nonneg = match & (np.where(np.isnan(pts), -1, pts)[None, :] >= 0)
+    n_rules = match.shape[1]
+    if n_rules == 0:
+        chosen = np.full(len(pdf), -1)
+    else:
+        first_nonneg = np.argmax(nonneg, axis=1)
+        last_match = n_rules - 1 - np.argmax(match[:, ::-1], axis=1)
+        chosen = np.where(nonneg.any(axis=1), first_nonneg, np.where(match.any(axis=1), last_match, -1))
+    found = chosen >= 0
+    safe = np.where(found, chosen, 0)
+    points = np.where(found, pts[safe] if n_rules else 0, no_match_points).astype(np.int32)
+    lower = np.where(found, lo[safe] if n_rules else 0, -1).astype(np.int64)
+    out = pdf.copy()
+    out["points"] = points
+    out["reason"] = ["+" + str(v) + " steps" for v in lower]
+    return out
+
+
+def band_scorer(band_path: str, limit: int = 10_000, no_match_points: int = -1):
+    """A mapInPandas function scoring updates on the band log at ``band_path``."""
+
+    def score(batches):
+        bands = load_band_log(band_path, limit)
+        for pdf in batches:
+            yield score_frame(pdf, bands, no_match_points)
+
+    return score
