@@ -18,6 +18,9 @@ class JobConfig:
         a single source partition never lands in one task.
     max_inline_rules: upper bound on the band table, which is shipped whole to
         every task inside the query plan.
+    min_buckets: least number of arrival-order buckets, so that a scan over a
+        single group still spreads over the cluster; None means twice the
+        session's default parallelism.
     """
 
     grace_days: int = 30
@@ -26,6 +29,7 @@ class JobConfig:
     activity_type: str = "steps"
     rows_per_bucket: int = 2_000_000
     max_inline_rules: int = 10_000
+    min_buckets: int | None = None
 
     def with_options(self, **changes) -> "JobConfig":
         return replace(self, **changes)

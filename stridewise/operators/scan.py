@@ -13,8 +13,9 @@ in three steps, none of which holds a whole group in one task:
    combine;
 2. turn those per-bucket figures into a carry-in from all earlier buckets, with
    a window over the small per-bucket table;
-3. join the carry-in back on (group, bucket) and finish with a window inside
-   each bucket, which holds at most about ``rows_per_bucket`` rows.
+3. join the carry-in back on (group, bucket) to the prefixes computed with a
+   window inside each bucket, which holds at most about ``rows_per_bucket``
+   rows.
 """
 
 from __future__ import annotations
@@ -34,12 +35,10 @@ class SeqBuckets:
     lo: int
     width: int
 
-    def of(self, seq: str | Column = "seq") -> Column:
-        """Bucket number of a seq value (exact floor division)."""
-        s = F.col(seq) if isinstance(seq, str) else seq
-        x = s - F.lit(self.lo)
-        whole = (x - F.pmod(x, F.lit(self.width))).cast("decimal(20,0)")
-        return (whole / F.lit(self.width)).cast("bigint")
+    def of(self, seq: str = "seq") -> Column:
+        """Bucket number of a seq column (exact floor division on BIGINT)."""
+        x = f"(`{seq}` - ({self.lo}L))"
+        return F.expr(f"({x} - pmod({x}, {self.width}L)) div {self.width}L")
 
     def start(self, bucket: str | Column) -> Column:
         b = F.col(bucket) if isinstance(bucket, str) else bucket
@@ -50,19 +49,26 @@ class SeqBuckets:
         return self.start(bucket) + F.lit(self.width)
 
 
-def plan_seq_buckets(df: DataFrame, rows_per_bucket: int, seq: str = "seq") -> SeqBuckets:
+def plan_seq_buckets(
+    df: DataFrame, rows_per_bucket: int, seq: str = "seq", min_buckets: int = 1, min_rows: int = 1000
+) -> SeqBuckets:
     """Choose bucket widths so that a bucket holds about ``rows_per_bucket`` rows.
 
-    One aggregate over the seq column; only three numbers reach the driver.
-    Arrivals are close to uniform in seq, so equal widths give equal sizes; a
-    burst only makes its own bucket larger, never a whole group.
+    There are at least ``min_buckets`` buckets (so an ordered scan over one
+    group still uses every core) unless that would leave fewer than
+    ``min_rows`` rows in a bucket. One aggregate over the seq column; only three
+    numbers reach the driver. Arrivals are close to uniform in seq, so equal
+    widths give equal sizes; a burst only makes its own bucket larger, never a
+    whole group.
     """
     row = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi"), F.count(seq).alias("n")).first()
     if row is None or row["n"] == 0:
         return SeqBuckets(lo=0, width=1)
     lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
     span = hi - lo + 1
-    buckets = max(1, -(-n // max(1, rows_per_bucket)))
+    by_size = -(-n // max(1, rows_per_bucket))
+    by_cores = min(max(1, min_buckets), max(1, n // max(1, min_rows)))
+    buckets = max(1, by_size, by_cores)
     width = max(1, -(-span // buckets))
     return SeqBuckets(lo=lo, width=width)
 
@@ -143,13 +149,27 @@ def prefix_scan(
 
     ``df`` must carry the bucket column, derived from ``order`` with a
     monotone :class:`SeqBuckets`. Group columns must be non-null (wrap nullable
-    ones into a struct, whose fields compare null-safely). The input is read
-    twice, so pass a materialized DataFrame when it is expensive.
+    ones into a struct, whose fields compare null-safely).
+
+    The input is shuffled once by (group, bucket); the within-bucket windows
+    and the per-bucket aggregates both read that one exchange, so the input is
+    computed once and no task holds more than one bucket of a group.
     """
     vals = {s.name: f"__v_{s.name}" for s in scans}
-    base = df.select("*", *[s.value.alias(vals[s.name]) for s in scans])
+    base = df.select("*", *[s.value.alias(vals[s.name]) for s in scans]).repartition(*group, bucket)
     order_col = F.col(order)
 
+    inside = Window.partitionBy(*group, bucket).orderBy(order)
+    incl = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    excl = inside.rowsBetween(Window.unboundedPreceding, -1)
+    within = base.select(
+        *df.columns,
+        *[
+            _within(s, F.col(vals[s.name]), incl if s.inclusive else excl).alias(f"__w_{s.name}")
+            for s in scans
+        ],
+    )
+
     per_bucket = base.groupBy(*group, bucket).agg(
         *[_bucket_agg(s, F.col(vals[s.name]), order_col).alias(f"__b_{s.name}") for s in scans]
     )
@@ -160,22 +180,11 @@ def prefix_scan(
         *[_carry(s, F.col(f"__b_{s.name}"), before).alias(f"__c_{s.name}") for s in scans],
     )
 
-    joined = base.join(carries, on=[*group, bucket], how="inner")
-    inside = Window.partitionBy(*group, bucket).orderBy(order)
-    incl = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    excl = inside.rowsBetween(Window.unboundedPreceding, -1)
-    out = joined.select(
+    joined = within.join(carries, on=[*group, bucket], how="inner")
+    return joined.select(
         *df.columns,
-        *[
-            _combine(
-                s,
-                F.col(f"__c_{s.name}"),
-                _within(s, F.col(vals[s.name]), incl if s.inclusive else excl),
-            ).alias(s.name)
-            for s in scans
-        ],
+        *[_combine(s, F.col(f"__c_{s.name}"), F.col(f"__w_{s.name}")).alias(s.name) for s in scans],
     )
-    return out
 
 
 def kth_smallest(values: DataFrame, column: str, k: int, buckets: SeqBuckets) -> int | None:

@@ -7,9 +7,9 @@ points >= 0 wins, else the last match, else no match gives ``no_match_points``
 and a lower bound of -1.
 
 The band table is a small configuration table. It is read once, checked
-against a hard size bound, and inlined into the query plan as a literal array,
-so every task holds it whole and scoring is a projection with no join and no
-shuffle of the facts.
+against a hard size bound, and inlined into the query plan -- as a chain of
+comparisons when small, else as a literal array -- so every task holds it
+whole and scoring is a projection with no join and no shuffle of the facts.
 """
 
 from __future__ import annotations
@@ -59,34 +59,88 @@ def _collect_bounded(df: DataFrame, limit: int, what: str) -> list:
     return rows
 
 
-def rules_literal(rows: list, with_validity: bool = False) -> Column:
-    """The band records as a literal array sorted by (key, seq)."""
-    items = []
-    for r in rows:
-        items.append(
+def _key_order(rows: list) -> list:
+    """Rows sorted by rule key as UTF-8 bytes, then by seq."""
+    return sorted(rows, key=lambda r: (r["key"].encode("utf-8"), r["seq"]))
+
+
+class BandTable:
+    """The band records held by the driver after the size check, in key-byte order.
+
+    Small tables (up to ``CASE_LIMIT`` records) are scored with a generated
+    CASE chain of plain comparisons, which stays inside whole-stage code
+    generation; larger ones with array functions over a literal array.
+    """
+
+    CASE_LIMIT = 64
+
+    def __init__(self, rows: list, with_validity: bool = False):
+        self.rows = _key_order(rows)
+        self.with_validity = with_validity
+
+    def literal(self) -> Column:
+        items = [
             F.struct(
                 F.lit(r["key"]).cast("string").alias("key"),
                 F.lit(r["seq"]).cast("bigint").alias("seq"),
-                F.lit(r["next_seq"] if with_validity else None).cast("bigint").alias("next_seq"),
+                F.lit(r["next_seq"] if self.with_validity else None).cast("bigint").alias("next_seq"),
                 F.lit(r["stepsFrom"]).cast("int").alias("stepsFrom"),
                 F.lit(r["stepsTo"]).cast("int").alias("stepsTo"),
                 F.lit(r["points"]).cast("int").alias("points"),
             )
-        )
-    if not items:
-        return F.array().cast(f"array<{RULE_STRUCT}>")
-    return F.array_sort(F.array(*items))
+            for r in self.rows
+        ]
+        if not items:
+            return F.array().cast(f"array<{RULE_STRUCT}>")
+        return F.array(*items)
+
+    def _match(self, r, total: Column, seq: Column | None) -> Column | None:
+        if r["stepsFrom"] is None or r["stepsTo"] is None:
+            return None
+        cond = (F.lit(r["stepsFrom"]).cast("bigint") < total) & (total <= F.lit(r["stepsTo"]).cast("bigint"))
+        if self.with_validity:
+            cond = cond & (seq > F.lit(r["seq"]))
+            if r["next_seq"] is not None:
+                cond = cond & (seq <= F.lit(r["next_seq"]))
+        return cond
+
+    def choose(self, total: Column, seq: Column | None = None) -> Column:
+        """The chosen band (stepsFrom, points) of a total, or null when none matches."""
+        if len(self.rows) > self.CASE_LIMIT:
+            rules = self.literal()
+            if self.with_validity:
+                rules = in_force(rules, seq)
+            band = choose_band(matching(total, rules))
+            return F.when(band.isNull(), F.lit(None)).otherwise(
+                F.struct(band["stepsFrom"].alias("stepsFrom"), band["points"].alias("points"))
+            )
+
+        def band(r) -> Column:
+            return F.struct(
+                F.lit(r["stepsFrom"]).cast("int").alias("stepsFrom"), F.lit(r["points"]).cast("int").alias("points")
+            )
+
+        chain = None
+        matches = [(r, self._match(r, total, seq)) for r in self.rows]
+        matches = [(r, m) for r, m in matches if m is not None]
+        for r, m in matches:
+            if r["points"] is not None and r["points"] >= 0:
+                chain = F.when(m, band(r)) if chain is None else chain.when(m, band(r))
+        for r, m in reversed(matches):
+            chain = F.when(m, band(r)) if chain is None else chain.when(m, band(r))
+        null_band = F.lit(None).cast("struct<stepsFrom:int,points:int>")
+        return null_band if chain is None else chain.otherwise(null_band)
 
 
-def load_current_rules(point_bands: DataFrame, limit: int) -> Column:
-    """The current bands as an inlined literal, after checking the size bound."""
-    return rules_literal(_collect_bounded(current_rules(point_bands), limit, "band table"))
+def load_current_rules(point_bands: DataFrame, limit: int) -> BandTable:
+    """The current bands, size-checked and held for inlining into plans."""
+    return BandTable(_collect_bounded(current_rules(point_bands), limit, "band table"))
 
 
-def load_rule_history(point_bands: DataFrame, limit: int) -> Column:
-    """Every band record with its validity range, as an inlined literal."""
+def load_rule_history(point_bands: DataFrame, limit: int) -> BandTable:
+    """Every band record with its validity range, size-checked and held for inlining."""
     versions = rule_versions(point_bands).withColumnRenamed("valid_to_seq", "next_seq")
-    return rules_literal(_collect_bounded(versions, limit, "band log"), with_validity=True)
+    return BandTable(_collect_bounded(versions, limit, "band log"), with_validity=True)
 
 
 def matching(total: Column, rules: Column) -> Column:
@@ -107,28 +161,28 @@ def choose_band(matches: Column) -> Column:
     return F.coalesce(F.get(non_negative, 0), F.try_element_at(matches, F.lit(-1)))
 
 
-def score_columns(total: Column, band: Column, no_match_points: int = -1) -> list[Column]:
+def score_columns(band: Column, no_match_points: int = -1) -> list[Column]:
     """points and reason of a total given its chosen band."""
-    points = F.when(band.isNull(), F.lit(no_match_points)).otherwise(band["points"]).cast("int")
-    lower = F.when(band.isNull(), F.lit(-1)).otherwise(band["stepsFrom"])
+    points = F.coalesce(band["points"], F.lit(no_match_points)).cast("int")
+    lower = F.coalesce(band["stepsFrom"], F.lit(-1))
     return [points.alias("points"), award_reason(lower).alias("reason")]
 
 
-def score_by_band(totals: DataFrame, rules: Column, no_match_points: int = -1) -> DataFrame:
+def score_by_band(totals: DataFrame, rules: BandTable, no_match_points: int = -1) -> DataFrame:
     """Add points and reason to each running total, scored on the given bands."""
-    band = choose_band(matching(F.col("steps"), rules))
-    return totals.select("*", *score_columns(band=band, total=F.col("steps"), no_match_points=no_match_points))
+    with_band = totals.withColumn("__band", rules.choose(F.col("steps")))
+    return with_band.select(*totals.columns, *score_columns(F.col("__band"), no_match_points))
 
 
-def score_with_rule_history(totals: DataFrame, history: Column, no_match_points: int = -1) -> DataFrame:
+def score_with_rule_history(totals: DataFrame, history: BandTable, no_match_points: int = -1) -> DataFrame:
     """Score each total on the bands in force when its step arrived."""
-    band = choose_band(matching(F.col("steps"), in_force(history, F.col("seq"))))
-    return totals.select("*", *score_columns(band=band, total=F.col("steps"), no_match_points=no_match_points))
+    with_band = totals.withColumn("__band", history.choose(F.col("steps"), F.col("seq")))
+    return with_band.select(*totals.columns, *score_columns(F.col("__band"), no_match_points))
 
 
-def band_membership(totals: DataFrame, rules: Column) -> DataFrame:
+def band_membership(totals: DataFrame, rules: BandTable) -> DataFrame:
     """One row per running total and current band it falls in."""
-    return totals.select("seq", F.explode(matching(F.col("steps"), rules)).alias("r")).select(
+    return totals.select("seq", F.explode(matching(F.col("steps"), rules.literal())).alias("r")).select(
         "seq",
         F.col("r.key").alias("rule_key"),
         F.col("r.stepsFrom").alias("stepsFrom"),

@@ -95,7 +95,10 @@ class AwardRun:
 
     @cached_property
     def buckets(self) -> SeqBuckets:
-        return plan_seq_buckets(self.step_log, self.config.rows_per_bucket)
+        cores = self.spark.sparkContext.defaultParallelism
+        return plan_seq_buckets(
+            self.step_log, self.config.rows_per_bucket, min_buckets=self.config.min_buckets or 2 * cores
+        )
 
     # -- customers ------------------------------------------------------------
     @cached_property

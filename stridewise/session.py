@@ -30,9 +30,9 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of an intermediate result that is read more than once.
 
     With a checkpoint folder the rows are written there (a reliable checkpoint
-    that later stages re-read even if executors are lost). Without one the rows
-    are persisted in memory and on disk, and lost blocks are recomputed from
-    lineage.
+    that later stages re-read even if executors are lost). Without one the
+    rows are persisted in memory and on disk, and lost blocks are recomputed
+    from lineage.
     """
     if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
