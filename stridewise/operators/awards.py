@@ -136,3 +136,18 @@ def audit_awards(awards: DataFrame, cap: int = 8) -> DataFrame:
         change_flag.alias("emitted_on_change"),
         reason.alias("drop_reason"),
     )
+
+
+def observe_point_checks(audit: DataFrame) -> DataFrame:
+    """Attach counts before and after the point checks, gathered while the audit is read.
+
+    The counts are collected from the tasks as a side result of whatever
+    action reads the audit (``DataFrame.observe``), with no extra pass.
+    """
+    return audit.observe(
+        "point_checks",
+        F.count(F.lit(1)).alias("updates"),
+        F.count(F.when(F.col("emitted_as_written"), 1)).alias("as_written"),
+        F.count(F.when(F.col("emitted_capped"), 1)).alias("capped"),
+        F.count(F.when(F.col("emitted_on_change"), 1)).alias("on_change"),
+    )

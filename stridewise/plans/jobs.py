@@ -225,6 +225,16 @@ def unmatched_steps(spark: SparkSession, data_dir: str, config: JobConfig | None
     return en.unmatched_steps(run.valid_steps, run.entity_log, run.policy_log)
 
 
+def unmatched_step_counts(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
+    """Number of lost steps per reason and whether the customer came later."""
+    return unmatched_steps(spark, data_dir, config).groupBy("reason", "arrives_later").count()
+
+
+def step_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of step records per validation status."""
+    return st.status_counts(scan_steps(spark, data_dir))
+
+
 def drop_late_steps(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
     """The grace decision of every enriched step."""
     return _run(spark, data_dir, config).gated.select("seq", "key", "part", "date", "stream_time", "kept")
@@ -338,9 +348,13 @@ def activity_points_on_change(spark: SparkSession, data_dir: str, config: JobCon
 
 
 def audit_awards(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
-    """Every scored update with its fate under each cap mode."""
+    """Every scored update with its fate under each cap mode.
+
+    The result carries an observation named 'point_checks' with the number of
+    rows before the checks and kept under each mode, filled when it is read.
+    """
     run = _run(spark, data_dir, config)
-    return aw.audit_awards(run.all_awards, run.config.cap_points)
+    return aw.observe_point_checks(aw.audit_awards(run.all_awards, run.config.cap_points))
 
 
 def awards_outside_policy_dates(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
