@@ -8,6 +8,8 @@ as-of join carry state across many buckets.
 from __future__ import annotations
 
 
+import os
+
 import pytest
 
 from stridewise.config import JobConfig
@@ -85,3 +87,28 @@ def test_pipeline_job_matches_reference_sql(spark, sf_small, name, rows_per_buck
     cfg = JobConfig(rows_per_bucket=rows_per_bucket)
     got = getattr(jobs, name)(spark, sf_small, config=cfg).collect()
     assert_same_rows(got, duckdb_rows(sf_small, BUCKETED_CASES[name]))
+
+
+ODD_CASES = [
+    "activity_points",
+    "cap_daily_points",
+    "daily_points",
+    "audit_awards",
+    "unmatched_steps",
+    "drop_late_steps",
+    "customer_history",
+    "stale_policy_memberships",
+    "duplicate_step_payloads",
+    "top_daily_steppers",
+]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_job_matches_reference_sql_on_odd_rows(spark, name):
+    odd = os.path.join(data_root(), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-rows folder")
+    sql = CASES.get(name) or BUCKETED_CASES[name]
+    fn = getattr(jobs, name)
+    got = (fn(spark, odd, config=JobConfig(rows_per_bucket=500)) if name in BUCKETED_CASES else fn(spark, odd)).collect()
+    assert_same_rows(got, duckdb_rows(odd, sql))
