@@ -125,10 +125,11 @@ class AwardRun:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return materialize(en.enrich_steps_asof(self.valid_steps, self.history, self.buckets))
+        return en.enrich_steps_asof(self.valid_steps, self.history, self.buckets)
 
     @cached_property
     def gated(self) -> DataFrame:
+        """Enriched steps with the grace decision: the run's lineage cut."""
         return materialize(la.drop_late_steps(self.enriched, self.config.grace_days))
 
     @cached_property
