@@ -1,4 +1,4 @@
-"""Parameters of the award job, with the defaults of the original application."""
+"""Parameters of the award job and their standard values."""
 
 from __future__ import annotations
 

@@ -4,7 +4,7 @@ Every scored update becomes an award. Awards of exactly 0 points are dropped;
 -1 (no matching band) is kept and emitted. The daily cap groups awards by
 policy id, person id and date, in arrival order, and has three modes:
 
-- 'as_written' keeps every award (the original application's cap never fires);
+- 'as_written' keeps every award (the standard behaviour: no cap applies);
 - 'capped' keeps awards up to and including the first one of exactly ``cap``
   points in the group;
 - 'on_change' keeps the 'capped' awards whose points differ from the previous

@@ -136,7 +136,7 @@ def activity_points_from_topics(
     """The award stream computed from raw topic records.
 
     Undecodable records are quarantined and take no part; with ``strict`` the
-    run refuses to start while any exist, as the original application stopped.
+    run refuses to start while any exist.
     """
     decoded = topics.decode_json_records(logs.read_table(spark, data_dir, "topic_records"))
     if strict:
@@ -451,3 +451,11 @@ def cap_daily_points_replay(
     The batch counterpart of the continuous capped stream.
     """
     return _run(spark, data_dir, config).capped(modes, history=True)
+
+
+def write_topic_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write undecodable topic records with their error and raw payload; return counts per error."""
+    out_dir = out_dir or work_dir(spark, "topic-quarantine")
+    decoded = materialize(topics.decode_json_records(logs.read_table(spark, data_dir, "topic_records")))
+    sinks.write_table(topics.rejected_records(decoded), out_dir, "topic_quarantine")
+    return topics.error_counts(decoded)

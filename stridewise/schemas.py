@@ -59,7 +59,7 @@ TOPIC_RECORDS = T.StructType(
     ]
 )
 
-# Field names of the nested records, in the order of the original classes.
+# Field names of the nested records, in the order the JSON payloads carry them.
 ENTITY_FIELDS = ["entityId", "entityType", "gender", "dateOfBirth"]
 POLICY_FIELDS = ["policyId", "effectiveFrom", "effectiveTo", "principal", "people"]
 STEP_FIELDS = ["entityId", "dateOfRecording", "stepsCount"]

@@ -1,7 +1,7 @@
 """Structured Streaming versions of the award job.
 
 The logs arrive as one arrival-ordered stream of tagged records. Three chained
-stateful stages keep the reference's per-record semantics exactly:
+stateful stages keep the per-record semantics of the batch job exactly:
 
     enrich (by person key)   latest person and policy membership; emits each
                              valid step with the customer as of its arrival

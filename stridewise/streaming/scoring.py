@@ -1,6 +1,6 @@
 """Scoring of streamed updates on the band log, re-read in every micro-batch.
 
-The band log is small by contract; each task reads it whole once per
+The band log is a small configuration table; each task reads it whole once per
 micro-batch, so a rule record appended while the stream runs applies to every
 later update. Each update uses, per rule key, the band record with the highest
 seq below its own, as in the batch replay.

@@ -1,7 +1,7 @@
-"""The Spark pipeline against a record-by-record model of the original application.
+"""The Spark pipeline against a record-by-record model of the award stream.
 
 The model replays the merged logs in arrival order, one record at a time,
-exactly as the original stream processor does: upsert persons and memberships,
+as a single-threaded stream processor would: upsert persons and memberships,
 enrich each step from the current tables, advance the partition's stream time,
 apply the grace rule, add to the day's total and score it. The logs are random
 and deliberately dirty, made up for the test.
