@@ -74,6 +74,17 @@ def enrich_steps_asof(steps: DataFrame, history: DataFrame, buckets: SeqBuckets)
     return matched.select(*ENRICHED_COLS, BUCKET)
 
 
+def customer_steps(enriched: DataFrame) -> DataFrame:
+    """The customer (person and policy) attached to each step, its UTC day and its count."""
+    return enriched.select(
+        "seq",
+        "key",
+        F.struct("entity", "policy").alias("customer"),
+        F.col("dateOfRecording").cast("date").alias("dateOfRecording"),
+        F.col("stepsCount").cast("bigint").alias("stepsCount"),
+    )
+
+
 def first_sides(entities: DataFrame, policies: DataFrame) -> DataFrame:
     """Per key, the seq of its first person record and of its first member row."""
     persons = (

@@ -219,6 +219,11 @@ def enrich_steps_asof(spark: SparkSession, data_dir: str, config: JobConfig | No
     return _run(spark, data_dir, config).enriched.select(*en.ENRICHED_COLS)
 
 
+def project_customer_steps(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
+    """Each enriched step as a customer step: the customer, the UTC day and the count."""
+    return en.customer_steps(_run(spark, data_dir, config).enriched)
+
+
 def unmatched_steps(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
     """Valid steps lost for want of a customer on arrival."""
     run = _run(spark, data_dir, config)

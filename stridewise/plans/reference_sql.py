@@ -262,6 +262,13 @@ WHERE EXISTS (SELECT 1 FROM policy_log r
 ENRICH_STEPS_ASOF_SQL = _with(
     "SELECT seq, key, part, dateOfRecording, stepsCount, entity, policy, entity_seq, policy_seq FROM enriched"
 )
+PROJECT_CUSTOMER_STEPS_SQL = _with(
+    """
+SELECT seq, key, struct_pack(entity := entity, policy := policy) AS customer,
+       CAST(dateOfRecording AS DATE) AS dateOfRecording, CAST(stepsCount AS BIGINT) AS stepsCount
+FROM enriched
+"""
+)
 UNMATCHED_STEPS_SQL = _with(
     """
 , firsts AS (

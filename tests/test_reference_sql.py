@@ -42,6 +42,7 @@ CASES = {
 
 BUCKETED_CASES = {
     "enrich_steps_asof": ref.ENRICH_STEPS_ASOF_SQL,
+    "project_customer_steps": ref.PROJECT_CUSTOMER_STEPS_SQL,
     "unmatched_steps": ref.UNMATCHED_STEPS_SQL,
     "drop_late_steps": ref.DROP_LATE_STEPS_SQL,
     "late_steps_report": ref.LATE_STEPS_REPORT_SQL,
