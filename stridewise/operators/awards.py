@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridewise.operators.scan import Scan, prefix_scan
+from stridewise.operators.scan import Scan, SeqBuckets, prefix_scan, split_args as _split_args
 from stridewise.schemas import AWARD_COLUMNS
 from stridewise.session import materialize
 
@@ -57,26 +57,36 @@ def _with_cap_group(awards: DataFrame) -> DataFrame:
     return awards.withColumn(CAP_GROUP, group)
 
 
-def capped_awards(awards: DataFrame, cap: int = 8) -> DataFrame:
+def capped_awards(awards: DataFrame, cap: int = 8, split: SeqBuckets | None = None) -> DataFrame:
     """Awards up to and including each group's first award of exactly ``cap`` points."""
     grouped = _with_cap_group(awards)
     is_cap = (F.col("points") == F.lit(cap)).cast("int")
-    scanned = prefix_scan(grouped, [CAP_GROUP], [Scan("__caps_before", "sum", is_cap, inclusive=False)])
+    scanned = prefix_scan(
+        grouped,
+        [CAP_GROUP],
+        [Scan("__caps_before", "sum", is_cap, inclusive=False)],
+        **_split_args(split),
+    )
     return scanned.where(F.col("__caps_before") == 0).drop("__caps_before")
 
 
-def changed_awards(capped: DataFrame) -> DataFrame:
+def changed_awards(capped: DataFrame, split: SeqBuckets | None = None) -> DataFrame:
     """Capped awards whose points differ from the previous kept award of their group."""
     grouped = capped if CAP_GROUP in capped.columns else _with_cap_group(capped)
     scanned = prefix_scan(
-        grouped, [CAP_GROUP], [Scan("__prev_points", "last", F.col("points"), inclusive=False)]
+        grouped,
+        [CAP_GROUP],
+        [Scan("__prev_points", "last", F.col("points"), inclusive=False)],
+        **_split_args(split),
     )
     return scanned.where(
         F.col("__prev_points").isNull() | (F.col("__prev_points") != F.col("points"))
     ).drop("__prev_points")
 
 
-def cap_daily_points(awards: DataFrame, modes: list[str] | None = None, cap: int = 8) -> DataFrame:
+def cap_daily_points(
+    awards: DataFrame, modes: list[str] | None = None, cap: int = 8, split: SeqBuckets | None = None
+) -> DataFrame:
     """Awards kept under each cap mode: a ``mode`` column, then the award columns.
 
     ``awards`` is the output of :func:`drop_zero_points` with its bucket
@@ -86,14 +96,14 @@ def cap_daily_points(awards: DataFrame, modes: list[str] | None = None, cap: int
     out = []
     capped = None
     if "capped" in modes or "on_change" in modes:
-        capped = materialize(capped_awards(awards, cap))
+        capped = materialize(capped_awards(awards, cap, split))
     for mode in modes:
         if mode == "as_written":
             rows = awards
         elif mode == "capped":
             rows = capped
         elif mode == "on_change":
-            rows = changed_awards(capped)
+            rows = changed_awards(capped, split)
         else:
             raise ValueError(f"unknown cap mode {mode}")
         out.append(rows.select(F.lit(mode).alias("mode"), *AWARD_COLUMNS))
@@ -103,15 +113,15 @@ def cap_daily_points(awards: DataFrame, modes: list[str] | None = None, cap: int
     return result
 
 
-def audit_awards(awards: DataFrame, cap: int = 8) -> DataFrame:
+def audit_awards(awards: DataFrame, cap: int = 8, split: SeqBuckets | None = None) -> DataFrame:
     """Every award with whether each cap mode emits it and, if not, why.
 
     ``awards`` is :func:`project_awards` output (zero points included).
     drop_reason is the first of 'zero_points', 'after_cap', 'unchanged'.
     """
     nonzero = materialize(drop_zero_points(awards))
-    capped = materialize(capped_awards(nonzero, cap))
-    changed = changed_awards(capped)
+    capped = materialize(capped_awards(nonzero, cap, split))
+    changed = changed_awards(capped, split)
     flags = (
         awards.select("seq", "key", "date", "steps", "points")
         .join(capped.select("seq", F.lit(True).alias("emitted_capped")), "seq", "left")

@@ -19,7 +19,8 @@ def drop_late_steps(enriched: DataFrame, grace_days: int = 30) -> DataFrame:
     """Enriched steps with their date, stream time and whether their day was open.
 
     The running maximum per source partition is a bucketed prefix scan, so a
-    single partition never runs in one task.
+    single partition never runs in one task. Source partitions are few and
+    large, so every one keeps its arrival buckets.
     """
     scanned = prefix_scan(
         enriched, ["part"], [Scan("stream_time", "max", F.col("dateOfRecording"))]

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridewise.operators.scan import Scan, prefix_scan
+from stridewise.operators.scan import Scan, SeqBuckets, prefix_scan, split_args as _split_args
 
 
-def running_daily_totals(kept: DataFrame) -> DataFrame:
+def running_daily_totals(kept: DataFrame, split: SeqBuckets | None = None) -> DataFrame:
     """The running day total after every kept step, with the day's pinned customer.
 
     A bucketed prefix scan over (key, date): a person's busy day is split over
@@ -33,6 +33,7 @@ def running_daily_totals(kept: DataFrame) -> DataFrame:
             Scan("run_steps", "sum", F.col("stepsCount").cast("bigint")),
             Scan("pinned", "first", pinned),
         ],
+        **_split_args(split),
     )
     return scanned.select(
         "seq",

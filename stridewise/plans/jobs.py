@@ -359,7 +359,7 @@ def audit_awards(spark: SparkSession, data_dir: str, config: JobConfig | None =
     rows before the checks and kept under each mode, filled when it is read.
     """
     run = _run(spark, data_dir, config)
-    return aw.observe_point_checks(aw.audit_awards(run.all_awards, run.config.cap_points))
+    return aw.observe_point_checks(aw.audit_awards(run.all_awards, run.config.cap_points, run.buckets))
 
 
 def awards_outside_policy_dates(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:

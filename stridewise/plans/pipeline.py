@@ -139,7 +139,7 @@ class AwardRun:
     # -- totals, scores and awards --------------------------------------------
     @cached_property
     def running(self) -> DataFrame:
-        return to.running_daily_totals(self.kept)
+        return to.running_daily_totals(self.kept, self.buckets)
 
     @cached_property
     def daily_totals(self) -> DataFrame:
@@ -184,7 +184,7 @@ class AwardRun:
 
     def capped(self, modes: list[str] | None = None, history: bool = False) -> DataFrame:
         source = self.replay_awards if history else self.awards
-        return aw.cap_daily_points(materialize(source), modes, self.config.cap_points)
+        return aw.cap_daily_points(materialize(source), modes, self.config.cap_points, self.buckets)
 
     @cached_property
     def daily_points(self) -> DataFrame:

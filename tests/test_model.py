@@ -151,7 +151,7 @@ def test_pipeline_equals_record_by_record_model(spark, seed, monkeypatch):
         entity_log=spark.createDataFrame(entities, ENTITY_LOG),
         policy_log=spark.createDataFrame(policies, POLICY_LOG),
         point_bands=spark.createDataFrame(bands, POINT_BANDS),
-        config=JobConfig(rows_per_bucket=25 if seed % 2 else 2_000_000, min_buckets=1),
+        config=JobConfig(rows_per_bucket=4 if seed % 2 else 2_000_000, min_buckets=1),
     )
     expected = model(steps, entities, policies, bands)
     assert as_tuples(run.awards) == sorted(expected)

@@ -29,9 +29,10 @@ def brute(rows, inclusive):
     return out
 
 
+@pytest.mark.parametrize("split_above", [None, 70])
 @pytest.mark.parametrize("seed", [1, 2, 3])
 @pytest.mark.parametrize("inclusive", [True, False])
-def test_prefix_scan_matches_brute_force(spark, seed, inclusive):
+def test_prefix_scan_matches_brute_force(spark, seed, inclusive, split_above):
     rnd = random.Random(seed)
     groups = [("a", None), ("a", "x"), (None, None), ("b", "y")]
     seqs = rnd.sample(range(10_000), 300)
@@ -54,6 +55,7 @@ def test_prefix_scan_matches_brute_force(spark, seed, inclusive):
             Scan("f", "first", v, inclusive),
             Scan("l", "last", v, inclusive),
         ],
+        split_above=split_above,
     )
     got = {r["seq"]: (r["s"], r["mx"], r["f"], r["l"]) for r in scanned.collect()}
     assert got == brute([((g[0], g[1]), s, val) for g, s, val in rows], inclusive)
