@@ -194,3 +194,42 @@ def topic_logs(sequenced: DataFrame) -> dict[str, DataFrame]:
 def error_counts(decoded: DataFrame) -> DataFrame:
     """Number of rejected records per topic and error."""
     return rejected_records(decoded).groupBy("topic", "error").count()
+
+
+def _kafka_rows(df: DataFrame) -> DataFrame:
+    return df.select(
+        "topic",
+        "partition",
+        "offset",
+        "timestamp",
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
+def read_kafka_topics(spark, servers: str, topic_names: list[str]) -> DataFrame:
+    """Raw records of Kafka topics in the topic-record shape (needs the Kafka connector).
+
+    The result feeds :func:`decode_json_records` like a stored topic table.
+    """
+    raw = (
+        spark.read.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", ",".join(topic_names))
+        .option("startingOffsets", "earliest")
+        .load()
+    )
+    return _kafka_rows(raw)
+
+
+def stream_kafka_topics(spark, servers: str, topic_names: list[str], max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """The same records as a stream; the checkpoint of the consuming query tracks the offsets."""
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", ",".join(topic_names))
+        .option("startingOffsets", "earliest")
+    )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return _kafka_rows(reader.load())
