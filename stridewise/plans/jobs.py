@@ -138,10 +138,10 @@ def activity_points_from_topics(
     Undecodable records are quarantined and take no part; with ``strict`` the
     run refuses to start while any exist.
     """
-    decoded = topics.decode_json_records(logs.read_table(spark, data_dir, "topic_records"))
+    decoded = materialize(topics.decode_json_records(logs.read_table(spark, data_dir, "topic_records")))
     if strict:
         topics.require_clean(decoded)
-    sequenced = materialize(topics.with_arrival_seq(decoded.where(F.col("error").isNull())))
+    sequenced = materialize(topics.with_arrival_seq(decoded.where(F.col("error").isNull()).drop("value")))
     typed = topics.topic_logs(sequenced)
     run = AwardRun(spark, config=config or DEFAULT_CONFIG, **typed)
     positions = sequenced.where(F.col("topic") == "steps").select("seq", "partition", "offset")

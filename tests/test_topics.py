@@ -137,3 +137,50 @@ def test_award_encoding_writes_nulls_and_iso_dates(spark):
         '"dateOfBirth":"1990-01-02"},"activityType":"steps","date":"2022-01-19","steps":11000,"points":5,'
         '"reason":"+10000 steps"}'
     )
+
+
+def test_awards_from_encoded_logs_equal_the_award_stream(spark, sf_small):
+    from pyspark.sql import Window
+
+    from stridewise.plans import jobs
+    from stridewise.sources import logs
+
+    def payload(fields):
+        return F.to_json(F.struct(*fields), sinks.JSON_OPTIONS)
+
+    steps = logs.scan_steps(logs.read_table(spark, sf_small, "step_log"))
+    parts = [
+        sinks.encode_step_records(steps).join(steps.select("seq", "part"), "seq").select(
+            F.lit("steps").alias("topic"), F.col("part").alias("partition"), "seq", "key", "value"
+        ),
+        logs.read_table(spark, sf_small, "entity_log").select(
+            F.lit("entities").alias("topic"), F.lit(0).alias("partition"), "seq", "key",
+            payload(["entityId", "entityType", "gender", "dateOfBirth"]).alias("value"),
+        ),
+        logs.read_table(spark, sf_small, "policy_log").select(
+            F.lit("policies").alias("topic"), F.lit(0).alias("partition"), "seq", "key",
+            payload(["policyId", "effectiveFrom", "effectiveTo", "principal", "people"]).alias("value"),
+        ),
+        logs.read_table(spark, sf_small, "point_bands").select(
+            F.lit("steps-points").alias("topic"), F.lit(0).alias("partition"), "seq", "key",
+            payload(["stepsFrom", "stepsTo", "points"]).alias("value"),
+        ),
+    ]
+    merged = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+    rank = F.row_number().over(Window.orderBy("seq"))
+    records = merged.withColumn(
+        "timestamp", F.timestamp_seconds(F.lit(1_767_225_600) + rank)
+    ).select("topic", "partition", F.col("seq").alias("offset"), "timestamp", "key", "value")
+
+    decoded = topics.decode_json_records(records)
+    assert decoded.where(F.col("error").isNotNull()).count() == 0
+    sequenced = topics.with_arrival_seq(decoded)
+    typed = topics.topic_logs(sequenced)
+    from stridewise.plans.pipeline import AwardRun
+
+    from_topics = AwardRun(spark, **typed).awards
+    by_offset = sequenced.where(F.col("topic") == "steps").select("seq", F.col("offset").alias("orig_seq"))
+    got = from_topics.join(by_offset, "seq").drop("seq").withColumnRenamed("orig_seq", "seq")
+    expected = jobs.activity_points(spark, sf_small)
+    cols = ["key", "seq", "policy", "customer", "activityType", "date", "steps", "points", "reason"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, expected.select(*cols).collect()))
