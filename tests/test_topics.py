@@ -184,3 +184,13 @@ def test_awards_from_encoded_logs_equal_the_award_stream(spark, sf_small):
     expected = jobs.activity_points(spark, sf_small)
     cols = ["key", "seq", "policy", "customer", "activityType", "date", "steps", "points", "reason"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, expected.select(*cols).collect()))
+
+
+def test_strict_run_refuses_undecodable_topics(spark, sf_small):
+    import pytest
+
+    from stridewise.plans import jobs
+
+    assert jobs.reject_bad_topic_records(spark, sf_small).count() > 0
+    with pytest.raises(ValueError):
+        jobs.activity_points_from_topics(spark, sf_small, strict=True)
