@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewise.llm.mixing import mix_sources
+from stridewise.llm.secrets import scan_secrets
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,3 +17,22 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of 1.5 times the corpus takes of each document."""
     mix = mix_sources(table(spark, data_dir, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, a digest of the pattern spans, and all spans."""
+    scanned = scan_secrets(table(spark, data_dir, "documents"))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    return scanned.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(joined(F.filter("spans", lambda s: s["kind"] != "random")).cast("binary"), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+        count("random").alias("n_random"),
+    )
