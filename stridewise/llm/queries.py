@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridewise.llm.fingerprints import compare_with_edits
 from stridewise.llm.mixing import mix_sources
+from stridewise.llm.packing import default_tokenizer, pack_documents
 from stridewise.llm.secrets import scan_secrets
 
 
@@ -36,3 +42,23 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         joined(F.col("spans")).alias("spans"),
         count("random").alias("n_random"),
     )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its half-edited copy, and their likeness."""
+    return compare_with_edits(table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document in the packed sequences, its ids given by their checksum."""
+
+    def digest(batches):
+        for batch in batches:
+            lists = batch.column("tokens")
+            at, flat = lists.offsets.to_numpy(), lists.values.to_numpy().astype("<u4")
+            sums = [zlib.crc32(flat[a:b]) for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
+            rest = {c: batch.column(c) for c in ("doc_tokens", "sequence_id", "offset")}
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "start": batch.column("start"), "length": np.diff(at).astype(np.int64), "ids_crc32": pa.array(sums, pa.int64()), **rest})
+
+    pieces = pack_documents(table(spark, data_dir, "documents"), default_tokenizer())
+    return pieces.mapInArrow(digest, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")

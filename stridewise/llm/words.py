@@ -13,7 +13,6 @@ import pyarrow as pa
 
 CHUNK_BYTES = 2 << 20
 
-_ODD = np.uint64(0x9E3779B97F4A7C15)
 _STEP = 0xD6E8FEB86659FD93
 
 
@@ -96,10 +95,9 @@ class Hasher:
         hashes, n = self.words(words), len(words.text)
         left = words.first[1:][words.text] - np.arange(n)  # words of the text from here on
         total = np.zeros(n, np.uint64)
-        factor = _ODD
         for k in range(min(width, n)):
+            factor = np.uint64(pow(_STEP, k + 2, 2**64))
             total[: n - k] += np.where(left[: n - k] > k, hashes[k:], np.uint64(0)) * factor
-            factor = factor * _ODD + np.uint64(2)
         whole = (left >= width) | (np.arange(n) == words.first[:-1][words.text])
         count = np.bincount(words.text[whole], minlength=len(words.at) - 1)
         return mix(total[whole]), np.concatenate([[0], np.cumsum(count)])
