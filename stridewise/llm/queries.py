@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewise.llm.fingerprints import compare_with_edits
+from stridewise.llm.labelled import remainder
 from stridewise.llm.mixing import mix_sources
 from stridewise.llm.packing import default_tokenizer, pack_documents
+from stridewise.llm.quality import learn_quality, score_quality
 from stridewise.llm.secrets import scan_secrets
+from stridewise.llm.toxicity import learn_toxicity, score_toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,3 +65,22 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
     pieces = pack_documents(table(spark, data_dir, "documents"), default_tokenizer())
     return pieces.mapInArrow(digest, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+
+
+def _judged(scores: DataFrame, divisor: int, held_out: int, limit: float) -> DataFrame:
+    is_held_out = remainder(F.col("doc_id"), divisor) == held_out
+    return scores.select("doc_id", is_held_out.alias("held_out"), "score", (F.col("score") >= limit).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels; the rest is held out."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    model = learn_toxicity(docs, labels.where(remainder(F.col("doc_id"), 3) != 1))
+    return _judged(score_toxicity(docs, model), 3, 1, 0.7)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels; the rest is held out."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    model = learn_quality(docs, labels.where(remainder(F.col("doc_id"), 5) != 0))
+    return _judged(score_quality(docs, model), 5, 0, 0.3)

@@ -45,12 +45,16 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """Where the words of a chunk of texts lie: begin, end (bytes), text (row of each word), first (per text)."""
+    """Where the words of a chunk of texts lie.
 
-    def __init__(self, texts: pa.Array):
+    begin and end (in bytes) and text (the row) of each word; first: the first word of each text.
+    """
+
+    def __init__(self, texts: pa.Array, word_bytes: np.ndarray | None = None):
+        """word_bytes: whether each of the 256 bytes belongs to a word; without it, all but white space."""
         self.flat, self.at = text_bytes(texts)
         inside = np.zeros(len(self.flat) + 2, np.int8)
-        inside[1:-1] = (self.flat != 32) & ((self.flat < 9) | (self.flat > 13))
+        inside[1:-1] = (self.flat != 32) & ((self.flat < 9) | (self.flat > 13)) if word_bytes is None else word_bytes[self.flat]
         # A word also ends where its text does: mark words that run on into the next text.
         edges = np.diff(inside)
         begin, end = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
