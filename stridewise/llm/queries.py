@@ -15,6 +15,7 @@ from stridewise.llm.mixing import mix_sources
 from stridewise.llm.packing import default_tokenizer, pack_documents
 from stridewise.llm.quality import learn_quality, score_quality
 from stridewise.llm.secrets import scan_secrets
+from stridewise.llm.similar import similar_documents
 from stridewise.llm.toxicity import learn_toxicity, score_toxicity
 
 
@@ -84,3 +85,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
     model = learn_quality(docs, labels.where(remainder(F.col("doc_id"), 5) != 0))
     return _judged(score_quality(docs, model), 5, 0, 0.3)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents and the number of links of each."""
+    return similar_documents(table(spark, data_dir, "documents"))

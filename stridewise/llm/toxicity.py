@@ -77,7 +77,7 @@ def fit(slots: np.ndarray, first: np.ndarray, label: np.ndarray, most_terms: int
     chi-square test); all weights are then learned together by gradient steps.
     """
     n, n1 = len(label), max(label.sum(), 1e-9)
-    text = np.repeat(np.arange(n), np.diff(first))
+    text = np.repeat(np.arange(n, dtype=np.int32), np.diff(first))
     seen = np.bincount(slots, minlength=1 << SLOT_BITS).astype(float)
     seen1 = np.bincount(slots, label[text], minlength=1 << SLOT_BITS)
     expected = seen * n1 / max(n, 1)
@@ -85,8 +85,8 @@ def fit(slots: np.ndarray, first: np.ndarray, label: np.ndarray, most_terms: int
     strength = np.where(seen >= 2, (seen1 - expected) ** 2 / spread, 0)
     chosen = np.argsort(-strength, kind="stable")[:most_terms]
     chosen = chosen[strength[chosen] > least_strength]
-    row = np.full(1 << SLOT_BITS, -1)
-    row[chosen] = np.arange(len(chosen))
+    row = np.full(1 << SLOT_BITS, -1, np.int32)
+    row[chosen] = np.arange(len(chosen), dtype=np.int32)
     rows = row[slots]
     text, rows = text[rows >= 0], rows[rows >= 0]
     # bias, weights and vectors in one array, for one rule of steps
@@ -104,7 +104,7 @@ def fit(slots: np.ndarray, first: np.ndarray, label: np.ndarray, most_terms: int
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         values = values - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return FactorizationMachine(row.astype(np.int32), float(values[0]), values[1 : size + 1], values[size + 1 :].reshape(size, factors))
+    return FactorizationMachine(row, float(values[0]), values[1 : size + 1], values[size + 1 :].reshape(size, factors))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 24_000) -> FactorizationMachine:
@@ -123,7 +123,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 24_000
     sample = labelled_sample(docs, labels, "toxic", sample_rows).mapInArrow(extract, "label int, slots array<int>").toArrow()
     lists = sample.column("slots").combine_chunks()
     first = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))]).astype(np.int64)
-    return fit(lists.flatten().to_numpy().astype(np.int64), first, sample.column("label").to_numpy().astype(float))
+    return fit(lists.flatten().to_numpy(), first, sample.column("label").to_numpy().astype(float))
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
