@@ -128,6 +128,28 @@ def meeting_places(classes: DataFrame, threshold: float, recall: float, small: i
         current = materialize(onward.join(dense, F.col("parent") == F.col("at"), "left_anti"))
 
 
+def likely_places(places: DataFrame, classes: DataFrame, threshold: float, slack: float = 0.2) -> DataFrame:
+    """The rows of places whose class has a likely partner in its bucket, judged by the tokens that both have.
+
+    The part of equal tokens strays from the true overlap by 0.05 (one standard
+    deviation), so that hardly a pair in 10,000 at the threshold is lost in a bucket. Buckets
+    that are compared in blocks hold mostly similar sets and stay whole.
+    """
+    large, rest = places.where("blocks > 1"), places.where("blocks = 1").withColumnRenamed("class", "of")
+    rows = classes.select("class", "tokens").join(rest, F.col("class") == F.col("of")).select("class", "path", "tokens")
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket in grouped(batches, ["path"]):
+            tokens = bucket.column("tokens").combine_chunks().flatten().to_numpy().reshape(-1, TOKENS)
+            equal = (tokens[:, None, :] == tokens).mean(axis=2)
+            np.fill_diagonal(equal, 0)
+            likely = bucket.select(["class", "path"]).filter(pa.array(equal.max(axis=1) >= threshold - slack))
+            yield from likely.to_batches()
+
+    kept = rows.repartition("path").sortWithinPartitions("path").mapInArrow(judge, "class long, path long")
+    return kept.withColumn("blocks", F.lit(1)).union(large.select("class", "path", "blocks"))
+
+
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
     """How many shingles each two of the sets share."""
     n = len(sets)
@@ -188,7 +210,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
     """
     known = materialize(classify(docs))
     classes = materialize(known.groupBy("class").agg(F.min("doc_id").alias("least"), F.count("*").alias("size"), F.first("tokens").alias("tokens")))
-    places = materialize(meeting_places(classes, threshold, recall))
+    places = materialize(likely_places(meeting_places(classes, threshold, recall), classes, threshold))
     members = places.groupBy("class").agg(F.collect_list(F.struct("path", "blocks")).alias("places"))
     members = members.join(classes.select(F.col("class").alias("of"), "least", "size"), F.col("class") == F.col("of")).drop("of")
     texts = docs.select("doc_id", "text").join(members, F.col("doc_id") == F.col("least")).select("text", "class", "size", "places")
