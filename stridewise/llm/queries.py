@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stridewise.llm.fingerprints import compare_with_edits
 from stridewise.llm.labelled import remainder
 from stridewise.llm.mixing import mix_sources
+from stridewise.llm.neighbours import nearest
 from stridewise.llm.packing import default_tokenizer, pack_documents
 from stridewise.llm.quality import learn_quality, score_quality
 from stridewise.llm.secrets import scan_secrets
@@ -90,3 +91,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents and the number of links of each."""
     return similar_documents(table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = table(spark, data_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"))
