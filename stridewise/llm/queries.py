@@ -15,6 +15,7 @@ from stridewise.llm.mixing import mix_sources
 from stridewise.llm.neighbours import nearest
 from stridewise.llm.packing import default_tokenizer, pack_documents
 from stridewise.llm.quality import learn_quality, score_quality
+from stridewise.llm.repeats import remove_repeats
 from stridewise.llm.secrets import scan_secrets
 from stridewise.llm.similar import similar_documents
 from stridewise.llm.toxicity import learn_toxicity, score_toxicity
@@ -97,3 +98,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     vectors = table(spark, data_dir, "embeddings")
     return nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occurred before."""
+    size = (F.octet_length("kept") + F.col("n_removed")).cast("long")
+    return remove_repeats(table(spark, data_dir, "documents")).select("doc_id", size.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

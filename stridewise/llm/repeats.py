@@ -12,7 +12,6 @@ merged order has the shared lengths between neighbours, and with them all window
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,33 +20,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridewise.llm.frames import grouped
-from stridewise.llm.words import Hasher, chunks, text_bytes
-from stridewise.session import materialize
+from stridewise.llm.words import Hasher, chunks, mix, text_bytes
 
 #: Bytes of an anchor that are hashed. Longer is rarer by chance, shorter gives fewer anchors.
 HEAD = 32
 
 
-def window_anchors(sums: np.ndarray, hasher: Hasher, begin: int, end: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors of the windows of flat[begin:end]: place, hash of the head, first and last window start they serve."""
-    starts = end - begin - length + 1
-    if starts < 1:
-        return (np.empty(0, np.int64),) * 4
-    at = np.arange(begin, end - HEAD + 1)
-    heads = hasher.ranges(sums, at, at + HEAD)
+def window_anchors(flat: np.ndarray, at: np.ndarray, hasher: Hasher, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors of all windows that lie in one text: place, hash of its head, first and last window start it serves.
+
+    flat, at: the bytes of all texts and where each begins.
+    """
+    if len(flat) < length:
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+    sums, begin = hasher.sums(flat), np.arange(len(flat) - HEAD + 1)
+    heads = hasher.ranges(sums, begin, begin + HEAD)
     # The place goes into the low bits, so that the least value also says where it is; ties go to the first.
-    span = length - HEAD + 1
-    low = np.uint64((1 << 32) - 1)
-    least = (heads & ~low) | np.arange(len(heads), dtype=np.uint64)
-    done = 1
+    low, span, done = np.uint64((1 << 32) - 1), length - HEAD + 1, 1
+    least = (heads & ~low) | begin.astype(np.uint64)
     while done < span:
         step = min(done, span - done)
         least = np.minimum(least[:-step], least[step:])
         done += step
-    place = (least & low).astype(np.int64)
-    first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-    last = np.concatenate([first[1:], [len(place)]]) - 1
-    return place[first] + begin, heads[place[first]], first + begin, last + begin
+    size = np.diff(at)
+    text = np.repeat(np.arange(len(size)), size)
+    start = np.flatnonzero(text[: len(least)] == text[length - 1 :])
+    place = (least[start] & low).astype(np.int64)
+    first = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (start[1:] != start[:-1] + 1)])[: len(place)])
+    last = np.concatenate([first[1:], [len(place)]])[: len(first)] - 1
+    return place[first], heads[place[first]], start[first], start[last]
 
 
 def shared_prefix(a: bytes, b: bytes, known: int) -> int:
@@ -124,28 +125,168 @@ def merge_runs(runs: list[tuple[list[int], list[bytes]]]) -> Iterator[tuple[int,
             node //= 2
 
 
-def repeated_windows(shared: np.ndarray, before: list[bytes], first: np.ndarray, last: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
-    """Which window of which sorted anchor occurred at an earlier one: pairs (anchor, window start).
+def repeated_windows(shared: np.ndarray, before: list[bytes], first: np.ndarray, last: np.ndarray, order: tuple[np.ndarray, ...], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows that occurred earlier: their anchors, and how far before these they begin.
 
-    shared: bytes in common with the anchor before; before: the bytes that precede each anchor,
-    nearest first; first, last: window starts before the anchor (0 or less); order: rank in
-    the corpus. Windows that begin d bytes before their anchors are equal if the anchors share
-    length - d bytes from there on and the d bytes before.
+    shared: bytes in common with the anchor before, in sorted order; before: the bytes that
+    precede each anchor, nearest first; first, last: how far before the anchor its first and
+    last window begin; order: where anchors stand in the corpus, most telling value last.
+    Windows that begin d bytes before their anchors are equal if the anchors share the next
+    length - d bytes, and the d bytes before.
     """
-    found, left = [np.empty((0, 2), np.int64)], np.zeros(len(shared), np.int64)
-    deepest = int(-first.min()) if len(first) else -1
-    data, at = np.frombuffer(b"".join(before), np.uint8), np.concatenate([[0], np.cumsum([len(b) for b in before])])
-    for d in range(deepest + 1):
+    anchors, depths, left = [np.empty(0, np.int64)], [np.empty(0, np.int64)], np.zeros(len(shared), np.int64)
+    data, at = np.frombuffer(b"".join(before), np.uint8), np.concatenate([[0], np.cumsum([len(b) for b in before])]).astype(np.int64)
+    for d in range(int(first.max(initial=-1)) + 1):
         if d:
-            # Number the strings of d preceding bytes: the last number and one more byte.
+            # Number the strings of d preceding bytes: the number so far and one more byte.
             near = np.full(len(left), 256)
-            has = at[1:] - at[:-1] >= d
+            has = np.diff(at) >= d
             near[has] = data[at[:-1][has] + d - 1]
             left = np.unique(left * 257 + near, return_inverse=True)[1]
-        here = np.flatnonzero((first <= -d) & (last >= -d))
+        here = np.flatnonzero((first >= d) & (last <= d))
+        if len(here) < 2:
+            continue
         group = np.cumsum(shared < length - d)[here]
-        by = np.lexsort((order[here], left[here], group))
-        group, side = group[by], left[here][by]
-        again = np.flatnonzero((group[1:] == group[:-1]) & (side[1:] == side[:-1])) + 1
-        found.append(np.stack([here[by][again], np.full(len(again), -d)], axis=1))
-    return np.concatenate(found)
+        by = np.lexsort((*(o[here] for o in order), left[here], group))
+        here, group = here[by], group[by]
+        new = np.concatenate([[True], (group[1:] != group[:-1]) | (left[here][1:] != left[here][:-1])])
+        leader = here[np.maximum.accumulate(np.where(new, np.arange(len(here)), 0))]
+        # The same row given twice is not a repeat of itself.
+        again = here[np.any([o[here] != o[leader] for o in order], axis=0)]
+        anchors.append(again)
+        depths.append(np.full(len(again), d))
+    return np.concatenate(anchors), np.concatenate(depths)
+
+
+RUN = "bucket int, shared array<int>, rest array<binary>, before_shared array<int>, before_rest array<binary>, doc_id array<long>, key array<long>, place array<long>, first array<int>, last array<int>"
+
+
+def _runs(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Sorted, front-coded runs of the anchors' suffixes for each bucket. Rows: doc_id, key, text, heads."""
+    hasher, held = Hasher(), []
+
+    def send() -> Iterator[pa.RecordBatch]:
+        held.sort()
+        columns: list[list] = [[] for _ in range(10)]
+        cuts = [i for i, x in enumerate(held) if not i or x[0] != held[i - 1][0]]
+        for a, b in zip(cuts, [*cuts[1:], len(held)], strict=True):
+            bucket, suffix, before, *rest = zip(*held[a:b], strict=True)
+            for column, value in zip(columns, (bucket[0], *front_code(list(suffix)), *front_code(list(before)), *rest), strict=True):
+                column.append(value)
+        held.clear()
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, RUN_TYPES, strict=True)], names=RUN_NAMES)
+
+    for batch in batches:
+        for chunk in chunks(batch, "text"):
+            flat, at = text_bytes(chunk.column("text"))
+            place, head, first, last = window_anchors(flat, at, hasher, length)
+            text = np.searchsorted(at, place, side="right") - 1
+            lists = chunk.column("heads")
+            wanted = np.repeat(np.arange(chunk.num_rows), [len(x) for x in lists])
+            # A head is wanted in its own text: both are looked up as one value.
+            pair = mix(lists.flatten().to_numpy().view(np.uint64) + wanted.astype(np.uint64))
+            use = np.isin(mix(head + text.astype(np.uint64)), pair)
+            place, head, first, last, text = (x[use] for x in (place, head, first, last, text))
+            data, bucket = flat.tobytes(), (head % np.uint64(buckets)).astype(np.int64)
+            ids, keys = chunk.column("doc_id").to_pylist(), chunk.column("key").to_pylist()
+            for b, p, f, n, t, end in zip(bucket.tolist(), place.tolist(), first.tolist(), last.tolist(), text.tolist(), at[text + 1].tolist(), strict=True):
+                held.append((b, data[p : min(p + length, end)], data[f:p][::-1], ids[t] if ids[t] is not None else -(2**63), keys[t], p - int(at[t]), p - f, p - n))
+            if len(held) > 200_000:
+                yield from send()
+    if held:
+        yield from send()
+
+
+RUN_NAMES = [x.split()[0] for x in RUN.split(", ")]
+RUN_TYPES = [pa.int32(), *(pa.list_(t) for t in (pa.int32(), pa.binary(), pa.int32(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()))]
+
+
+def _merged_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Merge the runs of each bucket and give the removed spans: doc_id, key, begin, end."""
+    for bucket in grouped(batches, ["bucket"]):
+        rows = bucket.to_pylist()
+        shared, run = [], []
+        for winner, n, _ in merge_runs([(r["shared"], r["rest"]) for r in rows]):
+            shared.append(n)
+            run.append(winner)
+        # Strings of a run come in its own order, so a stable sort by run leads back to the columns.
+        back = np.empty(len(run), np.int64)
+        back[np.argsort(run, kind="stable")] = np.arange(len(run))
+        before = []
+        for r in rows:
+            last = b""
+            for n, rest in zip(r["before_shared"], r["before_rest"], strict=True):
+                before.append(last := last[:n] + rest)
+        doc_id, key, place, first, last = (np.concatenate([np.array(r[c], np.int64) for r in rows])[back] for c in ("doc_id", "key", "place", "first", "last"))
+        anchor, depth = repeated_windows(np.array(shared), [before[i] for i in back.tolist()], first, last, (place, key, doc_id), length)
+        start = place[anchor] - depth
+        by = np.lexsort((start, anchor))
+        anchor, start = anchor[by], start[by]
+        new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (start[1:] > start[:-1] + length)])[: len(anchor)])
+        final = np.concatenate([new[1:], [len(anchor)]])[: len(new)] - 1
+        yield pa.record_batch({"doc_id": doc_id[anchor[new]], "key": key[anchor[new]], "begin": start[new], "end": start[final] + length})
+
+
+def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+    """Every text without the bytes of strings of `length` bytes that also start earlier.
+
+    Earlier means in a row of smaller doc_id, or before in the same text; overlapping
+    occurrences count, and all are judged on the texts as given. Returns doc_id, kept (the
+    remaining UTF-8 bytes; a cut may split a character), n_removed, n_spans (maximal removed
+    runs). A null text is empty. Rows of the same id but other text are ordered by a hash of the
+    text; rows that are equal in both count as one and get the same result.
+    """
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
+    who = F.hash("doc_id", "key")
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
+        for batch in batches:
+            for chunk in chunks(batch, "text"):
+                flat, at = text_bytes(chunk.column("text"))
+                place, head, _, _ = window_anchors(flat, at, hasher, length)
+                text = np.searchsorted(at, place, side="right") - 1
+                yield pa.record_batch({"head": head.view(np.int64), "who": chunk.column("who").take(pa.array(text))})
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None  # the last row waits for the next one
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            head, who = batch.column("head").to_numpy(), batch.column("who").to_numpy()
+            if held:
+                head, who = np.concatenate([[held[0]], head]), np.concatenate([[held[1]], who])
+            same = np.concatenate([[bool(held) and held[2]], head[1:] == head[:-1]])
+            use = same | np.concatenate([same[1:], [False]])
+            held = (head[-1], who[-1], bool(same[-1]))
+            yield pa.record_batch({"head": head[:-1][use[:-1]], "who": who[:-1][use[:-1]].astype(np.int32)})
+        if held and held[2]:
+            yield pa.record_batch({"head": pa.array([held[0]], pa.int64()), "who": pa.array([held[1]], pa.int32())})
+
+    anchors = rows.select("text", who.alias("who")).mapInArrow(heads, "head long, who int")
+    often = anchors.repartition("head").sortWithinPartitions("head").mapInArrow(repeated, "head long, who int")
+    wanted = often.groupBy(F.col("who").alias("of")).agg(F.collect_set("head").alias("heads"))
+    texts = rows.join(wanted, who == F.col("of")).select("doc_id", "key", "text", "heads")
+    runs = texts.mapInArrow(lambda batches: _runs(batches, length, buckets), RUN)
+    spans = runs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(lambda batches: _merged_spans(batches, length), "doc_id long, key long, begin long, end long")
+    by_text = spans.groupBy(F.col("doc_id").alias("_id"), F.col("key").alias("_key")).agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    found = rows.join(by_text, (F.coalesce("doc_id", F.lit(-(2**63))) == F.col("_id")) & (F.col("key") == F.col("_key")), "left").select("doc_id", "text", "spans")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch, "text"):
+                kept, removed, count = [], [], []
+                for text, spans in zip(chunk.column("text").to_pylist(), chunk.column("spans").to_pylist(), strict=True):
+                    data, parts, done, n = text.encode(), [], 0, 0
+                    for begin, end in sorted((s["begin"], s["end"]) for s in spans or ()):
+                        if begin > done or not n:
+                            parts.append(data[done:begin])
+                            n += 1
+                        done = max(done, end)
+                    kept.append(b"".join([*parts, data[done:]]))
+                    removed.append(len(data) - len(kept[-1]))
+                    count.append(n)
+                yield pa.record_batch({"doc_id": chunk.column("doc_id"), "kept": pa.array(kept, pa.binary()), "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(count, pa.int64())})
+
+    return found.mapInArrow(cut, "doc_id long, kept binary, n_removed long, n_spans long")
