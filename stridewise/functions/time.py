@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def epoch_micros(ts: str | Column) -> Column:
     """Microseconds from 1970-01-01 00:00:00 to a wall-clock (NTZ) time read as UTC."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), _col(ts))
+    t = _col(ts)
+    minutes = (F.datediff(t.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint") * 24 + F.hour(t)) * 60 + F.minute(t)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
 
 
 def event_millis(ts: str | Column) -> Column:

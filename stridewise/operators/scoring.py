@@ -204,6 +204,8 @@ def check_band_rules(rules: DataFrame, limit: int) -> DataFrame:
         a.join(
             b,
             (F.col("a.key") < F.col("b.key"))
+            & F.col("a.stepsFrom").isNotNull() & F.col("a.stepsTo").isNotNull()
+            & F.col("b.stepsFrom").isNotNull() & F.col("b.stepsTo").isNotNull()
             & (F.greatest(F.col("a.stepsFrom"), F.col("b.stepsFrom")) < F.least(F.col("a.stepsTo"), F.col("b.stepsTo"))),
             "inner",
         )

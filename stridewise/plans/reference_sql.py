@@ -332,6 +332,7 @@ CHECK_BAND_RULES_SQL = _with(
     """
 SELECT 'overlap' AS kind, a.key AS rule_key, b.key AS other_key
 FROM rules a JOIN rules b ON a.key < b.key AND greatest(a.stepsFrom, b.stepsFrom) < least(a.stepsTo, b.stepsTo)
+    AND a.stepsFrom IS NOT NULL AND a.stepsTo IS NOT NULL AND b.stepsFrom IS NOT NULL AND b.stepsTo IS NOT NULL
 UNION ALL SELECT 'empty', key, NULL FROM rules WHERE stepsTo <= stepsFrom
 UNION ALL SELECT 'negative', key, NULL FROM rules WHERE points < 0
 """

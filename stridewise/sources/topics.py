@@ -110,6 +110,10 @@ def decode_json_records(records: DataFrame) -> DataFrame:
     )
     v = F.col("__v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    # Text after the object is ignored by the parser; inside a list it is an error or one more element.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(",0]")))
+    alone = (F.try_variant_get(listed, "$[1]", "int") == 0) & F.try_variant_get(listed, "$[2]", "string").isNull()
+    is_object = is_object & F.coalesce(alone, F.lit(False))
     keys = F.json_object_keys("value")
 
     unknown = F.lit(False)

@@ -22,7 +22,7 @@ def load_band_log(path: str, limit: int) -> pd.DataFrame:
     bands = bands[bands["key"].notna()].copy()
     bands["__k"] = bands["key"].map(lambda k: k.encode("utf-8"))
     bands = bands.sort_values(["__k", "seq"], kind="stable").reset_index(drop=True)
-    bands["next_seq"] = bands.groupby("__k")["seq"].shift(-1)
+    bands["next_seq"] = bands.groupby("__k")["seq"].shift(-1, fill_value=np.iinfo(np.int64).max)
     return bands
 
 
@@ -31,16 +31,14 @@ def score_frame(pdf: pd.DataFrame, bands: pd.DataFrame, no_match_points: int = -
     t = pdf["seq"].to_numpy(dtype=np.int64)[:, None]
     total = pdf["steps"].to_numpy(dtype=np.int64)[:, None]
     vseq = bands["seq"].to_numpy(dtype=np.int64)[None, :]
-    nxt = bands["next_seq"].to_numpy(dtype=float)
-    open_end = np.isnan(nxt)[None, :]
-    vnext = np.where(np.isnan(nxt), 0, nxt).astype(np.int64)[None, :]
+    vnext = bands["next_seq"].to_numpy(dtype=np.int64)[None, :]
     lo = bands["stepsFrom"].to_numpy(dtype=float)
     hi = bands["stepsTo"].to_numpy(dtype=float)
     pts = bands["points"].to_numpy(dtype=float)
     valid = (~np.isnan(lo) & ~np.isnan(hi) & ~np.isnan(pts))[None, :]
     lo_i = np.where(np.isnan(lo), 0, lo).astype(np.int64)[None, :]
     hi_i = np.where(np.isnan(hi), 0, hi).astype(np.int64)[None, :]
-    active = (vseq < t) & (open_end | (t <= vnext))
+    active = (vseq < t) & (t <= vnext)
     match = active & valid & (lo_i < total) & (total <= hi_i)
     nonneg = match & (np.where(np.isnan(pts), -1, pts)[None, :] >= 0)
     n_rules = match.shape[1]
