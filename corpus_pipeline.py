@@ -6,8 +6,6 @@ the stage before it kept; run() writes every stage's result as Parquet and reads
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stridewise.llm.mixing import apply_mix
@@ -15,7 +13,7 @@ from stridewise.llm.packing import default_tokenizer, pack_documents
 from stridewise.llm.secrets import redact_secrets
 from stridewise.llm.similar import drop_near_duplicates
 from stridewise.llm.toxicity import drop_toxic, learn_toxicity
-from stridewise.session import checkpoint_dir
+from stridewise.session import work_dir
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,11 +51,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the documents of a folder. Results between stages lie in the session's checkpoint folder."""
-    shared = checkpoint_dir(spark)
-    if not shared:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    folder = f"{shared}/corpus-{uuid.uuid4().hex}"
+    """All stages over the documents of a folder. Results between stages lie in a new folder under the session's checkpoint folder."""
+    folder = work_dir(spark, "corpus")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES[:-1]:
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
