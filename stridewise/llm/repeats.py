@@ -135,24 +135,28 @@ def repeated_windows(shared: np.ndarray, before: list[bytes], first: np.ndarray,
     length - d bytes, and the d bytes before.
     """
     anchors, depths, left = [np.empty(0, np.int64)], [np.empty(0, np.int64)], np.zeros(len(shared), np.int64)
+    rank, by = np.zeros(len(shared), np.int64), np.lexsort(order)
+    # The same row given twice is not a repeat of itself: both get one rank.
+    rank[by] = np.cumsum(np.concatenate([[0], np.any([o[by][1:] != o[by][:-1] for o in order], axis=0)]))[: len(by)]
+    left = left.astype(np.uint64)
     data, at = np.frombuffer(b"".join(before), np.uint8), np.concatenate([[0], np.cumsum([len(b) for b in before])]).astype(np.int64)
     for d in range(int(first.max(initial=-1)) + 1):
         if d:
-            # Number the strings of d preceding bytes: the number so far and one more byte.
-            near = np.full(len(left), 256)
+            # A 64-bit hash of the d preceding bytes: the hash so far and one more byte.
+            near = np.full(len(left), 256, np.uint64)
             has = np.diff(at) >= d
             near[has] = data[at[:-1][has] + d - 1]
-            left = np.unique(left * 257 + near, return_inverse=True)[1]
+            left = mix(left + near + np.uint64(1))
         here = np.flatnonzero((first >= d) & (last <= d))
         if len(here) < 2:
             continue
         group = np.cumsum(shared < length - d)[here]
-        by = np.lexsort((*(o[here] for o in order), left[here], group))
-        here, group = here[by], group[by]
-        new = np.concatenate([[True], (group[1:] != group[:-1]) | (left[here][1:] != left[here][:-1])])
+        same = mix(left[here] ^ mix(group.astype(np.uint64)))
+        by = np.lexsort((rank[here], same))
+        here, same = here[by], same[by]
+        new = np.concatenate([[True], same[1:] != same[:-1]])
         leader = here[np.maximum.accumulate(np.where(new, np.arange(len(here)), 0))]
-        # The same row given twice is not a repeat of itself.
-        again = here[np.any([o[here] != o[leader] for o in order], axis=0)]
+        again = here[rank[here] != rank[leader]]
         anchors.append(again)
         depths.append(np.full(len(again), d))
     return np.concatenate(anchors), np.concatenate(depths)
@@ -237,7 +241,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     text; rows that are equal in both count as one and get the same result.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
-    who = F.hash("doc_id", "key")
+    # Both joins with the texts deal them out by the same column, so that they are shuffled once.
+    rows = rows.withColumn("who", F.hash("doc_id", "key"))
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,14 +269,15 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         if held and held[2]:
             yield pa.record_batch({"head": pa.array([held[0]], pa.int64()), "who": pa.array([held[1]], pa.int32())})
 
-    anchors = rows.select("text", who.alias("who")).mapInArrow(heads, "head long, who int")
+    anchors = rows.select("text", "who").mapInArrow(heads, "head long, who int")
     often = anchors.repartition("head").sortWithinPartitions("head").mapInArrow(repeated, "head long, who int")
     wanted = often.groupBy(F.col("who").alias("of")).agg(F.collect_set("head").alias("heads"))
-    texts = rows.join(wanted, who == F.col("of")).select("doc_id", "key", "text", "heads")
+    texts = rows.join(wanted, F.col("who") == F.col("of")).select("doc_id", "key", "text", "heads")
     runs = texts.mapInArrow(lambda batches: _runs(batches, length, buckets), RUN)
     spans = runs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(lambda batches: _merged_spans(batches, length), "doc_id long, key long, begin long, end long")
     by_text = spans.groupBy(F.col("doc_id").alias("_id"), F.col("key").alias("_key")).agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
-    found = rows.join(by_text, (F.coalesce("doc_id", F.lit(-(2**63))) == F.col("_id")) & (F.col("key") == F.col("_key")), "left").select("doc_id", "text", "spans")
+    by_text = by_text.withColumn("of", F.hash(F.nullif("_id", F.lit(-(2**63))), "_key"))
+    found = rows.join(by_text, (F.col("who") == F.col("of")) & (F.coalesce("doc_id", F.lit(-(2**63))) == F.col("_id")) & (F.col("key") == F.col("_key")), "left").select("doc_id", "text", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
