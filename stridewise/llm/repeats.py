@@ -275,9 +275,10 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     texts = rows.join(wanted, F.col("who") == F.col("of")).select("doc_id", "key", "text", "heads")
     runs = texts.mapInArrow(lambda batches: _runs(batches, length, buckets), RUN)
     spans = runs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(lambda batches: _merged_spans(batches, length), "doc_id long, key long, begin long, end long")
-    by_text = spans.groupBy(F.col("doc_id").alias("_id"), F.col("key").alias("_key")).agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
-    by_text = by_text.withColumn("of", F.hash(F.nullif("_id", F.lit(-(2**63))), "_key"))
-    found = rows.join(by_text, (F.col("who") == F.col("of")) & (F.coalesce("doc_id", F.lit(-(2**63))) == F.col("_id")) & (F.col("key") == F.col("_key")), "left").select("doc_id", "text", "spans")
+    doc = F.coalesce("doc_id", F.lit(-(2**63)))
+    by_text = spans.groupBy(F.hash(F.nullif("doc_id", F.lit(-(2**63))), "key").alias("of")).agg(F.collect_list(F.struct("doc_id", "key", "begin", "end")).alias("spans"))
+    own = F.filter("spans", lambda s: (s["doc_id"] == doc) & (s["key"] == F.col("key")))
+    found = rows.join(by_text, F.col("who") == F.col("of"), "left").select("doc_id", "text", own.alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
