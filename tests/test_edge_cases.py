@@ -27,10 +27,10 @@ RULES = [
 POLICY_1 = (5, "policy_1", "policy_1", D(2021, 1, 1), D(2025, 12, 31), "customer_1",
             ["customer_1", "customer_2", "customer_3", "customer_4"])
 PERSONS = [
-    (6, "customer_1", "customer_1", "person", "F", D(1990, 10, 13)),
-    (7, "customer_2", "customer_2", "person", "F", D(1989, 12, 12)),
-    (8, "customer_3", "customer_3", "person", "M", D(1991, 1, 3)),
-    (9, "customer_4", "customer_4", "person", "M", D(1992, 11, 1)),
+    (6, "customer_1", "customer_1", "person", "M", D(1974, 2, 27)),
+    (7, "customer_2", "customer_2", "person", "F", D(2001, 8, 5)),
+    (8, "customer_3", "customer_3", "person", "X", D(1966, 4, 19)),
+    (9, "customer_4", "customer_4", "person", "F", D(1983, 7, 30)),
 ]
 
 
@@ -87,7 +87,7 @@ def test_demo_case_gives_one_award_of_five(spark):
     r = rows[0]
     assert r["key"] == "customer_2" and r["points"] == 5 and r["reason"] == "+10000 steps"
     assert r["steps"] == 11000 and r["date"] == D(2022, 1, 19) and r["activityType"] == "steps"
-    assert r["customer"]["entityId"] == "customer_2" and r["customer"]["dateOfBirth"] == D(1989, 12, 12)
+    assert r["customer"]["entityId"] == "customer_2" and r["customer"]["dateOfBirth"] == D(2001, 8, 5)
     assert r["policy"]["policyId"] == "policy_1" and len(r["policy"]["people"]) == 4
 
 
