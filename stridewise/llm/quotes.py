@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridewise.llm.components import connected_components
@@ -22,21 +22,15 @@ def passages(messages: DataFrame) -> DataFrame:
     lines = messages.select("message_id", F.posexplode(F.split(text, "\n")).alias("line", "full"))
     marks = F.regexp_extract("full", MARKS, 1)
     lines = lines.select("message_id", "line", F.length(F.translate(marks, " \t", "")).alias("level"), F.regexp_replace("full", MARKS, "").alias("text"))
-    # Lines come back together by message; the fold starts a passage where the level changes or a line is empty.
-    line = F.struct("line", "level", "text")
-    whole = lines.groupBy("message_id").agg(F.array_sort(F.collect_list(line)).alias("lines"))
-    start = F.array().cast("array<struct<place:int,level:int,text:string>>")
-
-    def add(done, x):
-        last = F.element_at(done, -1)
-        same = (F.size(done) > 0) & (last["level"] == x["level"]) & (F.trim(last["text"]) != "") & (F.trim(x["text"]) != "")
-        joined = F.struct(last["place"].alias("place"), last["level"].alias("level"), F.concat(last["text"], F.lit("\n"), x["text"]).alias("text"))
-        new = F.struct(x["line"].alias("place"), x["level"].alias("level"), x["text"].alias("text"))
-        return F.when(same, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))).otherwise(F.concat(done, F.array(new)))
-
-    parts = whole.select("message_id", F.explode(F.aggregate("lines", start, add)).alias("part")).select("message_id", "part.*")
+    # A passage starts where the level changes or an empty line ended the one before.
+    in_order = Window.partitionBy("message_id").orderBy("line")
+    goes_on = (F.lag("level").over(in_order) == F.col("level")) & (F.lag(F.trim("text")).over(in_order) != "")
+    start = F.when(~F.coalesce(goes_on, F.lit(False)), F.col("line"))
+    lines = lines.withColumn("start", start).withColumn("place", F.last("start", True).over(in_order)).where(F.trim("text") != "")
+    parts = lines.groupBy("message_id", "place", "level").agg(F.array_sort(F.collect_list(F.struct("line", "text"))).alias("lines"))
+    parts = parts.select("message_id", "place", "level", F.array_join("lines.text", "\n").alias("text"))
     plain = F.trim(F.regexp_replace(F.lower("text"), r"\s+", " "))
-    return parts.where(F.trim("text") != "").withColumn("hash", F.xxhash64(plain))
+    return parts.withColumn("hash", F.xxhash64(plain))
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:
