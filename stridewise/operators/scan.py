@@ -145,36 +145,20 @@ def _combine(s: Scan, carry: Column, within: Column) -> Column:
     return F.coalesce(within, carry)
 
 
-MAX_SPLIT_GROUPS = 2_000_000
-# With few buckets a group spans few of them, so splitting only pays off above this.
-MIN_SPLIT_BUCKETS = 64
-
-
 def split_args(buckets: SeqBuckets | None) -> dict:
     """Arguments of :func:`prefix_scan` that split only the hot groups of a bucket plan."""
-    if buckets is None:
-        return {}
-    return {"split_above": buckets.rows, "max_hot": buckets.count + 1}
+    return {} if buckets is None else {"split_above": buckets.rows}
 
 
-def _split_hot_groups(
-    df: DataFrame, group: list[str], bucket: str, split_above: int, max_hot: int | None
-) -> tuple[DataFrame, str]:
+def _split_hot_groups(df: DataFrame, group: list[str], bucket: str, split_above: int) -> tuple[DataFrame, str]:
     """Keep arrival buckets only for groups larger than ``split_above`` rows.
 
     Other groups scan as a single bucket, so a normal person-day does not
     fragment into many tiny buckets. The hot groups number at most
-    rows / ``split_above``; the caller states that bound as ``max_hot`` (the
-    planned bucket count), else it is counted. Within ``MAX_SPLIT_GROUPS`` the
-    hot list is broadcast; beyond it every group keeps its buckets, which is
-    always correct.
+    rows / ``split_above``, the planned number of buckets, so their list is broadcast.
     """
     counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
     hot = counts.where(F.col("__n") > split_above).select(*group, F.lit(True).alias("__hot"))
-    if max_hot is None:
-        max_hot = hot.limit(MAX_SPLIT_GROUPS + 1).count()
-    if max_hot > MAX_SPLIT_GROUPS:
-        return df, bucket
     marked = df.join(F.broadcast(hot), on=group, how="left")
     effective = F.when(F.col("__hot"), F.col(bucket)).otherwise(F.lit(0).cast("bigint"))
     return marked.withColumn("__scan_bucket", effective).drop("__hot"), "__scan_bucket"
@@ -187,24 +171,21 @@ def prefix_scan(
     order: str = "seq",
     bucket: str = BUCKET,
     split_above: int | None = None,
-    max_hot: int | None = None,
 ) -> DataFrame:
     """Add prefix aggregates over ``order`` within each group, skew-safely.
 
     ``df`` must carry the bucket column, derived from ``order`` with a
     monotone :class:`SeqBuckets`. Group columns must be non-null (wrap nullable
     ones into a struct, whose fields compare null-safely). With
-    ``split_above``, only groups with more rows than that are split by bucket
-    (when there are enough buckets for the split to matter); ``max_hot``
-    bounds the number of such groups.
+    ``split_above``, only groups with more rows than that are split by bucket.
 
-    The input is shuffled once by (group, bucket); the within-bucket windows
-    and the per-bucket aggregates both read that one exchange, so the input is
-    computed once and no task holds more than one bucket of a group.
+    No task holds more than one bucket of a group. The within-bucket windows
+    and the per-bucket aggregates each read the input, so materialize an
+    expensive one first.
     """
     columns = df.columns
-    if split_above is not None and (max_hot is None or max_hot > MIN_SPLIT_BUCKETS):
-        df, bucket = _split_hot_groups(df, group, bucket, split_above, max_hot)
+    if split_above is not None:
+        df, bucket = _split_hot_groups(df, group, bucket, split_above)
     vals = {s.name: f"__v_{s.name}" for s in scans}
     base = df.select("*", *[s.value.alias(vals[s.name]) for s in scans]).repartition(*group, bucket)
     order_col = F.col(order)

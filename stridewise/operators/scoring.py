@@ -6,10 +6,11 @@ ascending rule-key order (keys compared as UTF-8 bytes); the first with
 points >= 0 wins, else the last match, else no match gives ``no_match_points``
 and a lower bound of -1.
 
-The band table is a small configuration table. It is read once, checked
-against a hard size bound, and inlined into the query plan -- as a chain of
-comparisons when small, else as a literal array -- so every task holds it
-whole and scoring is a projection with no join and no shuffle of the facts.
+The band table is configuration: it grows with edits, not with the readings.
+Records that repeat a band unchanged are folded together where the log is
+read, and what remains is written into the query plan as a chain of
+comparisons, so scoring is a projection with no join and no shuffle of the
+facts.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from stridewise.functions.text import award_reason
 from stridewise.operators.customers import latest_by_key
 
-RULE_STRUCT = "struct<key:string,seq:bigint,next_seq:bigint,stepsFrom:int,stepsTo:int,points:int>"
+RULE_STRUCT = "struct<key:string,stepsFrom:int,stepsTo:int,points:int>"
 
 
 def current_rules(point_bands: DataFrame) -> DataFrame:
@@ -49,98 +50,60 @@ def rule_versions(point_bands: DataFrame) -> DataFrame:
     )
 
 
-def _collect_bounded(df: DataFrame, limit: int, what: str) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(
-            f"{what} has more than {limit} rows; raise max_inline_rules only if every "
-            "task can hold the whole table"
-        )
-    return rows
-
-
 def _key_order(rows: list) -> list:
     """Rows sorted by rule key as UTF-8 bytes, then by seq."""
     return sorted(rows, key=lambda r: (r["key"].encode("utf-8"), r["seq"]))
 
 
 class BandTable:
-    """The band records held by the driver after the size check, in key-byte order.
-
-    Small tables (up to ``CASE_LIMIT`` records) are scored with a generated
-    CASE chain of plain comparisons, which stays inside whole-stage code
-    generation; larger ones with array functions over a literal array.
-    """
-
-    CASE_LIMIT = 64
+    """The distinct band records, in key-byte order, as expressions over readings."""
 
     def __init__(self, rows: list, with_validity: bool = False):
         self.rows = _key_order(rows)
         self.with_validity = with_validity
 
     def literal(self) -> Column:
+        """The bands as an array column."""
         items = [
             F.struct(
                 F.lit(r["key"]).cast("string").alias("key"),
-                F.lit(r["seq"]).cast("bigint").alias("seq"),
-                F.lit(r["next_seq"] if self.with_validity else None).cast("bigint").alias("next_seq"),
                 F.lit(r["stepsFrom"]).cast("int").alias("stepsFrom"),
                 F.lit(r["stepsTo"]).cast("int").alias("stepsTo"),
                 F.lit(r["points"]).cast("int").alias("points"),
             )
             for r in self.rows
         ]
-        if not items:
-            return F.array().cast(f"array<{RULE_STRUCT}>")
-        return F.array(*items)
-
-    def _match(self, r, total: Column, seq: Column | None) -> Column | None:
-        if r["stepsFrom"] is None or r["stepsTo"] is None:
-            return None
-        cond = (F.lit(r["stepsFrom"]).cast("bigint") < total) & (total <= F.lit(r["stepsTo"]).cast("bigint"))
+        return F.array(*items).cast(f"array<{RULE_STRUCT}>")
+
+    def _branch(self, r) -> str:
+        cond = f"steps > {r['stepsFrom']} AND steps <= {r['stepsTo']}"
         if self.with_validity:
-            cond = cond & (seq > F.lit(r["seq"]))
+            cond += f" AND seq > {r['seq']}L"
             if r["next_seq"] is not None:
-                cond = cond & (seq <= F.lit(r["next_seq"]))
-        return cond
-
-    def choose(self, total: Column, seq: Column | None = None) -> Column:
-        """The chosen band (stepsFrom, points) of a total, or null when none matches."""
-        if len(self.rows) > self.CASE_LIMIT:
-            rules = self.literal()
-            if self.with_validity:
-                rules = in_force(rules, seq)
-            band = choose_band(matching(total, rules))
-            return F.when(band.isNull(), F.lit(None)).otherwise(
-                F.struct(band["stepsFrom"].alias("stepsFrom"), band["points"].alias("points"))
-            )
+                cond += f" AND seq <= {r['next_seq']}L"
+        points = "NULL" if r["points"] is None else r["points"]
+        return f"WHEN {cond} THEN named_struct('stepsFrom', {r['stepsFrom']}, 'points', CAST({points} AS INT))"
 
-        def band(r) -> Column:
-            return F.struct(
-                F.lit(r["stepsFrom"]).cast("int").alias("stepsFrom"), F.lit(r["points"]).cast("int").alias("points")
-            )
-
-        chain = None
-        matches = [(r, self._match(r, total, seq)) for r in self.rows]
-        matches = [(r, m) for r, m in matches if m is not None]
-        for r, m in matches:
-            if r["points"] is not None and r["points"] >= 0:
-                chain = F.when(m, band(r)) if chain is None else chain.when(m, band(r))
-        for r, m in reversed(matches):
-            chain = F.when(m, band(r)) if chain is None else chain.when(m, band(r))
-        null_band = F.lit(None).cast("struct<stepsFrom:int,points:int>")
-        return null_band if chain is None else chain.otherwise(null_band)
+    def choose(self) -> Column:
+        """The chosen band (stepsFrom, points) of a row's ``steps`` (and ``seq``), or null when none matches."""
+        bounded = [r for r in self.rows if r["stepsFrom"] is not None and r["stepsTo"] is not None]
+        first = [r for r in bounded if r["points"] is not None and r["points"] >= 0]
+        last = [r for r in reversed(bounded) if r["points"] is None or r["points"] < 0]
+        if not bounded:
+            return F.lit(None).cast("struct<stepsFrom:int,points:int>")
+        return F.expr(f"CASE {' '.join(self._branch(r) for r in first + last)} END")
 
 
-def load_current_rules(point_bands: DataFrame, limit: int) -> BandTable:
-    """The current bands, size-checked and held for inlining into plans."""
-    return BandTable(_collect_bounded(current_rules(point_bands), limit, "band table"))
+def load_current_rules(point_bands: DataFrame) -> BandTable:
+    """The current bands, held for writing into plans."""
+    return BandTable(current_rules(point_bands).collect())
 
 
-def load_rule_history(point_bands: DataFrame, limit: int) -> BandTable:
-    """Every band record with its validity range, size-checked and held for inlining."""
-    versions = rule_versions(point_bands).withColumnRenamed("valid_to_seq", "next_seq")
-    return BandTable(_collect_bounded(versions, limit, "band log"), with_validity=True)
+def load_rule_history(point_bands: DataFrame) -> BandTable:
+    """Every change of a band with the seq range in which it held; repeats of an unchanged band count as one."""
+    changes = rule_versions(point_bands).where("changed")
+    until = F.lead("seq").over(Window.partitionBy("key").orderBy("seq"))
+    return BandTable(changes.withColumn("next_seq", until).collect(), with_validity=True)
 
 
 def matching(total: Column, rules: Column) -> Column:
@@ -148,19 +111,6 @@ def matching(total: Column, rules: Column) -> Column:
     return F.filter(rules, lambda r: (r["stepsFrom"] < total) & (total <= r["stepsTo"]))
 
 
-def in_force(rules: Column, seq: Column) -> Column:
-    """Band records in force at an arrival position: the latest record of each key below it."""
-    return F.filter(
-        rules, lambda r: (r["seq"] < seq) & (r["next_seq"].isNull() | (seq <= r["next_seq"]))
-    )
-
-
-def choose_band(matches: Column) -> Column:
-    """The first match with points >= 0, else the last match, else null."""
-    non_negative = F.filter(matches, lambda r: r["points"] >= 0)
-    return F.coalesce(F.get(non_negative, 0), F.try_element_at(matches, F.lit(-1)))
-
-
 def score_columns(band: Column, no_match_points: int = -1) -> list[Column]:
     """points and reason of a total given its chosen band."""
     points = F.coalesce(band["points"], F.lit(no_match_points)).cast("int")
@@ -170,13 +120,13 @@ def score_columns(band: Column, no_match_points: int = -1) -> list[Column]:
 
 def score_by_band(totals: DataFrame, rules: BandTable, no_match_points: int = -1) -> DataFrame:
     """Add points and reason to each running total, scored on the given bands."""
-    with_band = totals.withColumn("__band", rules.choose(F.col("steps")))
+    with_band = totals.withColumn("__band", rules.choose())
     return with_band.select(*totals.columns, *score_columns(F.col("__band"), no_match_points))
 
 
 def score_with_rule_history(totals: DataFrame, history: BandTable, no_match_points: int = -1) -> DataFrame:
     """Score each total on the bands in force when its step arrived."""
-    with_band = totals.withColumn("__band", history.choose(F.col("steps"), F.col("seq")))
+    with_band = totals.withColumn("__band", history.choose())
     return with_band.select(*totals.columns, *score_columns(F.col("__band"), no_match_points))
 
 
@@ -191,15 +141,13 @@ def band_membership(totals: DataFrame, rules: BandTable) -> DataFrame:
     )
 
 
-def check_band_rules(rules: DataFrame, limit: int) -> DataFrame:
+def check_band_rules(rules: DataFrame) -> DataFrame:
     """Overlapping, empty and negative bands in the current table.
 
-    Overlap pairs are found against the size-checked band table held whole
-    by every task (a broadcast); the table never grows with the facts.
+    The bands are compared with each other; they never grow with the facts.
     """
-    _collect_bounded(rules, limit, "band table")
     a = rules.alias("a")
-    b = F.broadcast(rules.alias("b"))
+    b = rules.alias("b")
     overlap = (
         a.join(
             b,

@@ -294,8 +294,7 @@ def rule_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_band_rules(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
     """Overlapping, empty and negative bands."""
-    cfg = config or DEFAULT_CONFIG
-    return sc.check_band_rules(scan_rules(spark, data_dir), cfg.max_inline_rules)
+    return sc.check_band_rules(scan_rules(spark, data_dir))
 
 
 def score_by_band(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:

@@ -151,13 +151,13 @@ class AwardRun:
 
     @cached_property
     def rules(self):
-        """The current bands, size-checked and inlined as a literal array."""
-        return sc.load_current_rules(self.point_bands, self.config.max_inline_rules)
+        """The current bands, written into the plan."""
+        return sc.load_current_rules(self.point_bands)
 
     @cached_property
     def rule_history(self):
-        """Every band record with its validity range, size-checked and inlined."""
-        return sc.load_rule_history(self.point_bands, self.config.max_inline_rules)
+        """Every change of a band with the range in which it held, written into the plan."""
+        return sc.load_rule_history(self.point_bands)
 
     @cached_property
     def scored(self) -> DataFrame:

@@ -13,15 +13,17 @@ import pandas as pd
 import pyarrow.dataset as ds
 
 
-def load_band_log(path: str, limit: int) -> pd.DataFrame:
-    """The band records with the seq of the next record of their key, in key-byte order."""
+def load_band_log(path: str) -> pd.DataFrame:
+    """Every change of a band with the seq of the next change of its key, in key-byte order."""
     table = ds.dataset(path, format="parquet").to_table(columns=["seq", "key", "stepsFrom", "stepsTo", "points"])
-    if table.num_rows > limit:
-        raise ValueError(f"band log has more than {limit} records")
     bands = table.to_pandas()
     bands = bands[bands["key"].notna()].copy()
     bands["__k"] = bands["key"].map(lambda k: k.encode("utf-8"))
-    bands = bands.sort_values(["__k", "seq"], kind="stable").reset_index(drop=True)
+    bands = bands.sort_values(["__k", "seq"], kind="stable")
+    band = bands[["__k", "stepsFrom", "stepsTo", "points"]].astype({c: "Int64" for c in ("stepsFrom", "stepsTo", "points")})
+    before = band.shift(1)
+    same = ((band == before).fillna(False) | (band.isna() & before.isna())).all(axis=1)
+    bands = bands[~same.to_numpy(dtype=bool)].reset_index(drop=True)
     bands["next_seq"] = bands.groupby("__k")["seq"].shift(-1, fill_value=np.iinfo(np.int64).max)
     return bands
 
@@ -58,12 +60,18 @@ def score_frame(pdf: pd.DataFrame, bands: pd.DataFrame, no_match_points: int = -
     return out
 
 
-def band_scorer(band_path: str, limit: int = 10_000, no_match_points: int = -1):
+#: Readings times bands compared at once in a task.
+CELLS = 4_000_000
+
+
+def band_scorer(band_path: str, no_match_points: int = -1):
     """A mapInPandas function scoring updates on the band log at ``band_path``."""
 
     def score(batches):
-        bands = load_band_log(band_path, limit)
+        bands = load_band_log(band_path)
+        rows = max(1, CELLS // max(1, len(bands)))
         for pdf in batches:
-            yield score_frame(pdf, bands, no_match_points)
+            for start in range(0, len(pdf), rows):
+                yield score_frame(pdf.iloc[start : start + rows], bands, no_match_points)
 
     return score

@@ -15,7 +15,6 @@ import random
 import pytest
 
 from stridewise.config import JobConfig
-from stridewise.operators import scoring as sc
 from stridewise.plans.pipeline import AwardRun
 from stridewise.schemas import ENTITY_LOG, POINT_BANDS, POLICY_LOG, STEP_LOG
 
@@ -141,10 +140,8 @@ def as_tuples(df):
 
 
 @pytest.mark.parametrize("seed", [11, 12, 13, 14, 15, 16])
-def test_pipeline_equals_record_by_record_model(spark, seed, monkeypatch):
+def test_pipeline_equals_record_by_record_model(spark, seed):
     steps, entities, policies, bands = random_logs(seed)
-    if seed % 2:
-        monkeypatch.setattr(sc.BandTable, "CASE_LIMIT", 0)
     run = AwardRun(
         spark,
         step_log=spark.createDataFrame(steps, STEP_LOG),

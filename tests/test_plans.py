@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 
-from stridewise.config import JobConfig
 from stridewise.operators import scoring as sc
 from stridewise.plans import jobs
 from stridewise.sources import logs
@@ -37,14 +36,6 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf_small):
     assert "ReadSchema: struct<seq:bigint,key:string,entityType:string>" in text
 
 
-def test_band_table_size_is_checked(spark, sf_small):
-    bands = logs.read_table(spark, sf_small, "point_bands")
-    with pytest.raises(ValueError):
-        sc.load_current_rules(bands, limit=2)
-    with pytest.raises(ValueError):
-        jobs.activity_points(spark, sf_small, config=JobConfig(max_inline_rules=2))
-
-
 def test_declared_types_are_enforced(spark, tmp_path):
     path = str(tmp_path / "step_log.parquet")
     spark.createDataFrame([(1, "k", 0, "k", None, 5)], "seq bigint, key string, part int, entityId string, "
