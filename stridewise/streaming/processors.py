@@ -2,7 +2,8 @@
 
 Each processor receives one grouping key's rows of a micro-batch, sorts them by
 seq (rows arrive unordered) and works on whole pandas columns; only the small
-per-key state crosses batches.
+per-key state crosses batches. Times are microseconds and dates are days since
+1970-01-01, both whole numbers, as pandas' own times end in the year 2262.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ POLICY_STATE = T.StructType(
     [T.StructField("seq", T.LongType()), T.StructField("record_key", T.StringType()), *_fields(POLICY_COLS, _P_TYPES)]
 )
 LAST_SEQ_STATE = T.StructType([T.StructField("seq", T.LongType())])
-STREAM_TIME_STATE = T.StructType([T.StructField("ns", T.LongType())])
-DAY_KEY = T.StructType([T.StructField("date", T.DateType())])
+STREAM_TIME_STATE = T.StructType([T.StructField("micros", T.LongType())])
+DAY_KEY = T.StructType([T.StructField("date", T.IntegerType())])
+DAY_MICROS = 86_400_000_000
+DAY_MILLIS = 86_400_000
 DAY_STATE = T.StructType(
     [
         T.StructField("total", T.LongType()),
@@ -47,7 +50,7 @@ ENRICHED = T.StructType(
         T.StructField("seq", T.LongType()),
         T.StructField("key", T.StringType()),
         T.StructField("part", T.IntegerType()),
-        T.StructField("dateOfRecording", T.TimestampNTZType()),
+        T.StructField("dateOfRecording", T.LongType()),
         T.StructField("stepsCount", T.IntegerType()),
         *_fields(ENTITY_COLS, _E_TYPES),
         *_fields(POLICY_COLS, _P_TYPES),
@@ -56,14 +59,14 @@ ENRICHED = T.StructType(
     ]
 )
 GATED = T.StructType(
-    [*ENRICHED.fields, T.StructField("stream_time", T.TimestampNTZType()), T.StructField("kept", T.BooleanType())]
+    [*ENRICHED.fields, T.StructField("stream_time", T.LongType()), T.StructField("kept", T.BooleanType())]
 )
 RUNNING = T.StructType(
     [
         T.StructField("seq", T.LongType()),
         T.StructField("key", T.StringType()),
         T.StructField("part", T.IntegerType()),
-        T.StructField("date", T.DateType()),
+        T.StructField("date", T.IntegerType()),
         T.StructField("steps", T.LongType()),
         *_fields(ENTITY_COLS, _E_TYPES),
         *_fields(POLICY_COLS, _P_TYPES),
@@ -71,7 +74,7 @@ RUNNING = T.StructType(
         T.StructField("pinned_policy_seq", T.LongType()),
         T.StructField("own_entity_seq", T.LongType()),
         T.StructField("own_policy_seq", T.LongType()),
-        T.StructField("stream_time", T.TimestampNTZType()),
+        T.StructField("stream_time", T.LongType()),
     ]
 )
 SCORED = T.StructType(
@@ -144,7 +147,7 @@ class EnrichProcessor(StatefulProcessor):
             "seq": seq[emit],
             "key": np.full(len(emit), key[0], dtype=object),
             "part": pdf["part"].to_numpy()[emit].astype(np.int32),
-            "dateOfRecording": pdf["dateOfRecording"].to_numpy()[emit],
+            "dateOfRecording": pdf["dateOfRecording"].to_numpy(dtype=np.int64)[emit],
             "stepsCount": pdf["stepsCount"].to_numpy()[emit].astype(np.int32),
         }
         for i, c in enumerate(ENTITY_COLS):
@@ -191,14 +194,11 @@ class GateProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues):
         pdf = _sorted(rows)
-        ts = pd.to_datetime(pdf["dateOfRecording"])
-        ns = ts.to_numpy().astype("datetime64[ns]").astype(np.int64)
+        micros = pdf["dateOfRecording"].to_numpy(dtype=np.int64)
         prior = self.stream_time.get()[0] if self.stream_time.exists() else np.iinfo(np.int64).min
-        running = np.maximum.accumulate(np.concatenate([[prior], ns]))[1:]
-        stream_time = pd.to_datetime(running)
-        limit = ts.dt.normalize() + pd.Timedelta(days=1 + self.grace_days)
-        pdf["stream_time"] = stream_time
-        pdf["kept"] = (limit.to_numpy() > stream_time.to_numpy())
+        running = np.maximum.accumulate(np.concatenate([[prior], micros]))[1:]
+        pdf["stream_time"] = running
+        pdf["kept"] = (micros // DAY_MICROS + 1 + self.grace_days) * DAY_MICROS > running
         if len(running):
             self.stream_time.update((int(running[-1]),))
         yield pdf[GATED.fieldNames()]
@@ -210,20 +210,21 @@ class GateProcessor(StatefulProcessor):
 class AccumulateProcessor(StatefulProcessor):
     """Keeps each key's open days: running total and the pinned first customer.
 
-    Emits the running total after every kept step. A day's state is removed
-    once stream time passes the end of its grace period, as no later step of
-    that day can be kept.
+    Emits the running total after every kept step. A day's state expires
+    ``state_days`` days by the clock after its last step, whether or not the
+    person sends anything more. Source partitions may be at different times, so
+    the time of one never closes a day for the others.
     """
 
-    def __init__(self, grace_days: int = 30):
-        self.grace_days = grace_days
+    def __init__(self, state_days: float):
+        self.ttl = int(state_days * DAY_MILLIS)
 
     def init(self, handle) -> None:
-        self.days = handle.getMapState("days", DAY_KEY, DAY_STATE)
+        self.days = handle.getMapState("days", DAY_KEY, DAY_STATE, self.ttl)
 
     def handleInputRows(self, key, rows, timerValues):
         pdf = _sorted(rows)
-        dates = pd.to_datetime(pdf["dateOfRecording"]).dt.date.to_numpy(dtype=object)
+        dates = (pdf["dateOfRecording"].to_numpy(dtype=np.int64) // DAY_MICROS).astype(np.int32)
         counts = pdf["stepsCount"].to_numpy(dtype=np.int64)
         seq = pdf["seq"].to_numpy(dtype=np.int64)
         steps = np.zeros(len(pdf), dtype=np.int64)
@@ -231,7 +232,7 @@ class AccumulateProcessor(StatefulProcessor):
         pinned_e = np.zeros(len(pdf), dtype=np.int64)
         pinned_p = np.zeros(len(pdf), dtype=np.int64)
 
-        for d in pd.unique(dates):
+        for d in np.unique(dates).tolist():
             idx = np.flatnonzero(dates == d)
             prior = self.days.getValue((d,)) if self.days.containsKey((d,)) else None
             base = 0 if prior is None else int(prior[0])
@@ -259,12 +260,6 @@ class AccumulateProcessor(StatefulProcessor):
             pinned_p[idx] = p_seq
             self.days.updateValue((d,), (int(run[-1]), first_seq, *e_vals, e_seq, *p_vals, p_seq))
 
-        if len(pdf):
-            now = pd.to_datetime(pdf["stream_time"]).max()
-            for (d,) in list(self.days.keys()):
-                if pd.Timestamp(d) + pd.Timedelta(days=1 + self.grace_days) <= now:
-                    self.days.removeKey((d,))
-
         out = {
             "seq": seq,
             "key": np.full(len(pdf), key[0], dtype=object),
@@ -276,7 +271,7 @@ class AccumulateProcessor(StatefulProcessor):
             "pinned_policy_seq": pinned_p,
             "own_entity_seq": pdf["entity_seq"].to_numpy(dtype=np.int64),
             "own_policy_seq": pdf["policy_seq"].to_numpy(dtype=np.int64),
-            "stream_time": pdf["stream_time"].to_numpy(),
+            "stream_time": pdf["stream_time"].to_numpy(dtype=np.int64),
         }
         yield pd.DataFrame(out, columns=RUNNING.fieldNames())
 
@@ -289,23 +284,23 @@ class CapProcessor(StatefulProcessor):
 
     mode 'capped' keeps awards up to and including a day's first award of
     exactly ``cap``; 'on_change' also drops awards equal to the previous kept
-    one. Closed days leave state.
+    one. State expires as in :class:`AccumulateProcessor`.
     """
 
-    def __init__(self, mode: str, cap: int = 8, grace_days: int = 30):
+    def __init__(self, mode: str, cap: int, state_days: float):
         if mode not in ("capped", "on_change"):
             raise ValueError(f"unknown cap mode {mode}")
-        self.mode, self.cap, self.grace_days = mode, cap, grace_days
+        self.mode, self.cap, self.ttl = mode, cap, int(state_days * DAY_MILLIS)
 
     def init(self, handle) -> None:
-        self.days = handle.getMapState("cap_days", DAY_KEY, CAP_STATE)
+        self.days = handle.getMapState("cap_days", DAY_KEY, CAP_STATE, self.ttl)
 
     def handleInputRows(self, key, rows, timerValues):
         pdf = _sorted(rows)
-        dates = pdf["date"].to_numpy(dtype=object)
+        dates = pdf["date"].to_numpy(dtype=np.int32)
         points = pdf["points"].to_numpy(dtype=np.int64)
         keep = np.zeros(len(pdf), dtype=bool)
-        for d in pd.unique(dates):
+        for d in np.unique(dates).tolist():
             idx = np.flatnonzero(dates == d)
             prior = self.days.getValue((d,)) if self.days.containsKey((d,)) else None
             reached = bool(prior[0]) if prior is not None else False
@@ -323,11 +318,6 @@ class CapProcessor(StatefulProcessor):
             if len(sel):
                 last = int(points[sel][-1])
             self.days.updateValue((d,), (reached or bool(is_cap.any()), last))
-        if len(pdf):
-            now = pd.to_datetime(pdf["stream_time"]).max()
-            for (d,) in list(self.days.keys()):
-                if pd.Timestamp(d) + pd.Timedelta(days=1 + self.grace_days) <= now:
-                    self.days.removeKey((d,))
         yield pdf[keep][SCORED.fieldNames()]
 
     def close(self) -> None:

@@ -49,8 +49,8 @@ class Logs:
         self.seq += 1
         return self.seq
 
-    def step(self, count, when=f"{DAY}T20:00:00", key="customer_2"):
-        self.steps.append((self._next(), key, 0, key, at(when), count))
+    def step(self, count, when=f"{DAY}T20:00:00", key="customer_2", part=0):
+        self.steps.append((self._next(), key, part, key, at(when), count))
         return self
 
     def entity(self, key, kind="person", gender="F"):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 
-from stridewise.operators import scoring as sc
 from stridewise.plans import jobs
 from stridewise.sources import logs
 
