@@ -17,7 +17,7 @@ from stridewise.plans.app import run_award_job
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="stridewise", description="Turn step logs into activity awards.")
     parser.add_argument("data_dir", help="folder with step_log, entity_log, policy_log and point_bands")
-    parser.add_argument("out_dir", help="folder for awards, quarantine and named tables")
+    parser.add_argument("out_dir", help="new folder for awards, quarantine and named tables")
     parser.add_argument("--mode", default="as_written", choices=["as_written", "capped", "on_change"])
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("stridewise").getOrCreate()

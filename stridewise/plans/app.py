@@ -29,8 +29,10 @@ def run_award_job(
     """Run the award job once and return the written row count of every output.
 
     Outputs under ``out_dir``: ``step_quarantine`` (invalid step records with
-    their status), ``awards`` (keyed JSON award records, appended), and the
-    named tables. ``mode`` picks the cap mode of the written awards.
+    their status), ``awards`` (keyed JSON award records), and the named tables.
+    ``mode`` picks the cap mode of the written awards. Every run needs a folder
+    of its own: one that holds a run is refused before anything is written, so
+    no award is stored twice and no earlier output is lost.
     """
     run = AwardRun(spark, data_dir, config=config)
     sinks.write_table(st.quarantined_steps(run.steps), out_dir, "step_quarantine")

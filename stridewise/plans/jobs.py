@@ -404,11 +404,6 @@ def noon_epoch_millis(
     return rp.noon_millis_by_day(_run(spark, data_dir, config).awards, zone)
 
 
-def sink_activity_points(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
-    """Awards as keyed JSON records for the award topic or folder."""
-    return sinks.encode_awards(_run(spark, data_dir, config).awards)
-
-
 def write_activity_points(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: JobConfig | None = None
 ) -> DataFrame:
@@ -424,8 +419,7 @@ def materialize_tables(
 ) -> DataFrame:
     """Write persons, policies, customers, steps_sum and steps_points under ``out_dir``.
 
-    Each table replaces its earlier version whole; steps_sum is partitioned by
-    date. Returns the row count of each table as read back.
+    The folder must hold none of them yet; steps_sum is partitioned by date. Returns the row count of each table as read back.
     """
     out_dir = out_dir or work_dir(spark, "tables")
     run = _run(spark, data_dir, config)

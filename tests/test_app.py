@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from stridewise.plans import jobs
 from stridewise.plans.app import run_award_job
 
@@ -19,8 +22,11 @@ def test_award_job_writes_all_outputs(spark, sf_small, tmp_path):
     assert os.path.isdir(os.path.join(out, "steps_sum")) and any(
         name.startswith("date=") for name in os.listdir(os.path.join(out, "steps_sum"))
     )
-    again = {r["table_name"]: r["row_count"] for r in run_award_job(spark, sf_small, out).collect()}
-    assert again["persons"] == counts["persons"]
+    with pytest.raises(AnalysisException):
+        run_award_job(spark, sf_small, out)
+    assert spark.read.json(os.path.join(out, "awards")).count() == counts["awards"]
+    again = {r["table_name"]: r["row_count"] for r in run_award_job(spark, sf_small, str(tmp_path / "again")).collect()}
+    assert again == counts
 
 
 def test_quarantines_count_every_rejected_record(spark, sf_small, tmp_path):
