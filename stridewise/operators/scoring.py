@@ -99,11 +99,16 @@ def load_current_rules(point_bands: DataFrame) -> BandTable:
     return BandTable(current_rules(point_bands).collect())
 
 
-def load_rule_history(point_bands: DataFrame) -> BandTable:
-    """Every change of a band with the seq range in which it held; repeats of an unchanged band count as one."""
-    changes = rule_versions(point_bands).where("changed")
+def rule_changes(point_bands: DataFrame) -> DataFrame:
+    """Every change of a band with the seq of its next change; repeats of an unchanged band count as one."""
     until = F.lead("seq").over(Window.partitionBy("key").orderBy("seq"))
-    return BandTable(changes.withColumn("next_seq", until).collect(), with_validity=True)
+    changes = rule_versions(point_bands).where("changed").withColumn("next_seq", until)
+    return changes.select("key", "seq", "next_seq", "stepsFrom", "stepsTo", "points")
+
+
+def load_rule_history(point_bands: DataFrame) -> BandTable:
+    """Every change of a band with the seq range in which it held, held for writing into plans."""
+    return BandTable(rule_changes(point_bands).collect(), with_validity=True)
 
 
 def matching(total: Column, rules: Column) -> Column:

@@ -15,6 +15,7 @@ from stridewise.operators import awards as aw
 from stridewise.operators import customers as cu
 from stridewise.operators import enrich as en
 from stridewise.operators import lateness as la
+from stridewise.operators import ledger as le
 from stridewise.operators import scoring as sc
 from stridewise.operators import steps as st
 from stridewise.operators import totals as to
@@ -392,6 +393,35 @@ def award_overcount(spark: SparkSession, data_dir: str, config: JobConfig | None
     return rp.award_overcount(run.awards, run.daily_points)
 
 
+def points_ledger(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: JobConfig | None = None
+) -> DataFrame:
+    """Append the changes of points to a ledger table and return the table.
+
+    Entries that the table in ``out_dir`` holds already are not appended
+    again. Start a new table when the bands change, as they apply to all days.
+    """
+    path = f"{out_dir or work_dir(spark, 'ledger')}/points_ledger"
+    run = _run(spark, data_dir, config)
+    entries = le.points_ledger(run.scored, run.buckets)
+    entries.limit(0).write.mode("append").parquet(path)
+    stored = spark.read.schema(entries.schema).parquet(path).select("seq")
+    entries.join(stored, "seq", "left_anti").write.mode("append").parquet(path)
+    return spark.read.schema(entries.schema).parquet(path)
+
+
+def recount_daily_points(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
+    """Days that were over- or underpaid against a full recount."""
+    run = _run(spark, data_dir, config)
+    return le.recount_daily_points(st.ok_steps(run.steps), run.gated, run.customers, run.rules)
+
+
+def rule_change_impact(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
+    """What each change of the bands does to everyone's daily points."""
+    run = _run(spark, data_dir, config)
+    return le.rule_change_impact(run.daily_totals, run.point_bands)
+
+
 def cap_state_key(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
     """Display keys of the daily cap states."""
     return rp.cap_state_keys(_run(spark, data_dir, config).awards)

@@ -470,3 +470,70 @@ UNION ALL SELECT 'steps_sum', count(*) FROM daily
 UNION ALL SELECT 'steps_points', count(*) FROM rules
 """
 )
+
+POINTS_LEDGER_SQL = _with(
+    """
+SELECT seq, key, date, steps, points_before, points_after, points_after - points_before AS change,
+       CAST(sum(points_after - points_before) OVER (PARTITION BY key ORDER BY seq) AS BIGINT) AS balance
+FROM (
+  SELECT seq, key, date, steps, greatest(points, 0) AS points_after,
+         coalesce(lag(greatest(points, 0)) OVER (PARTITION BY key, date ORDER BY seq), 0) AS points_before
+  FROM scored)
+WHERE points_after <> points_before
+"""
+)
+
+# Points of any (key, date, steps) on the current bands; negative points count as 0.
+_WORTH = """
+coalesce((SELECT arg_min(r.points, r.key) FROM rules r
+          WHERE r.points >= 0 AND {steps} > r.stepsFrom AND {steps} <= r.stepsTo), 0)
+"""
+RECOUNT_DAILY_POINTS_SQL = _with(
+    f"""
+SELECT * FROM (
+  SELECT key, date, awarded_steps, recount_steps,
+         CAST({_WORTH.format(steps="awarded_steps")} AS INTEGER) AS awarded_points,
+         CAST({_WORTH.format(steps="recount_steps")} AS INTEGER) AS recount_points, unmatched, late, resent
+  FROM (
+    SELECT o.key, o.date, d.steps AS awarded_steps, o.recount_steps, o.unmatched, o.late, o.resent
+    FROM (
+      SELECT key, CAST(dateOfRecording AS DATE) AS date,
+             CAST(sum(stepsCount) FILTER (WHERE copy = 1) AS BIGINT) AS recount_steps,
+             count(*) FILTER (WHERE copy > 1) AS resent,
+             count(*) FILTER (WHERE kept IS NULL) AS unmatched,
+             count(*) FILTER (WHERE NOT kept) AS late
+      FROM (
+        SELECT ok.*, g.kept,
+               row_number() OVER (PARTITION BY ok.key, ok.entityId, ok.dateOfRecording, ok.stepsCount
+                                  ORDER BY ok.seq) AS copy
+        FROM ok LEFT JOIN gated g ON ok.seq = g.seq)
+      WHERE key IN (SELECT key FROM customers)
+      GROUP BY ALL) o
+    LEFT JOIN daily d ON o.key = d.key AND o.date = d.date))
+WHERE awarded_points <> recount_points
+"""
+)
+
+# Scores every person and day on the full band table before and after each change.
+RULE_CHANGE_IMPACT_SQL = _with(
+    f"""
+, changes AS (SELECT seq, key AS rule_key FROM ({RULE_VERSIONS_SQL}) WHERE changed),
+sides AS (
+  SELECT c.seq, 'before' AS side, r.* EXCLUDE (seq) FROM changes c JOIN rule_log r
+    ON r.seq < c.seq AND (r.next_seq IS NULL OR r.next_seq >= c.seq)
+  UNION ALL
+  SELECT c.seq, 'after', r.* EXCLUDE (seq) FROM changes c JOIN rule_log r
+    ON r.seq <= c.seq AND (r.next_seq IS NULL OR r.next_seq > c.seq)
+),
+worths AS (
+  SELECT s.seq, d.key, d.date, coalesce(arg_min(s.points, s.key) FILTER (WHERE side = 'before'), 0) AS b,
+         coalesce(arg_min(s.points, s.key) FILTER (WHERE side = 'after'), 0) AS a
+  FROM daily d JOIN sides s ON s.points >= 0 AND d.steps > s.stepsFrom AND d.steps <= s.stepsTo
+  GROUP BY s.seq, d.key, d.date
+)
+SELECT c.seq, c.rule_key, count(*) FILTER (WHERE a > b) AS days_raised, count(*) FILTER (WHERE a < b) AS days_lowered,
+       count(DISTINCT w.key) FILTER (WHERE a <> b) AS persons, CAST(coalesce(sum(b), 0) AS BIGINT) AS points_before,
+       CAST(coalesce(sum(a), 0) AS BIGINT) AS points_after
+FROM changes c LEFT JOIN worths w ON c.seq = w.seq GROUP BY c.seq, c.rule_key
+"""
+)

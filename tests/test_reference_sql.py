@@ -72,6 +72,9 @@ BUCKETED_CASES = {
     "cap_state_key": ref.CAP_STATE_KEY_SQL,
     "noon_epoch_millis": ref.NOON_EPOCH_MILLIS_UTC_SQL,
     "scalar_expressions": ref.SCALAR_EXPRESSIONS_SQL,
+    "points_ledger": ref.POINTS_LEDGER_SQL,
+    "recount_daily_points": ref.RECOUNT_DAILY_POINTS_SQL,
+    "rule_change_impact": ref.RULE_CHANGE_IMPACT_SQL,
 }
 
 
@@ -101,6 +104,9 @@ ODD_CASES = [
     "stale_policy_memberships",
     "duplicate_step_payloads",
     "top_daily_steppers",
+    "points_ledger",
+    "recount_daily_points",
+    "rule_change_impact",
 ]
 
 
