@@ -10,7 +10,7 @@ policy id, person id and date, in arrival order, and has three modes:
 - 'on_change' keeps the 'capped' awards whose points differ from the previous
   kept award of the group.
 
-Both scans are bucketed prefix scans, so a busy person's day is never one task.
+The scan is a bucketed prefix scan, so a busy person's day is never one task.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridewise.operators.scan import Scan, SeqBuckets, prefix_scan, split_args as _split_args
-from stridewise.schemas import AWARD_COLUMNS
-from stridewise.session import materialize
 
 MODES = ["as_written", "capped", "on_change"]
 CAP_GROUP = "__cap_group"
@@ -38,6 +36,7 @@ def project_awards(scored: DataFrame, activity_type: str = "steps") -> DataFrame
         "steps",
         "points",
         "reason",
+        F.col("pinned_policy_seq").alias("policy_seq"),
         "sb",
     )
 
@@ -47,70 +46,46 @@ def drop_zero_points(awards: DataFrame) -> DataFrame:
     return awards.where(F.col("points") != 0)
 
 
-def _with_cap_group(awards: DataFrame) -> DataFrame:
-    # A struct compares its fields null-safely, so null ids form their own group.
-    group = F.struct(
-        F.col("policy.policyId").alias("policyId"),
-        F.col("customer.entityId").alias("entityId"),
-        F.col("date"),
-    )
-    return awards.withColumn(CAP_GROUP, group)
-
+def with_cap_flags(awards: DataFrame, cap: int = 8, split: SeqBuckets | None = None) -> DataFrame:
+    """Add whether each cap mode emits an award: ``emitted_`` and the name of the mode.
 
-def capped_awards(awards: DataFrame, cap: int = 8, split: SeqBuckets | None = None) -> DataFrame:
-    """Awards up to and including each group's first award of exactly ``cap`` points."""
-    grouped = _with_cap_group(awards)
-    is_cap = (F.col("points") == F.lit(cap)).cast("int")
+    Capped awards are the first ones of their group, so the award before a
+    capped one is capped too, and one ordered scan decides both modes. Awards
+    of zero points take no part. Pass the awards materialized; the scan reads them twice.
+    """
+    # A struct compares its fields null-safely, so null ids form their own group.
+    group = F.struct("policy.policyId", "customer.entityId", "date")
+    points = F.when(F.col("points") != 0, F.col("points"))
     scanned = prefix_scan(
-        grouped,
+        awards.withColumn(CAP_GROUP, group),
         [CAP_GROUP],
-        [Scan("__caps_before", "sum", is_cap, inclusive=False)],
+        [
+            Scan("__caps_before", "sum", (points == F.lit(cap)).cast("int"), inclusive=False),
+            Scan("__prev_points", "last", points, inclusive=False),
+        ],
         **_split_args(split),
     )
-    return scanned.where(F.col("__caps_before") == 0).drop("__caps_before")
-
-
-def changed_awards(capped: DataFrame, split: SeqBuckets | None = None) -> DataFrame:
-    """Capped awards whose points differ from the previous kept award of their group."""
-    grouped = capped if CAP_GROUP in capped.columns else _with_cap_group(capped)
-    scanned = prefix_scan(
-        grouped,
-        [CAP_GROUP],
-        [Scan("__prev_points", "last", F.col("points"), inclusive=False)],
-        **_split_args(split),
+    as_written = F.col("points") != 0
+    capped = as_written & (F.col("__caps_before") == 0)
+    changed = F.col("__prev_points").isNull() | (F.col("__prev_points") != F.col("points"))
+    return scanned.select(
+        *awards.columns,
+        as_written.alias("emitted_as_written"),
+        capped.alias("emitted_capped"),
+        (capped & changed).alias("emitted_on_change"),
     )
-    return scanned.where(
-        F.col("__prev_points").isNull() | (F.col("__prev_points") != F.col("points"))
-    ).drop("__prev_points")
 
 
 def cap_daily_points(
     awards: DataFrame, modes: list[str] | None = None, cap: int = 8, split: SeqBuckets | None = None
 ) -> DataFrame:
-    """Awards kept under each cap mode: a ``mode`` column, then the award columns.
-
-    ``awards`` is the output of :func:`drop_zero_points` with its bucket
-    column; pass it materialized, as each mode reads it.
-    """
+    """Awards kept under each cap mode: a ``mode`` column, then the columns of the awards."""
     modes = modes or MODES
-    out = []
-    capped = None
-    if "capped" in modes or "on_change" in modes:
-        capped = materialize(capped_awards(awards, cap, split))
     for mode in modes:
-        if mode == "as_written":
-            rows = awards
-        elif mode == "capped":
-            rows = capped
-        elif mode == "on_change":
-            rows = changed_awards(capped, split)
-        else:
+        if mode not in MODES:
             raise ValueError(f"unknown cap mode {mode}")
-        out.append(rows.select(F.lit(mode).alias("mode"), *AWARD_COLUMNS))
-    result = out[0]
-    for more in out[1:]:
-        result = result.unionByName(more)
-    return result
+    emitted = F.array_compact(F.array(*[F.when(F.col(f"emitted_{m}"), F.lit(m)) for m in modes]))
+    return with_cap_flags(awards, cap, split).select(F.explode(emitted).alias("mode"), *awards.columns)
 
 
 def audit_awards(awards: DataFrame, cap: int = 8, split: SeqBuckets | None = None) -> DataFrame:
@@ -119,32 +94,14 @@ def audit_awards(awards: DataFrame, cap: int = 8, split: SeqBuckets | None = Non
     ``awards`` is :func:`project_awards` output (zero points included).
     drop_reason is the first of 'zero_points', 'after_cap', 'unchanged'.
     """
-    nonzero = materialize(drop_zero_points(awards))
-    capped = materialize(capped_awards(nonzero, cap, split))
-    changed = changed_awards(capped, split)
-    flags = (
-        awards.select("seq", "key", "date", "steps", "points")
-        .join(capped.select("seq", F.lit(True).alias("emitted_capped")), "seq", "left")
-        .join(changed.select("seq", F.lit(True).alias("emitted_on_change")), "seq", "left")
-    )
-    as_written = F.col("points") != 0
-    cap_flag = F.coalesce(F.col("emitted_capped"), F.lit(False))
-    change_flag = F.coalesce(F.col("emitted_on_change"), F.lit(False))
     reason = (
-        F.when(~as_written, F.lit("zero_points"))
-        .when(~cap_flag, F.lit("after_cap"))
-        .when(~change_flag, F.lit("unchanged"))
+        F.when(~F.col("emitted_as_written"), F.lit("zero_points"))
+        .when(~F.col("emitted_capped"), F.lit("after_cap"))
+        .when(~F.col("emitted_on_change"), F.lit("unchanged"))
     )
-    return flags.select(
-        "seq",
-        "key",
-        "date",
-        "steps",
-        "points",
-        as_written.alias("emitted_as_written"),
-        cap_flag.alias("emitted_capped"),
-        change_flag.alias("emitted_on_change"),
-        reason.alias("drop_reason"),
+    flags = [f"emitted_{m}" for m in MODES]
+    return with_cap_flags(awards, cap, split).select(
+        "seq", "key", "date", "steps", "points", *flags, reason.alias("drop_reason")
     )
 
 

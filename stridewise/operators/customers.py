@@ -87,26 +87,35 @@ def join_customers(persons: DataFrame, policies_by_person: DataFrame) -> DataFra
 
 
 def _side_events(entities: DataFrame, policies: DataFrame) -> DataFrame:
-    """Person records and member rows of each key, as one arrival-ordered log."""
+    """Person records and member rows of each key, as one arrival-ordered log.
+
+    Policies leave out their list of people: a policy of n people would carry n of them to each.
+    """
     persons = filter_persons(entities).where(F.col("key").isNotNull())
-    e = persons.select(
-        "key",
-        "seq",
-        entity_struct().alias("entity"),
-        F.col("seq").alias("entity_seq"),
-        F.lit(None).cast("struct<policyId:string,effectiveFrom:date,effectiveTo:date,principal:string,people:array<string>>").alias("policy"),
-        F.lit(None).cast("bigint").alias("policy_seq"),
-    )
-    members = explode_policy_members(policies).dropDuplicates(["member", "seq"])
-    p = members.select(
-        F.col("member").alias("key"),
-        "seq",
-        F.lit(None).cast("struct<entityId:string,entityType:string,gender:string,dateOfBirth:date>").alias("entity"),
-        F.lit(None).cast("bigint").alias("entity_seq"),
-        policy_struct().alias("policy"),
-        F.col("seq").alias("policy_seq"),
+    e = persons.select("key", "seq", entity_struct().alias("entity"), F.col("seq").alias("entity_seq"))
+    p = (
+        explode_policy_members(policies)
+        .dropDuplicates(["member", "seq"])
+        .select(
+            F.col("member").alias("key"),
+            "seq",
+            F.struct(*[f for f in POLICY_FIELDS if f != "people"]).alias("policy"),
+            F.col("seq").alias("policy_seq"),
+        )
     )
-    return e.unionByName(p)
+    return e.unionByName(p, allowMissingColumns=True)
+
+
+def attach_people(rows: DataFrame, policies: DataFrame, policy_seq: str = "policy_seq") -> DataFrame:
+    """Complete the ``policy`` of each row with the list of people of its record in the policy log.
+
+    For final results only. Rows of one policy may be many; the join is plain
+    on both sides, so that Spark can split a large group while it runs.
+    """
+    people = policies.select(F.col("seq").alias("__policy"), "people")
+    fields = [F.col("people") if f == "people" else F.col(f"policy.{f}").alias(f) for f in POLICY_FIELDS]
+    joined = rows.join(people, F.col(policy_seq) == F.col("__policy"), "left")
+    return joined.withColumn("policy", F.struct(*fields)).select(*rows.columns)
 
 
 def customer_history(entities: DataFrame, policies: DataFrame) -> DataFrame:
@@ -114,7 +123,8 @@ def customer_history(entities: DataFrame, policies: DataFrame) -> DataFrame:
 
     A row opens at every arrival of a person record or member row once both
     sides exist, and is valid until the key's next such arrival
-    (``valid_to_seq``, null for the current row).
+    (``valid_to_seq``, null for the current row). Policies lack their list of
+    people; :func:`attach_people` adds it.
     """
     ev = _side_events(entities, policies)
     upto = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)

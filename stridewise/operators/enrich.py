@@ -55,17 +55,19 @@ def attach_per_key(steps: DataFrame, per_key: DataFrame, how: str = "left") -> D
     return steps.join(keyed, on=["key", BUCKET], how="inner" if how == "inner" else "left")
 
 
-def enrich_steps_asof(steps: DataFrame, history: DataFrame, buckets: SeqBuckets) -> DataFrame:
+def enrich_steps_asof(steps: DataFrame, history: DataFrame) -> DataFrame:
     """Each valid step with the person and policy as they stood at its arrival.
 
     ``steps`` comes from :func:`bucketed_steps`; ``history`` from
-    :func:`customer_history`. The bucket column is kept for later scans.
+    :func:`customer_history`. Policies come without their list of people, as
+    the history has them. The bucket column is kept for later scans.
     """
-    sb = F.col(BUCKET)
-    pairs = steps.select("key", BUCKET).distinct()
-    versions = pairs.join(history, on="key", how="inner").where(
-        (F.col("valid_from_seq") < buckets.end(sb))
-        & (F.col("valid_to_seq").isNull() | (F.col("valid_to_seq") >= buckets.start(sb)))
+    pairs = steps.groupBy("key", BUCKET).agg(F.min("seq").alias("__first"), F.max("seq").alias("__last"))
+    versions = (
+        pairs.join(history, on="key", how="inner")
+        .where(F.col("valid_from_seq") < F.col("__last"))
+        .where(F.col("valid_to_seq").isNull() | (F.col("valid_to_seq") >= F.col("__first")))
+        .drop("__first", "__last")
     )
     matched = steps.join(versions, on=["key", BUCKET], how="inner").where(
         (F.col("valid_from_seq") < F.col("seq"))

@@ -28,56 +28,66 @@ from pyspark.sql import functions as F
 BUCKET = "sb"
 
 
+# Shares of the rows at which the width of buckets may change; the outer ones keep outlying seqs apart.
+QUANTILES = [0.0, 0.0001, 0.001, *[k / 64 for k in range(1, 64)], 0.999, 0.9999]
+
+
 @dataclass(frozen=True)
 class SeqBuckets:
-    """Arrival-order buckets: bucket b holds seq in [lo + b*width, lo + (b+1)*width).
+    """Arrival-order buckets: numbers that never fall as seq grows.
 
-    rows is the planned number of step rows per bucket and count the number of
-    buckets; a group with more than ``rows`` rows is "hot", and there are at
-    most about ``count`` of those.
+    ``starts`` are the first seqs of stretches, each cut into ``pieces`` buckets
+    of its own width; lower seqs belong to bucket 0. ``rows`` is the planned
+    number of step rows per bucket; a group with more rows than that is "hot".
     """
 
-    lo: int
-    width: int
+    starts: tuple[int, ...]
+    widths: tuple[int, ...]
+    pieces: int = 1
     rows: int = 0
-    count: int = 1
-
-    def of(self, seq: str = "seq") -> Column:
-        """Bucket number of a seq column (exact floor division on BIGINT)."""
-        x = f"(`{seq}` - ({self.lo}L))"
-        return F.expr(f"({x} - pmod({x}, {self.width}L)) div {self.width}L")
 
-    def start(self, bucket: str | Column) -> Column:
-        b = F.col(bucket) if isinstance(bucket, str) else bucket
-        return F.lit(self.lo) + b * F.lit(self.width)
+    def _stretch(self, seq: str, lo: int, hi: int) -> str:
+        """Number of the stretch of a seq among lo to hi - 1, found by halving."""
+        if hi - lo == 1:
+            return str(lo)
+        mid = (lo + hi) // 2
+        return f"IF({seq} < {self.starts[mid]}L, {self._stretch(seq, lo, mid)}, {self._stretch(seq, mid, hi)})"
 
-    def end(self, bucket: str | Column) -> Column:
-        """First seq after the bucket."""
-        return self.start(bucket) + F.lit(self.width)
+    def of(self, seq: str = "seq") -> Column:
+        """Bucket number of a seq column."""
+        stretch = F.expr(self._stretch(f"`{seq}`", 0, len(self.starts)))
+        start = F.array(*[F.lit(s).cast("bigint") for s in self.starts])[stretch]
+        width = F.array(*[F.lit(w).cast("bigint") for w in self.widths])[stretch]
+        past = F.greatest(F.col(seq), start) - start
+        place = F.call_function("div", past, width)
+        return stretch * F.lit(self.pieces).cast("bigint") + F.least(place, F.lit(self.pieces - 1).cast("bigint"))
 
 
 def plan_seq_buckets(
     df: DataFrame, rows_per_bucket: int, seq: str = "seq", min_buckets: int = 1, min_rows: int = 1000
 ) -> SeqBuckets:
-    """Choose bucket widths so that a bucket holds about ``rows_per_bucket`` rows.
-
-    There are at least ``min_buckets`` buckets (so an ordered scan over one
-    group still uses every core) unless that would leave fewer than
-    ``min_rows`` rows in a bucket. One aggregate over the seq column; only three
-    numbers reach the driver. Arrivals are close to uniform in seq, so equal
-    widths give equal sizes; a burst only makes its own bucket larger, never a
-    whole group.
+    """Cut arrivals into buckets of about ``rows_per_bucket`` rows.
+
+    There are at least about ``min_buckets`` buckets (so an ordered scan over
+    one group still uses every core) unless that would leave fewer than
+    ``min_rows`` rows in a bucket. One aggregate over the seq column finds
+    quantiles; between two of them buckets have equal widths. A gap or an
+    outlying seq thus disturbs only the buckets of its own stretch.
     """
-    row = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi"), F.count(seq).alias("n")).first()
-    if row is None or row["n"] == 0:
-        return SeqBuckets(lo=0, width=1)
-    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
-    span = hi - lo + 1
-    by_size = -(-n // max(1, rows_per_bucket))
-    by_cores = min(max(1, min_buckets), max(1, n // max(1, min_rows)))
-    buckets = max(1, by_size, by_cores)
-    width = max(1, -(-span // buckets))
-    return SeqBuckets(lo=lo, width=width, rows=max(1, n // buckets), count=buckets)
+    row = df.agg(F.percentile_approx(seq, QUANTILES, 100_000).alias("q"), F.max(seq).alias("hi"), F.count(seq).alias("n")).first()
+    if row is None or not row["n"]:
+        return SeqBuckets(starts=(0,), widths=(1,))
+    n = row["n"]
+    buckets = max(1, -(-n // max(1, rows_per_bucket)), min(min_buckets, n // max(1, min_rows)))
+    # Few buckets need few stretches: every k-th quantile, and always the outer ones of a large input.
+    stretches = min(buckets, 64)
+    inner = [QUANTILES.index(round(k * 64 / stretches) / 64) for k in range(1, stretches)]
+    outer = [i for i, q in enumerate(QUANTILES) if (q < 1 / 64 or q > 63 / 64) and buckets >= 64]
+    starts = sorted({row["q"][i] for i in [0, *inner, *outer]})
+    pieces = -(-buckets // stretches)
+    ends = [*starts[1:], row["hi"] + 1]
+    widths = [max(1, -(-(end - start) // pieces)) for start, end in zip(starts, ends)]
+    return SeqBuckets(tuple(starts), tuple(widths), pieces, max(1, n // buckets))
 
 
 @dataclass(frozen=True)

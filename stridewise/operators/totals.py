@@ -62,8 +62,8 @@ def daily_step_totals(kept: DataFrame) -> DataFrame:
         F.sum(F.col("stepsCount").cast("bigint")).cast("bigint").alias("steps"),
         F.count("*").alias("readings"),
         F.min("seq").alias("first_seq"),
-        F.min_by(F.struct("entity", "policy"), F.col("seq")).alias("__first"),
-    ).select("key", "date", "steps", "readings", "first_seq", "__first.entity", "__first.policy")
+        F.min_by(F.struct("entity", "policy", "policy_seq"), F.col("seq")).alias("__first"),
+    ).select("key", "date", "steps", "readings", "first_seq", "__first.*")
 
 
 def pinned_customer_drift(running: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def run_award_job(
         "persons": sinks.write_table(run.persons, out_dir, "persons"),
         "policies": sinks.write_table(run.policies_by_person, out_dir, "policies"),
         "customers": sinks.write_table(run.customers, out_dir, "customers"),
-        "steps_sum": sinks.write_table(run.daily_totals, out_dir, "steps_sum", ["date"]),
+        "steps_sum": sinks.write_table(run.steps_sum, out_dir, "steps_sum", ["date"]),
         "steps_points": sinks.write_table(run.current_rules, out_dir, "steps_points"),
         "daily_points": sinks.write_table(run.daily_points, out_dir, "daily_points", ["date"]),
     }

@@ -186,7 +186,8 @@ def join_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versioned customers over arrival order."""
-    return _run(spark, data_dir, None).history
+    run = _run(spark, data_dir, None)
+    return run.with_people(run.history)
 
 
 def customer_snapshot_as_of(
@@ -217,12 +218,14 @@ def stale_policy_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- enrichment, lateness, totals -----------------------------------------------
 def enrich_steps_asof(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
     """Valid steps with the customer as of their arrival."""
-    return _run(spark, data_dir, config).enriched.select(*en.ENRICHED_COLS)
+    run = _run(spark, data_dir, config)
+    return run.with_people(run.enriched).select(*en.ENRICHED_COLS)
 
 
 def project_customer_steps(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
     """Each enriched step as a customer step: the customer, the UTC day and the count."""
-    return en.customer_steps(_run(spark, data_dir, config).enriched)
+    run = _run(spark, data_dir, config)
+    return en.customer_steps(run.with_people(run.enriched))
 
 
 def unmatched_steps(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
@@ -259,12 +262,14 @@ def stream_time_by_part(spark: SparkSession, data_dir: str, config: JobConfig |
 
 def daily_step_totals(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
     """Final total per person and day."""
-    return _run(spark, data_dir, config).daily_totals
+    return _run(spark, data_dir, config).steps_sum
 
 
 def running_daily_totals(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
     """The running day total after every kept step."""
-    return _run(spark, data_dir, config).running.select("seq", "key", "date", "steps", "entity", "policy")
+    run = _run(spark, data_dir, config)
+    rows = run.with_people(run.running, "pinned_policy_seq")
+    return rows.select("seq", "key", "date", "steps", "entity", "policy")
 
 
 def pinned_customer_drift(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
@@ -319,7 +324,8 @@ def band_membership(spark: SparkSession, data_dir: str, config: JobConfig | None
 # -- awards -----------------------------------------------------------------------
 def project_awards(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
     """The award record of every update, zero points included."""
-    return _run(spark, data_dir, config).all_awards.select(*AWARD_COLUMNS)
+    run = _run(spark, data_dir, config)
+    return run.with_people(run.all_awards).select(*AWARD_COLUMNS)
 
 
 def drop_zero_points(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
@@ -359,12 +365,12 @@ def audit_awards(spark: SparkSession, data_dir: str, config: JobConfig | None =
     rows before the checks and kept under each mode, filled when it is read.
     """
     run = _run(spark, data_dir, config)
-    return aw.observe_point_checks(aw.audit_awards(run.all_awards, run.config.cap_points, run.buckets))
+    return aw.observe_point_checks(aw.audit_awards(materialize(run.all_awards), run.config.cap_points, run.buckets))
 
 
 def awards_outside_policy_dates(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
     """Awards on days the pinned policy did not cover."""
-    return rp.awards_outside_policy_dates(_run(spark, data_dir, config).awards)
+    return rp.awards_outside_policy_dates(_run(spark, data_dir, config).nonzero_awards)
 
 
 def daily_points(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
@@ -374,23 +380,23 @@ def daily_points(spark: SparkSession, data_dir: str, config: JobConfig | None =
 
 def policy_daily_points(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
     """Points per policy and day."""
-    return rp.policy_daily_points(_run(spark, data_dir, config).daily_points)
+    return rp.policy_daily_points(_run(spark, data_dir, config).scored_days)
 
 
 def person_monthly_points(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
     """Points per person and calendar month."""
-    return rp.person_monthly_points(_run(spark, data_dir, config).daily_points)
+    return rp.person_monthly_points(_run(spark, data_dir, config).scored_days)
 
 
 def points_tier_distribution(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
     """Persons per day and points tier."""
-    return rp.points_tier_distribution(_run(spark, data_dir, config).daily_points)
+    return rp.points_tier_distribution(_run(spark, data_dir, config).scored_days)
 
 
 def award_overcount(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
     """How summing the per-update stream over-counts each day."""
     run = _run(spark, data_dir, config)
-    return rp.award_overcount(run.awards, run.daily_points)
+    return rp.award_overcount(run.nonzero_awards, run.scored_days)
 
 
 def points_ledger(
@@ -424,14 +430,14 @@ def rule_change_impact(spark: SparkSession, data_dir: str, config: JobConfig | N
 
 def cap_state_key(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
     """Display keys of the daily cap states."""
-    return rp.cap_state_keys(_run(spark, data_dir, config).awards)
+    return rp.cap_state_keys(_run(spark, data_dir, config).nonzero_awards)
 
 
 def noon_epoch_millis(
     spark: SparkSession, data_dir: str, zone: str = "UTC", config: JobConfig | None = None
 ) -> DataFrame:
     """Epoch milliseconds of local noon on each award day."""
-    return rp.noon_millis_by_day(_run(spark, data_dir, config).awards, zone)
+    return rp.noon_millis_by_day(_run(spark, data_dir, config).nonzero_awards, zone)
 
 
 def write_activity_points(
@@ -457,7 +463,7 @@ def materialize_tables(
         "persons": sinks.write_table(run.persons, out_dir, "persons"),
         "policies": sinks.write_table(run.policies_by_person, out_dir, "policies"),
         "customers": sinks.write_table(run.customers, out_dir, "customers"),
-        "steps_sum": sinks.write_table(run.daily_totals, out_dir, "steps_sum", ["date"]),
+        "steps_sum": sinks.write_table(run.steps_sum, out_dir, "steps_sum", ["date"]),
         "steps_points": sinks.write_table(run.current_rules, out_dir, "steps_points"),
     }
     return sinks.read_back_counts(spark, paths)

@@ -31,6 +31,7 @@ from stridewise.operators import scoring as sc
 from stridewise.operators import steps as st
 from stridewise.operators import totals as to
 from stridewise.operators.scan import SeqBuckets, plan_seq_buckets
+from stridewise.schemas import AWARD_COLUMNS
 from stridewise.session import materialize
 from stridewise.sources import logs
 
@@ -117,6 +118,10 @@ class AwardRun:
     def history(self) -> DataFrame:
         return cu.customer_history(self.entity_log, self.policy_log)
 
+    def with_people(self, rows: DataFrame, policy_seq: str = "policy_seq") -> DataFrame:
+        """Rows with whole policies; all stages carry them without their list of people."""
+        return cu.attach_people(rows, self.policy_log, policy_seq)
+
     # -- steps through enrichment and the grace rule --------------------------
     @cached_property
     def valid_steps(self) -> DataFrame:
@@ -125,12 +130,12 @@ class AwardRun:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return en.enrich_steps_asof(self.valid_steps, self.history, self.buckets)
+        return en.enrich_steps_asof(self.valid_steps, self.history)
 
     @cached_property
     def gated(self) -> DataFrame:
-        """Enriched steps with the grace decision: the run's lineage cut."""
-        return materialize(la.drop_late_steps(self.enriched, self.config.grace_days))
+        """Enriched steps with the grace decision. Both are lineage cuts, as ordered scans read their input twice."""
+        return materialize(la.drop_late_steps(materialize(self.enriched), self.config.grace_days))
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -173,21 +178,40 @@ class AwardRun:
         return aw.project_awards(self.scored, self.config.activity_type)
 
     @cached_property
-    def awards(self) -> DataFrame:
-        """The 'as_written' award stream: non-zero awards."""
+    def nonzero_awards(self) -> DataFrame:
         return aw.drop_zero_points(self.all_awards)
 
     @cached_property
-    def replay_awards(self) -> DataFrame:
-        """Non-zero awards scored on the bands in force at each step's arrival."""
+    def nonzero_replay(self) -> DataFrame:
         return aw.drop_zero_points(aw.project_awards(self.scored_with_history, self.config.activity_type))
 
+    @cached_property
+    def awards(self) -> DataFrame:
+        """The 'as_written' award stream: non-zero awards with whole policies."""
+        return self.with_people(self.nonzero_awards).select(*AWARD_COLUMNS)
+
+    @cached_property
+    def replay_awards(self) -> DataFrame:
+        """Non-zero awards scored on the bands in force at each step's arrival, with whole policies."""
+        return self.with_people(self.nonzero_replay).select(*AWARD_COLUMNS)
+
     def capped(self, modes: list[str] | None = None, history: bool = False) -> DataFrame:
-        source = self.replay_awards if history else self.awards
-        return aw.cap_daily_points(materialize(source), modes, self.config.cap_points, self.buckets)
+        source = materialize(self.nonzero_replay if history else self.nonzero_awards)
+        kept = aw.cap_daily_points(source, modes, self.config.cap_points, self.buckets)
+        return self.with_people(kept).select("mode", *AWARD_COLUMNS)
+
+    @cached_property
+    def steps_sum(self) -> DataFrame:
+        """The final daily totals with whole policies."""
+        return self.with_people(self.daily_totals).drop("policy_seq")
 
     @cached_property
     def daily_points(self) -> DataFrame:
+        """The final daily awards with whole policies."""
+        return self.with_people(self.scored_days).drop("policy_seq")
+
+    @cached_property
+    def scored_days(self) -> DataFrame:
         """Each person-day's final total scored on the current bands; non-zero rows."""
         scored = sc.score_by_band(self.daily_totals, self.rules, self.config.no_match_points)
         return scored.where(F.col("points") != 0).select(
@@ -200,4 +224,5 @@ class AwardRun:
             "points",
             "reason",
             "readings",
+            "policy_seq",
         )
