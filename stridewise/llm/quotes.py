@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridewise.llm.components import connected_components
+from stridewise.operators.scan import BUCKET, Scan, plan_seq_buckets, prefix_scan, split_args
 from stridewise.session import materialize
 
 #: Quote marks at the start of a line, with spaces between them.
@@ -33,25 +34,36 @@ def passages(messages: DataFrame) -> DataFrame:
     return parts.withColumn("hash", F.xxhash64(plain))
 
 
+def _sources(parts: DataFrame) -> DataFrame:
+    """message_id, level, source, uses for every quoted passage that an earlier message has as its own words.
+
+    source is the latest such message, uses how many there are. An ordered scan finds both, so
+    that a passage in very many messages is spread over tasks and still gives one row per quote.
+    """
+    level = F.min(F.when(F.col("level") > 0, F.col("level"))).alias("level")
+    held = materialize(parts.groupBy("hash", "message_id").agg(level, F.max(F.col("level") == 0).alias("own")))
+    buckets = plan_seq_buckets(held, 2_000_000, "message_id", int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    source = Scan("source", "last", F.when(F.col("own"), F.col("message_id")), inclusive=False)
+    uses = Scan("uses", "sum", F.col("own").cast("long"), inclusive=False)
+    found = prefix_scan(held.withColumn(BUCKET, buckets.of("message_id")), ["hash"], [source, uses], "message_id", **split_args(buckets))
+    return found.where("level is not null and source is not null").select("message_id", "level", "source", "uses")
+
+
 def link_quotes(messages: DataFrame) -> DataFrame:
     """Conversations: conversation_id, message_id, reply_to, text (without quotes), for every message.
 
     messages: message_id (in the order in which they were sent), text. A quoted passage
-    belongs to the first message that has it as its own words, if that was sent before. A
-    message replies to the source of its least deeply quoted passage; among several the rarest
-    passage decides, then the latest source. conversation_id is the first message of all that
-    replies connect; in order of message_id every reply follows what it answers. Null texts
-    are empty, and rows that repeat an id are read as one message, the first text by order.
+    belongs to the latest message sent before that has it as its own words. A message replies
+    to the source of its least deeply quoted passage; among several the passage that fewest
+    earlier messages have decides, then the latest source. conversation_id is the first message
+    of all that replies connect; in order of message_id every reply follows what it answers.
+    Null texts are empty, and rows that repeat an id are read as one message, the first text by order.
     """
     messages = messages.where("message_id is not null").groupBy("message_id").agg(F.min("text").alias("text"))
     parts = materialize(passages(messages))
-    own = parts.where("level = 0")
-    # One row per passage, however many messages share it, so that the join stays in proportion.
-    sources = own.groupBy(F.col("hash").alias("of")).agg(F.min("message_id").alias("source"), F.count("*").alias("uses"))
-    quoted = parts.where("level > 0").join(sources, F.col("hash") == F.col("of")).where("source < message_id")
-    replies = materialize(quoted.groupBy("message_id").agg(F.min_by("source", F.struct("level", "uses", -F.col("source"))).alias("reply_to")))
+    replies = materialize(_sources(parts).groupBy("message_id").agg(F.min_by("source", F.struct("level", "uses", -F.col("source"))).alias("reply_to")))
     groups = connected_components(replies, "message_id", "reply_to")
-    words = own.groupBy("message_id").agg(F.array_sort(F.collect_list(F.struct("place", "text"))).alias("own"))
+    words = parts.where("level = 0").groupBy("message_id").agg(F.array_sort(F.collect_list(F.struct("place", "text"))).alias("own"))
     joined = messages.select("message_id").join(words.withColumnRenamed("message_id", "a"), F.col("message_id") == F.col("a"), "left")
     joined = joined.join(replies.withColumnRenamed("message_id", "b"), F.col("message_id") == F.col("b"), "left").join(groups, F.col("message_id") == F.col("node"), "left")
     return joined.select(F.coalesce("component", "message_id").alias("conversation_id"), "message_id", "reply_to", F.coalesce(F.array_join("own.text", "\n\n"), F.lit("")).alias("text"))

@@ -24,5 +24,13 @@ def test_replies_and_conversations(spark):
     assert rows[4].text == "Something else.\nIn two lines."
 
 
+def test_short_replies_in_many_conversations(spark):
+    """Made-up exchanges that use the same words: each reply stays in its own conversation."""
+    talk = ["Are you there?", "> Are you there?\n\nYes.", "> Yes.\n\nGood."]
+    messages = [(10 * c + i, text) for c in range(300) for i, text in enumerate(talk)]
+    rows = link_quotes(spark.createDataFrame(messages, "message_id long, text string")).collect()
+    assert {r.message_id: (r.conversation_id, r.reply_to) for r in rows} == {10 * c + i: (10 * c, 10 * c + i - 1 if i else None) for c in range(300) for i in range(3)}
+
+
 def test_no_messages(spark):
     assert link_quotes(spark.createDataFrame([], "message_id long, text string")).collect() == []
