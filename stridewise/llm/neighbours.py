@@ -116,45 +116,70 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.select("vec_id", vector).where(finite & F.exists("vector", lambda x: x != 0))
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = 8192, beam: int = 192) -> DataFrame:
+def _graphs(base: pa.Table) -> pa.Table:
+    """The nodes of one shard with their number, neighbours and the node at which searches start, by length of vector."""
+    length, parts = np.array([len(v) for v in base.column("vector")], np.int64), []
+    for d in np.unique(length):
+        own = base.filter(pa.array(length == d))
+        graph, start = build_graph(own.column("vector").combine_chunks().flatten().to_numpy().reshape(-1, d).astype(np.float32))
+        near = pa.ListArray.from_arrays(pa.array(np.arange(len(graph) + 1) * graph.shape[1], pa.int32()), pa.array(graph.ravel()))
+        own = own.append_column("node", pa.array(np.arange(len(graph)), pa.int32())).append_column("near", near)
+        parts.append(own.append_column("start", pa.array(np.full(len(graph), start), pa.int32())))
+    return pa.concat_tables(parts)
+
+
+def in_blocks(asked: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
+    """The queries with the number of their block, each of about block_rows rows, and how many blocks there are."""
+    blocks = max(1, -(-asked.count() // block_rows))
+    return asked.withColumn("block", F.pmod(F.xxhash64("query_id", "vector"), F.lit(blocks))), blocks
+
+
+def _numbers(n: int):
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = 8192, beam: int = 192, block_rows: int = 16384) -> DataFrame:
     """The k vectors of largest inner product for each query: query_id, rank (from 1), vec_id, score.
 
     vectors, queries: vec_id, embedding. A query's own id is no candidate; ties go to the
     smaller id. Equal vectors are one node of a graph with its k + 1 least ids, more of which
     no result can hold. Vectors that are null, zero, or hold null or non-finite components
     take no part; neither do those of another length than the query's. Every row is indexed, in
-    shards of about shard_rows rows at any size of the table.
+    shards of about shard_rows rows at any size of the table. Each graph is built once and goes
+    to every block of about block_rows queries, so that no task holds more than a shard and a block.
     """
     usable = _usable(vectors)
     by_vector = Window.partitionBy("vector").orderBy("vec_id")
     least = usable.dropDuplicates(["vec_id", "vector"]).withColumn("place", F.row_number().over(by_vector)).where(F.col("place") <= k + 1)
-    nodes = materialize(least.groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")))
+    nodes = materialize(least.groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).cast("array<long>").alias("ids")))
     shards = max(1, round(nodes.count() / shard_rows))
-    asked = _usable(queries).select(F.col("vec_id").alias("query_id"), "vector").distinct()
+    asked, blocks = in_blocks(_usable(queries).select(F.col("vec_id").alias("query_id"), "vector").distinct(), block_rows)
     base = nodes.select(F.pmod(F.xxhash64("vector"), F.lit(shards)).alias("shard"), "vector", "ids")
-    spread = asked.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
+    graphs = base.groupBy("shard").applyInArrow(_graphs, "shard long, vector array<double>, ids array<long>, node int, near array<int>, start int")
+    graphs, spread = graphs.withColumn("block", _numbers(blocks)), asked.withColumn("shard", _numbers(shards))
 
     def search(base: pa.Table, asked: pa.Table) -> pa.Table:
-        parts = []
+        parts = [pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})]
         length = np.array([len(v) for v in base.column("vector")], np.int64)
         wanted = np.array([len(v) for v in asked.column("vector")], np.int64)
         for d in np.intersect1d(length, wanted):
-            own, mine = base.filter(pa.array(length == d)), asked.filter(pa.array(wanted == d))
+            own, mine = base.filter(pa.array(length == d)).sort_by("node"), asked.filter(pa.array(wanted == d))
             matrix = own.column("vector").combine_chunks().flatten().to_numpy().reshape(-1, d)
-            light = matrix.astype(np.float32)
-            graph, start = build_graph(light)
+            light, start = matrix.astype(np.float32), own.column("start")[0].as_py()
+            graph = own.column("near").combine_chunks().flatten().to_numpy().reshape(len(matrix), -1)
             ids, query_id = own.column("ids").to_pylist(), mine.column("query_id").to_pylist()
             questions = mine.column("vector").combine_chunks().flatten().to_numpy().reshape(-1, d)
             for a in range(0, len(questions), 512):
-                part = questions[a : a + 512]
+                part, rows = questions[a : a + 512], []
                 found = beam_search(light, graph, start, part.astype(np.float32), max(beam, 2 * k))[:, : 2 * k]
                 worth = np.einsum("qkd,qd->qk", matrix[found], part)
                 for q, row, value in zip(query_id[a : a + 512], found.tolist(), worth.tolist(), strict=True):
                     best = sorted((-w, i) for node, w in zip(row, value, strict=True) if node >= 0 for i in ids[node] if i != q)[:k]
-                    parts += [(q, i, -w) for w, i in best]
-        q, i, w = zip(*parts, strict=True) if parts else ((), (), ())
-        return pa.table({"query_id": pa.array(q, pa.int64()), "vec_id": pa.array(i, pa.int64()), "score": pa.array(w, pa.float64())})
+                    rows += [(q, i, -w) for w, i in best]
+                if rows:
+                    parts.append(pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), parts[0].schema, strict=True)], schema=parts[0].schema))
+        return pa.concat_tables(parts)
 
-    found = base.groupBy("shard").cogroup(spread.groupBy("shard")).applyInArrow(search, "query_id long, vec_id long, score double")
+    found = graphs.groupBy("shard", "block").cogroup(spread.groupBy("shard", "block")).applyInArrow(search, "query_id long, vec_id long, score double")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

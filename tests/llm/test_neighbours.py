@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from stridewise.llm.neighbours import nearest
+from stridewise.llm.neighbours import in_blocks, nearest
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -37,6 +37,16 @@ def test_recall_and_exact_scores(spark):
     assert hits / (20 * len(got)) > 0.95
 
 
+def test_many_queries_are_searched_in_blocks(spark):
+    rng = np.random.default_rng(5)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(600, 8)))], SCHEMA)
+    asked, blocks = in_blocks(vectors.selectExpr("vec_id query_id", "embedding vector"), 50)
+    sizes = [r["count"] for r in asked.groupBy("block").count().collect()]
+    assert blocks == 12 and sum(sizes) == 600 and max(sizes) < 100
+    whole, cut = (sorted(map(tuple, nearest(vectors, vectors, k=5, shard_rows=200, block_rows=n).collect())) for n in (600, 50))
+    assert len(whole) == 3000 and whole == cut
+
+
 def test_vectors_that_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (2, None), (3, [0.0, 0.0]), (4, [nan, 1.0]), (5, [inf, 1.0]), (6, [None, 1.0]), (7, []), (8, [1.0]), (9, [1.0, 0.0])]
