@@ -8,6 +8,7 @@ Each task sorts its suffixes and sends them as front-coded runs: how many bytes
 shares with the one before, and the rest. A range of suffixes is merged by a tree of
 losers that remembers shared lengths and compares only bytes not compared before. The
 merged order has the shared lengths between neighbours, and with them all windows that are equal.
+Strings that one run has several times are settled in the run; only the earliest is merged.
 """
 
 from __future__ import annotations
@@ -162,21 +163,61 @@ def repeated_windows(shared: np.ndarray, before: list[bytes], first: np.ndarray,
     return np.concatenate(anchors), np.concatenate(depths)
 
 
+def known_repeats(held: list[tuple]) -> tuple[list[tuple], list[tuple[int, int, int, int]]]:
+    """Split sorted anchors into those to compare with other runs, and those known to repeat one of these.
+
+    Anchors: bucket, suffix, preceding bytes, doc_id, key, place, first, last. If both strings are
+    equal, so are all windows, and only the earliest place can be new. Of the others this gives
+    doc_id, key, place of the first window, and distance to the last one.
+    """
+    kept: list[tuple] = []
+    known = []
+    for row in held:
+        if not kept or row[:3] != kept[-1][:3] or row[7] < kept[-1][7]:
+            kept.append(row)
+        elif row[3:6] != kept[-1][3:6]:  # the same row given twice is not a repeat of itself
+            known.append((row[3], row[4], row[5] - row[6], row[6] - row[7]))
+    return kept, known
+
+
+#: Marks, above the 32 bits of a text's hash, of an anchor whose head its task has seen more than once.
+LEADS, FOLLOWS = 1 << 32, 2 << 32
+
+
+def mark_repeated_heads(head: np.ndarray, who: np.ndarray) -> np.ndarray:
+    """who (32 bits) with marks: of a head that occurs more than once, the first place leads and the others follow."""
+    by = np.argsort(head, kind="stable")
+    same = head[by][1:] == head[by][:-1]
+    after, ahead = np.concatenate([[False], same])[: len(by)], np.concatenate([same, [False]])[: len(by)]
+    out = who.astype(np.int64) & 0xFFFFFFFF
+    out[by] += np.where(after, FOLLOWS, np.where(ahead, LEADS, 0))
+    return out
+
+
 RUN = "bucket int, shared array<int>, rest array<binary>, before_shared array<int>, before_rest array<binary>, doc_id array<long>, key array<long>, place array<long>, first array<int>, last array<int>"
 
 
 def _runs(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Sorted, front-coded runs of the anchors' suffixes for each bucket. Rows: doc_id, key, text, heads."""
+    """Sorted, front-coded runs of the anchors' suffixes for each bucket. Rows: doc_id, key, text, heads.
+
+    Strings that a run has more than once stand in it once. The other places go along in a row with a
+    negative bucket, which differs from run to run, so that they meet in no task.
+    """
     hasher, held = Hasher(), []
 
     def send() -> Iterator[pa.RecordBatch]:
         held.sort()
+        kept, known = known_repeats(held)
         columns: list[list] = [[] for _ in range(10)]
-        cuts = [i for i, x in enumerate(held) if not i or x[0] != held[i - 1][0]]
-        for a, b in zip(cuts, [*cuts[1:], len(held)], strict=True):
-            bucket, suffix, before, *rest = zip(*held[a:b], strict=True)
+        cuts = [i for i, x in enumerate(kept) if not i or x[0] != kept[i - 1][0]]
+        for a, b in zip(cuts, [*cuts[1:], len(kept)], strict=True):
+            bucket, suffix, before, *rest = zip(*kept[a:b], strict=True)
             for column, value in zip(columns, (bucket[0], *front_code(list(suffix)), *front_code(list(before)), *rest), strict=True):
                 column.append(value)
+        if known:
+            doc_id, key, begin, more = zip(*known, strict=True)
+            for column, value in zip(columns, (-1 - hash(known[0]) % (2**31 - 1), [], [], [], [], doc_id, key, begin, more, []), strict=True):
+                column.append(value)
         held.clear()
         yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, RUN_TYPES, strict=True)], names=RUN_NAMES)
 
@@ -201,6 +242,8 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Itera
         yield from send()
 
 
+#: Bytes of text for each bucket of anchors.
+BUCKET_BYTES = 1 << 24
 RUN_NAMES = [x.split()[0] for x in RUN.split(", ")]
 RUN_TYPES = [pa.int32(), *(pa.list_(t) for t in (pa.int32(), pa.binary(), pa.int32(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()))]
 
@@ -208,6 +251,10 @@ RUN_TYPES = [pa.int32(), *(pa.list_(t) for t in (pa.int32(), pa.binary(), pa.int
 def _merged_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Merge the runs of each bucket and give the removed spans: doc_id, key, begin, end."""
     for bucket in grouped(batches, ["bucket"]):
+        if bucket.column("bucket")[0].as_py() < 0:
+            doc_id, key, begin, more = (bucket.column(c).combine_chunks().flatten().to_numpy() for c in ("doc_id", "key", "place", "first"))
+            yield pa.record_batch({"doc_id": doc_id, "key": key, "begin": begin, "end": begin + more + length})
+            continue
         rows = bucket.to_pylist()
         shared, run = [], []
         for winner, n, _ in merge_runs([(r["shared"], r["rest"]) for r in rows]):
@@ -243,7 +290,9 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
     # Both joins with the texts deal them out by the same column, so that they are shuffled once.
     rows = rows.withColumn("who", F.hash("doc_id", "key"))
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A bucket is merged in memory, so their number follows the size of the texts.
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
@@ -252,7 +301,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 flat, at = text_bytes(chunk.column("text"))
                 place, head, _, _ = window_anchors(flat, at, hasher, length)
                 text = np.searchsorted(at, place, side="right") - 1
-                yield pa.record_batch({"head": head.view(np.int64), "who": chunk.column("who").take(pa.array(text))})
+                yield pa.record_batch({"head": head.view(np.int64), "who": mark_repeated_heads(head, chunk.column("who").to_numpy()[text])})
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None  # the last row waits for the next one
@@ -263,14 +312,16 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             if held:
                 head, who = np.concatenate([[held[0]], head]), np.concatenate([[held[1]], who])
             same = np.concatenate([[bool(held) and held[2]], head[1:] == head[:-1]])
-            use = same | np.concatenate([same[1:], [False]])
+            same |= who >= LEADS
+            use = same | np.concatenate([head[1:] == head[:-1], [False]])
             held = (head[-1], who[-1], bool(same[-1]))
-            yield pa.record_batch({"head": head[:-1][use[:-1]], "who": who[:-1][use[:-1]].astype(np.int32)})
+            yield pa.record_batch({"head": head[:-1][use[:-1]], "who": who[:-1][use[:-1]].astype(np.uint32).view(np.int32)})
         if held and held[2]:
-            yield pa.record_batch({"head": pa.array([held[0]], pa.int64()), "who": pa.array([held[1]], pa.int32())})
+            yield pa.record_batch({"head": pa.array([held[0]], pa.int64()), "who": np.array([held[1]]).astype(np.uint32).view(np.int32)})
 
-    anchors = rows.select("text", "who").mapInArrow(heads, "head long, who int")
-    often = anchors.repartition("head").sortWithinPartitions("head").mapInArrow(repeated, "head long, who int")
+    anchors = rows.select("text", "who").mapInArrow(heads, "head long, who long")
+    # Only one anchor of a task has to meet those of other tasks; the others are known to repeat it.
+    often = anchors.repartition(F.when(F.col("who") >= FOLLOWS, F.xxhash64("head", "who")).otherwise(F.col("head"))).sortWithinPartitions("head").mapInArrow(repeated, "head long, who int")
     wanted = often.groupBy(F.col("who").alias("of")).agg(F.collect_set("head").alias("heads"))
     texts = rows.join(wanted, F.col("who") == F.col("of")).select("doc_id", "key", "text", "heads")
     runs = texts.mapInArrow(lambda batches: _runs(batches, length, buckets), RUN)

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from stridewise.llm.repeats import front_code, merge_runs, remove_repeats
+from stridewise.llm.repeats import FOLLOWS, LEADS, _runs, front_code, mark_repeated_heads, merge_runs, remove_repeats, window_anchors
+from stridewise.llm.words import Hasher
 
 
 def plain_removal(texts, length=100):
@@ -42,6 +45,26 @@ def test_repeated_rows_and_small_tables(make_documents):
     assert remove_repeats(make_documents([])).collect() == []
 
 
+def test_a_passage_of_many_texts_is_merged_once():
+    text = "".join(random.Random(5).choices("abcdefgh", k=400))
+    data = np.frombuffer(text.encode(), np.uint8)
+    heads = window_anchors(data, np.array([0, len(data)]), Hasher(), 100)[1].view(np.int64).tolist()
+
+    def merged(copies):
+        rows = {"doc_id": pa.array(range(copies), pa.int64()), "key": pa.array([1] * copies, pa.int64()), "text": [text] * copies, "heads": pa.array([heads] * copies, pa.list_(pa.int64()))}
+        runs = [r for batch in _runs(iter([pa.record_batch(rows)]), 100, 8) for r in batch.to_pylist()]
+        return sum(len(r["shared"]) for r in runs), sum(len(r["doc_id"]) for r in runs)
+
+    assert merged(1) == (len(heads), len(heads))
+    assert merged(300) == (len(heads), 300 * len(heads))
+
+
+def test_one_anchor_leads_those_of_the_same_head():
+    marked = mark_repeated_heads(np.array([7, 5, 7, 9, 7], np.uint64), np.array([1, 2, 3, -4, 5], np.int32))
+    assert marked.tolist() == [LEADS + 1, 2, FOLLOWS + 3, 2**32 - 4, FOLLOWS + 5]
+    assert mark_repeated_heads(np.empty(0, np.uint64), np.empty(0, np.int32)).tolist() == []
+
+
 def test_merge_keeps_order_and_shared_lengths():
     rng = random.Random(7)
     strings = [["".join(rng.choices("ab", k=rng.randrange(12))).encode() for _ in range(rng.randrange(40))] for _ in range(7)]
