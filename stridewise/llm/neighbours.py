@@ -78,7 +78,7 @@ def _prune(vectors: np.ndarray, own: np.ndarray, near: np.ndarray, degree: int,
     return out
 
 
-def build_graph(vectors: np.ndarray, degree: int = 32, beam: int = 48, slack: float = 1.44, batch: int = 1024) -> tuple[np.ndarray, int]:
+def build_graph(vectors: np.ndarray, degree: int = 32, beam: int = 64, slack: float = 1.44, batch: int = 1024) -> tuple[np.ndarray, int]:
     """Neighbours of each vector (-1: none), and the node at which searches start.
 
     slack applies to squared distances. Vectors are inserted in random order, each time as
@@ -138,14 +138,15 @@ def _numbers(n: int):
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = 8192, beam: int = 192, block_rows: int = 16384) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = 32768, beam: int = 256, block_rows: int = 16384) -> DataFrame:
     """The k vectors of largest inner product for each query: query_id, rank (from 1), vec_id, score.
 
     vectors, queries: vec_id, embedding. A query's own id is no candidate; ties go to the
     smaller id. Equal vectors are one node of a graph with its k + 1 least ids, more of which
     no result can hold. Vectors that are null, zero, or hold null or non-finite components
     take no part; neither do those of another length than the query's. Every row is indexed, in
-    shards of about shard_rows rows at any size of the table. Each graph is built once and goes
+    shards of about shard_rows rows at any size of the table. A search takes hardly longer in a
+    larger graph, so shards are as large as a task builds in about a minute. Each graph is built once and goes
     to every block of about block_rows queries, so that no task holds more than a shard and a block.
     """
     usable = _usable(vectors)

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridewise.llm.components import connected_components
@@ -64,8 +64,13 @@ def _sets(texts: pa.Array, hasher: Hasher) -> tuple[np.ndarray, np.ndarray, np.n
     return full, _signed(same), values, first
 
 
+def text_hash() -> Column:
+    """Tells apart rows that have the same doc_id, or none."""
+    return F.xxhash64("text").alias("text_hash")
+
+
 def classify(docs: DataFrame, seed: int = 1) -> DataFrame:
-    """doc_id, class (a hash of the set of shingles), tokens of every text that has words."""
+    """doc_id, text_hash, class (a hash of the set of shingles), tokens of every text that has words."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
@@ -75,9 +80,10 @@ def classify(docs: DataFrame, seed: int = 1) -> DataFrame:
                 if len(full):
                     tokens = (_minimal_tokens(values, first, seed) >> np.uint64(32)).astype(np.uint32).view(np.int32).T
                     lists = pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1, dtype=np.int32) * TOKENS), pa.array(tokens.ravel()))
-                    yield pa.record_batch({"doc_id": chunk.column("doc_id").take(pa.array(full)), "class": same, "tokens": lists})
+                    own = {c: chunk.column(c).take(pa.array(full)) for c in ("doc_id", "text_hash")}
+                    yield pa.record_batch({**own, "class": same, "tokens": lists})
 
-    return docs.select("doc_id", "text").mapInArrow(extract, "doc_id long, class long, tokens array<int>")
+    return docs.select("doc_id", text_hash(), "text").mapInArrow(extract, "doc_id long, text_hash long, class long, tokens array<int>")
 
 
 def _walk(rows: DataFrame, threshold: float, runs: int = 0) -> DataFrame:
@@ -197,23 +203,25 @@ def _compare(bucket: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray
 
 
 def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
-    """Groups of near-duplicates: for every row of docs doc_id, group_id, n_links, class.
+    """Groups of near-duplicates: for every row of docs doc_id, group_id, n_links, class, text_hash, leads.
 
     Two texts are linked if their sets of five-word shingles overlap by the threshold
     or more (Jaccard). n_links: documents linked to this one, copies included.
     group_id: the least doc_id of all that links connect. class: equal for texts with the
     same shingles. A text of fewer words has one shingle; null texts and texts without
-    words are linked to none and have no class. Rows with the same id count apart.
+    words are linked to none and have no class. Rows with the same id, or none, count apart.
+    leads: whether the row is the first of its group, by doc_id (null last), then by text.
 
     Copies are compared once for all. Links are counted where two classes meet and are
     never listed, so that the rows stay in proportion to the documents.
     """
     known = materialize(classify(docs))
-    classes = materialize(known.groupBy("class").agg(F.min("doc_id").alias("least"), F.count("*").alias("size"), F.first("tokens").alias("tokens")))
+    classes = materialize(known.groupBy("class").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")).alias("least"), F.count("*").alias("size"), F.first("tokens").alias("tokens")))
     places = materialize(likely_places(meeting_places(classes, threshold, recall), classes, threshold))
     members = places.groupBy("class").agg(F.collect_list(F.struct("path", "blocks")).alias("places"))
     members = members.join(classes.select(F.col("class").alias("of"), "least", "size"), F.col("class") == F.col("of")).drop("of")
-    texts = docs.select("doc_id", "text").join(members, F.col("doc_id") == F.col("least")).select("text", "class", "size", "places")
+    is_least = F.col("doc_id").eqNullSafe(F.col("least.doc_id")) & (F.col("text_hash") == F.col("least.text_hash"))
+    texts = docs.select("doc_id", text_hash(), "text").join(members, is_least).select("text", "class", "size", "places").dropDuplicates(["class"])
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
@@ -242,18 +250,21 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
     groups = connected_components(compared.select("class", "near"), "class", "near")
     found = classes.join(links, F.col("class") == F.col("of"), "left").join(groups, F.col("class") == F.col("node"), "left")
     found = materialize(found.select("class", "least", (F.coalesce("links", F.lit(0)) + F.col("size") - 1).alias("n_links"), F.coalesce("component", "class").alias("component")))
-    names = found.groupBy(F.col("component").alias("of")).agg(F.min("least").alias("group_id"))
-    found = found.join(names, F.col("component") == F.col("of")).select(F.col("class").alias("of"), "n_links", "group_id")
-    linked = known.join(found, F.col("class") == F.col("of")).select("doc_id", "group_id", "n_links", "class")
+    names = found.groupBy(F.col("component").alias("of")).agg(F.min("least").alias("first"))
+    found = found.join(names, F.col("component") == F.col("of")).select(F.col("class").alias("of"), "n_links", "first")
+    own = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
+    linked = known.join(found, F.col("class") == F.col("of")).select("doc_id", F.col("first.doc_id").alias("group_id"), "n_links", "class", "text_hash", own.eqNullSafe(F.col("first")).alias("leads"))
     blank = docs.where(~F.coalesce(F.col("text"), F.lit("")).rlike(WORD_PATTERN))
-    return linked.union(blank.select("doc_id", "doc_id", F.lit(0).cast("long"), F.lit(None).cast("long")))
+    return linked.union(blank.select("doc_id", "doc_id", F.lit(0).cast("long"), F.lit(None).cast("long"), text_hash(), F.lit(True)))
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One document of each group of near-duplicates, the one with the least doc_id; all columns stay.
 
-    Rows without words are kept. Of rows that repeat the id that is kept, one stays.
+    Rows without words are kept. Different texts under one doc_id, or under none, are
+    different documents; of rows that repeat both id and text, one stays.
     """
-    leaders = similar_documents(docs, threshold).where("class is null or doc_id = group_id").select(F.col("doc_id").alias("_kept")).distinct()
-    kept = docs.join(leaders, docs["doc_id"].eqNullSafe(leaders["_kept"])).select(*(docs[c] for c in docs.columns))
-    return kept.dropDuplicates(["doc_id"])
+    leaders = similar_documents(docs, threshold).where("leads").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    marked = docs.withColumn("_text", text_hash())
+    kept = marked.join(leaders, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "_text"]).drop("_text")

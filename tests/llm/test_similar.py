@@ -77,6 +77,15 @@ def test_one_document_of_each_group_stays(make_documents, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({g for g, _ in all_pairs(texts).values()})
 
 
+def test_rows_with_null_or_repeated_ids_stay(make_documents):
+    # Made-up texts: four different ones, two with a near copy, one row written twice.
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcd"]
+    rows = [(None, texts[0]), (None, texts[1]), (1, texts[2]), (1, texts[3]), (1, texts[3]), (2, texts[3] + " more"), (None, texts[2] + " more"), (3, None), (3, "")]
+    docs = make_documents([t for _, t in rows], ids=[i for i, _ in rows])
+    kept = [(r.doc_id, r.text) for r in drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([*rows[:4], *rows[7:]], key=str)
+
+
 def test_small_tables(make_documents):
     assert similar_documents(make_documents([])).collect() == []
     rows = similar_documents(make_documents(["a b", "a b", None], ids=[4, 4, 4])).collect()
