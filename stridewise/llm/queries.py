@@ -9,8 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridewise.llm.bins import pack_best_fit, word_tokenizer
+from stridewise.llm.collocations import mine_collocations
 from stridewise.llm.fingerprints import compare_with_edits
 from stridewise.llm.labelled import remainder
+from stridewise.llm.manifest import build_manifest, leaf_hash, verify
 from stridewise.llm.mixing import mix_sources
 from stridewise.llm.neighbours import nearest
 from stridewise.llm.packing import default_tokenizer, pack_documents
@@ -104,3 +107,34 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that occurred before."""
     size = (F.octet_length("kept") + F.col("n_removed")).cast("long")
     return remove_repeats(table(spark, data_dir, "documents")).select("doc_id", size.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return mine_collocations(table(spark, data_dir, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its proof in the dataset's manifest, and whether an altered copy is found out.
+
+    Line breaks are deleted from half of the copies, chosen by their id.
+    """
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    checked = verify(build_manifest(table(spark, data_dir, "documents"), altered=leaf_hash(text=altered)), "altered")
+    siblings = F.array_join(F.transform("path", lambda run: F.concat(run["before"], run["after"])), "")
+    return checked.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def best_fit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document in as few sequences as can be, its ids given by their checksum."""
+
+    def digest(batches):
+        for batch in batches:
+            lists = batch.column("tokens")
+            at, flat = lists.offsets.to_numpy(), lists.values.to_numpy().astype("<u4")
+            sums = [zlib.crc32(flat[a:b]) for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
+            kept = {c: batch.column(c) for c in ("doc_id", "piece", "start")}
+            yield pa.record_batch({**kept, "length": np.diff(at).astype(np.int64), "ids_crc32": pa.array(sums, pa.int64()), "sequence_id": batch.column("sequence_id"), "offset": batch.column("offset")})
+
+    pieces = pack_best_fit(table(spark, data_dir, "documents"), word_tokenizer())
+    return pieces.mapInArrow(digest, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
