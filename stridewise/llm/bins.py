@@ -18,37 +18,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stridewise.llm.words import chunks
+from stridewise.llm.words import Hasher, Words, chunks
 from stridewise.session import work_dir
 
 PIECES = "doc_id long, piece int, start long, tokens array<int>, sequence_id long, offset long, filled int"
 
-#: Words of which a task remembers the ids, and their longest length.
-REMEMBERED, LONGEST = 400_000, 40
+#: Words, and ids of words, that a task remembers.
+REMEMBERED = 2_000_000
 
 
 def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-class WordIds(dict):
-    """The ids of words under a tokenizer that drops blanks, and so treats each word alone."""
+class WordIds:
+    """Token ids of texts under a tokenizer that drops blanks, and so treats each word alone.
 
-    def __init__(self, spec: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(spec)
-
-    def __missing__(self, word: str) -> list[int]:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        if len(word) <= LONGEST:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = ids
-        return ids
+    Each different word is encoded once and its ids are remembered by its hash.
+    """
 
-    def encode(self, text: str) -> list[int]:
-        words = text.replace("\n", " ").replace("\t", " ").split(" ")
-        return list(chain.from_iterable(map(self.__getitem__, words)))
+    def __init__(self, spec: str):
+        self.tokenizer, self.hasher = Tokenizer.from_str(spec), Hasher()
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: dict[int, int] = {}
+        self.ids, self.at = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def _numbers(self, words: Words) -> np.ndarray:
+        """The number of each word among those remembered."""
+        different, place, which = np.unique(self.hasher.words(words), return_index=True, return_inverse=True)
+        if max(len(self.number) + len(different), len(self.ids)) > REMEMBERED:
+            self._forget()
+        keys = different.tolist()
+        missing = [i for i, key in enumerate(keys) if key not in self.number]
+        if missing:
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(words.strings(place[missing]).to_pylist(), add_special_tokens=False)]
+            self.number.update(zip([keys[i] for i in missing], range(len(self.at) - 1, len(self.at) - 1 + len(missing)), strict=True))
+            self.at = np.concatenate([self.at, self.at[-1] + np.cumsum([len(x) for x in found])])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32)])
+        return np.array([self.number[key] for key in keys], np.int64)[which]
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, end_id after each, and their number in each text."""
+        words = Words(texts)
+        number = self._numbers(words) if len(words.text) else np.empty(0, np.int64)
+        size = self.at[number + 1] - self.at[number]
+        before = np.cumsum(size) - size
+        place = np.arange(size.sum())
+        out = np.full(len(place) + len(texts), end_id, np.int32)
+        out[place + np.repeat(words.text, size)] = self.ids[place + np.repeat(self.at[number] - before, size)]
+        return out, np.bincount(words.text, size, len(texts)).astype(np.int64) + 1
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -60,13 +80,12 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, en
         known = WordIds(spec.value)
         for batch in batches:
             for chunk in chunks(batch, "text"):
-                ids = [np.array([*known.encode(x or ""), end_id], np.int32) for x in chunk.column("text").to_pylist()]
-                sizes = np.array([len(x) for x in ids])
+                ids, sizes = known.encode(chunk.column("text"), end_id)
                 count = -(-sizes // capacity)
-                row = np.repeat(np.arange(len(ids)), count)
+                row = np.repeat(np.arange(len(sizes)), count)
                 piece = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
                 length = np.minimum(capacity, sizes[row] - piece * capacity)
-                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)).astype(np.int32)), pa.array(np.concatenate(ids)))
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)).astype(np.int32)), pa.array(ids))
                 yield pa.record_batch({"doc_id": chunk.column("doc_id").take(pa.array(row)), "piece": pa.array(piece, pa.int32()), "start": piece * capacity, "tokens": lists})
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, piece int, start long, tokens array<int>")

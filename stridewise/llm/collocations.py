@@ -22,7 +22,6 @@ from stridewise.session import materialize
 BREAKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 WORD_BYTES = ~BREAKS & ~np.isin(np.arange(256), [9, 32])
 LOWER = np.arange(256, dtype=np.uint8) + 32 * ((np.arange(256) >= 65) & (np.arange(256) <= 90)).astype(np.uint8)
-CHUNK = 8 << 20
 
 #: Of so many positions in a full group one is looked at to find prefixes that need a third word.
 SAMPLED = 64
@@ -38,7 +37,7 @@ class _Positions:
         flat, at = text_bytes(self.langs.dictionary)
         self.lang = self.langs.indices.to_numpy()[words.text]
         self.ids = mix(hasher.words(words) + hasher.ranges(hasher.sums(flat), at[:-1], at[1:])[self.lang] * np.uint64(3))
-        breaks = np.concatenate([[0], np.cumsum(BREAKS[words.flat])])
+        breaks = np.concatenate([[0], np.cumsum(BREAKS[words.flat], dtype=np.int32)])
         self.goes_on = np.zeros(len(self.ids), bool)
         self.goes_on[:-1] = (words.text[1:] == words.text[:-1]) & (breaks[words.begin[1:]] == breaks[words.end[:-1]])
 
@@ -59,15 +58,11 @@ def count_words(docs: DataFrame, stride: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
-            for chunk in chunks(batch, "text", CHUNK):
+            for chunk in chunks(batch, "text"):
                 here = _Positions(chunk, hasher)
                 ids, place, n = np.unique(here.ids, return_index=True, return_counts=True)
-                begin, size = here.words.begin[place], (here.words.end - here.words.begin)[place]
-                at = np.concatenate([[0], np.cumsum(size)])
-                flat = here.words.flat[np.repeat(begin - at[:-1], size) + np.arange(at[-1])]
-                text = pa.LargeStringArray.from_buffers(len(ids), pa.py_buffer(at.astype(np.int64)), pa.py_buffer(flat)).cast(pa.string())
                 lang = here.langs.dictionary.take(pa.array(here.lang[place]))
-                yield pa.record_batch({"id": ids.view(np.int64), "lang": lang, "word": text, "n": n.astype(np.int64)})
+                yield pa.record_batch({"id": ids.view(np.int64), "lang": lang, "word": here.words.strings(place), "n": n.astype(np.int64)})
                 first, second, _ = here.suffixes()
                 start = int(first.sum() % np.uint64(stride))  # any place will do, but the same one in a rerun
                 ids, n = np.unique(_prefix(first[start::stride], second[start::stride]), return_counts=True)
@@ -84,7 +79,7 @@ def deal_suffixes(docs: DataFrame, groups: int, long_prefixes: np.ndarray) -> Da
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
-            for chunk in chunks(batch, "text", CHUNK):
+            for chunk in chunks(batch, "text"):
                 words = _Positions(chunk, hasher).suffixes()
                 prefix = _prefix(*words[:2])
                 whole = mix(prefix + words[2] * np.uint64(7))

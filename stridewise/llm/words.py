@@ -66,6 +66,13 @@ class Words:
         self.first = np.searchsorted(self.begin, self.at)
         self.text = np.repeat(np.arange(len(self.at) - 1), np.diff(self.first))
 
+    def strings(self, place: np.ndarray) -> pa.Array:
+        """The words at these places as text."""
+        begin, size = self.begin[place], (self.end - self.begin)[place]
+        at = np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
+        flat = self.flat[np.repeat(begin - at[:-1], size) + np.arange(at[-1])]
+        return pa.LargeStringArray.from_buffers(len(place), pa.py_buffer(at), pa.py_buffer(flat)).cast(pa.string())
+
 
 class Hasher:
     """64-bit hashes of byte ranges, from running sums of a polynomial in the bytes."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from stridewise.llm.bins import WordIds, best_fit, pack_best_fit, word_tokenizer
@@ -15,8 +16,11 @@ def test_word_ids_equal_those_of_whole_texts(odd_texts):
         known = WordIds(f.read())
     tokenizer = Tokenizer.from_file(word_tokenizer())
     more = ["It's  I'LL we x\x1cy\x85z", "a<|endoftext|> b", "ΟΔΟΣ ΟΔΟΣ. é ̈a", "one\r\ntwo\x0bthree\x0c4 5678 ---!?", "İstanbul ß ﬁ"]
-    for text in [*odd_texts, *more]:
-        assert known.encode(text or "") == tokenizer.encode(text or "", add_special_tokens=False).ids
+    texts = [*odd_texts, *more]
+    want = [[*tokenizer.encode(x or "", add_special_tokens=False).ids, 0] for x in texts]
+    for _ in range(2):
+        ids, sizes = known.encode(pa.array(texts), 0)
+        assert ids.tolist() == sum(want, []) and sizes.tolist() == [len(x) for x in want]
 
 
 def test_best_fit_takes_the_tightest_bin():
@@ -25,9 +29,8 @@ def test_best_fit_takes_the_tightest_bin():
 
 
 def check(docs, pieces, capacity):
-    with open(word_tokenizer(), encoding="utf-8") as f:
-        known = WordIds(f.read())
-    want = sorted((str(r.doc_id), [*known.encode(r.text or ""), 0]) for r in docs)
+    tokenizer = Tokenizer.from_file(word_tokenizer())
+    want = sorted((str(r.doc_id), [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 0]) for r in docs)
     by_doc, by_sequence = {}, {}
     for r in pieces:
         by_doc.setdefault((r.doc_id, r.piece), []).append(r)
