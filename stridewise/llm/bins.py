@@ -8,16 +8,21 @@ until one group is left or merging no longer saves a sequence worth speaking of.
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from stridewise.llm.packing import visible_bytes
 from stridewise.llm.words import Hasher, Words, chunks
 from stridewise.session import work_dir
 
@@ -31,6 +36,34 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+class WordEncoder:
+    """The ids of single words, as the tokenizer's file gives them.
+
+    Words in Latin script are cut here and their bytes joined by `tiktoken`, in a quarter of the
+    time. A word's last byte and its end mark are one symbol there: a byte that no text has
+    stands for the mark. All other words go to the tokenizer itself.
+    """
+
+    CUT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+    END = b"\xff"
+
+    def __init__(self, spec: str):
+        self.tokenizer, content, byte = Tokenizer.from_str(spec), json.loads(spec), visible_bytes()
+        special = {x["content"] for x in content["added_tokens"]}
+        ranks = {}
+        for token, i in content["model"]["vocab"].items():
+            if token not in special:
+                word, end, _ = token.partition("</w>")
+                ranks[bytes(map(byte.__getitem__, word)) + (self.END if end else b"")] = i
+        self.join = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})._encode_single_piece
+
+    def __call__(self, word: str) -> list[int]:
+        if "<|" in word or max(word) >= "\u0250":
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        parts = self.CUT.findall(unicodedata.normalize("NFC", word).lower())
+        return [i for part in parts for i in self.join(part.encode() + self.END)]
+
+
 class WordIds:
     """Token ids of texts under a tokenizer that drops blanks, and so treats each word alone.
 
@@ -38,7 +71,7 @@ class WordIds:
     """
 
     def __init__(self, spec: str):
-        self.tokenizer, self.hasher = Tokenizer.from_str(spec), Hasher()
+        self.encoder, self.hasher = WordEncoder(spec), Hasher()
         self._forget()
 
     def _forget(self) -> None:
@@ -53,7 +86,7 @@ class WordIds:
         keys = different.tolist()
         missing = [i for i, key in enumerate(keys) if key not in self.number]
         if missing:
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(words.strings(place[missing]).to_pylist(), add_special_tokens=False)]
+            found = [self.encoder(word) for word in words.strings(place[missing]).to_pylist()]
             self.number.update(zip([keys[i] for i in missing], range(len(self.at) - 1, len(self.at) - 1 + len(missing)), strict=True))
             self.at = np.concatenate([self.at, self.at[-1] + np.cumsum([len(x) for x in found])])
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32)])

@@ -30,6 +30,12 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def visible_bytes() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for: printable ones are themselves, the others follow from 256."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
+
+
 def load_tokenizer(text: str) -> tiktoken.Encoding:
     """A byte-level tokenizer from the contents of its JSON file.
 
@@ -38,9 +44,7 @@ def load_tokenizer(text: str) -> tiktoken.Encoding:
     """
     spec = json.loads(text)
     special = {x["content"]: x["id"] for x in spec["added_tokens"]}
-    # Visible stand-ins of bytes: printable characters are themselves, the others follow from 256.
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
+    byte = visible_bytes()
     ranks = {bytes(map(byte.__getitem__, word)): i for word, i in spec["model"]["vocab"].items() if word not in special}
     return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 

@@ -15,7 +15,7 @@ def test_word_ids_equal_those_of_whole_texts(odd_texts):
     with open(word_tokenizer(), encoding="utf-8") as f:
         known = WordIds(f.read())
     tokenizer = Tokenizer.from_file(word_tokenizer())
-    more = ["It's  I'LL we x\x1cy\x85z", "a<|endoftext|> b", "ΟΔΟΣ ΟΔΟΣ. é ̈a", "one\r\ntwo\x0bthree\x0c4 5678 ---!?", "İstanbul ß ﬁ"]
+    more = ["It's  I'LL we x\x1cy\x85z", "a<|endoftext|> b", "ΟΔΟΣ ΟΔΟΣ. é ̈a", "one\r\ntwo\x0bthree\x0c4 5678 ---!?", "İstanbul ß ﬁ", "NAÏVE a≠b don't 'S x² ½ ª <|STARTOFTEXT|>", "</w> a</w>b ÿ þ"]
     texts = [*odd_texts, *more]
     want = [[*tokenizer.encode(x or "", add_special_tokens=False).ids, 0] for x in texts]
     for _ in range(2):
