@@ -15,7 +15,7 @@ The scan is a bucketed prefix scan, so a busy person's day is never one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridewise.operators.scan import Scan, SeqBuckets, prefix_scan, split_args as _split_args
@@ -46,6 +46,11 @@ def drop_zero_points(awards: DataFrame) -> DataFrame:
     return awards.where(F.col("points") != 0)
 
 
+def cap_group() -> Column:
+    """What the daily cap applies to. A struct compares its fields null-safely, so null ids form their own group."""
+    return F.struct("policy.policyId", "customer.entityId", "date")
+
+
 def with_cap_flags(awards: DataFrame, cap: int = 8, split: SeqBuckets | None = None) -> DataFrame:
     """Add whether each cap mode emits an award: ``emitted_`` and the name of the mode.
 
@@ -53,11 +58,9 @@ def with_cap_flags(awards: DataFrame, cap: int = 8, split: SeqBuckets | None = N
     capped one is capped too, and one ordered scan decides both modes. Awards
     of zero points take no part. Pass the awards materialized; the scan reads them twice.
     """
-    # A struct compares its fields null-safely, so null ids form their own group.
-    group = F.struct("policy.policyId", "customer.entityId", "date")
     points = F.when(F.col("points") != 0, F.col("points"))
     scanned = prefix_scan(
-        awards.withColumn(CAP_GROUP, group),
+        awards.withColumn(CAP_GROUP, cap_group()),
         [CAP_GROUP],
         [
             Scan("__caps_before", "sum", (points == F.lit(cap)).cast("int"), inclusive=False),

@@ -118,15 +118,17 @@ def attach_people(rows: DataFrame, policies: DataFrame, policy_seq: str = "polic
     return joined.withColumn("policy", F.struct(*fields)).select(*rows.columns)
 
 
-def customer_history(entities: DataFrame, policies: DataFrame) -> DataFrame:
+def customer_history(entities: DataFrame, policies: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Versioned customers: each key's customer record over arrival order.
 
     A row opens at every arrival of a person record or member row once both
     sides exist, and is valid until the key's next such arrival
     (``valid_to_seq``, null for the current row). Policies lack their list of
-    people; :func:`attach_people` adds it.
+    people; :func:`attach_people` adds it. ``keys`` limits the persons.
     """
     ev = _side_events(entities, policies)
+    if keys is not None:
+        ev = ev.join(keys, "key", "left_semi")
     upto = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     asof = ev.select(
         "key",

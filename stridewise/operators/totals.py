@@ -52,18 +52,43 @@ def running_daily_totals(kept: DataFrame, split: SeqBuckets | None = None) -> Da
     )
 
 
-def daily_step_totals(kept: DataFrame) -> DataFrame:
-    """Final total per person and UTC day, with the customer of the day's first step.
+def single_readings(kept: DataFrame) -> DataFrame:
+    """Each kept step as a day of its own with one reading, to be folded by :func:`fold_days`."""
+    return kept.select(
+        "key",
+        "date",
+        F.col("stepsCount").cast("bigint").alias("steps"),
+        F.lit(1).cast("bigint").alias("readings"),
+        F.col("seq").alias("first_seq"),
+        "entity",
+        "policy",
+        "entity_seq",
+        "policy_seq",
+        F.col("seq").alias("last_seq"),
+    )
+
+
+def fold_days(days: DataFrame) -> DataFrame:
+    """Add up partial totals of each person and day; the customer is that of the earliest part.
 
     A grouped aggregate: partial sums combine map-side, so a busy person's day
     never ships its rows to one task.
     """
-    return kept.groupBy("key", "date").agg(
-        F.sum(F.col("stepsCount").cast("bigint")).cast("bigint").alias("steps"),
-        F.count("*").alias("readings"),
-        F.min("seq").alias("first_seq"),
-        F.min_by(F.struct("entity", "policy", "policy_seq"), F.col("seq")).alias("__first"),
-    ).select("key", "date", "steps", "readings", "first_seq", "__first.*")
+    customer = F.struct("entity", "policy", "entity_seq", "policy_seq")
+    return days.groupBy("key", "date").agg(
+        F.sum("steps").cast("bigint").alias("steps"),
+        F.sum("readings").alias("readings"),
+        F.min("first_seq").alias("first_seq"),
+        F.max("last_seq").alias("last_seq"),
+        F.min_by(customer, F.col("first_seq")).alias("__first"),
+    ).select("key", "date", "steps", "readings", "first_seq", "last_seq", "__first.*")
+
+
+def daily_step_totals(kept: DataFrame) -> DataFrame:
+    """Final total per person and UTC day, with the customer of the day's first step."""
+    return fold_days(single_readings(kept)).select(
+        "key", "date", "steps", "readings", "first_seq", "entity", "policy", "policy_seq"
+    )
 
 
 def pinned_customer_drift(running: DataFrame) -> DataFrame:

@@ -44,8 +44,8 @@ DECODED_COLUMNS = {
     "points": "int",
 }
 
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 
 def _field(v: Column, name: str) -> Column:
@@ -113,7 +113,7 @@ def decode_json_records(records: DataFrame) -> DataFrame:
     # Text after the object is ignored by the parser; inside a list it is an error or one more element.
     listed = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(",0]")))
     alone = (F.try_variant_get(listed, "$[1]", "int") == 0) & F.try_variant_get(listed, "$[2]", "string").isNull()
-    is_object = is_object & F.coalesce(alone, F.lit(False))
+    alone = F.coalesce(alone, F.lit(False))
     keys = F.json_object_keys("value")
 
     unknown = F.lit(False)
@@ -129,8 +129,8 @@ def decode_json_records(records: DataFrame) -> DataFrame:
     unknown = F.when(known, unknown).otherwise(F.size(keys) > 0)
 
     error = (
-        F.when(F.col("value").isNull() | F.coalesce(F.is_variant_null(v), F.lit(False)), F.lit("null_payload"))
-        .when(v.isNull() | ~is_object, F.lit("malformed"))
+        F.when(F.col("value").isNull() | (alone & F.coalesce(F.is_variant_null(v), F.lit(False))), F.lit("null_payload"))
+        .when(v.isNull() | ~alone | ~is_object, F.lit("malformed"))
         .when(unknown, F.lit("unknown_field"))
         .when(bad, F.lit("bad_type"))
     )
@@ -163,6 +163,11 @@ def require_clean(decoded: DataFrame) -> None:
         raise ValueError("topic records failed to decode; see the rejected-records table")
 
 
+def topic_rank() -> Column:
+    """Place of a record's topic among records of one time."""
+    return F.array_position(F.array(*[F.lit(t) for t in TOPIC_ORDER]), F.col("topic"))
+
+
 def with_arrival_seq(decoded: DataFrame) -> DataFrame:
     """Give decoded records one arrival order across topics.
 
@@ -171,8 +176,7 @@ def with_arrival_seq(decoded: DataFrame) -> DataFrame:
     ``monotonically_increasing_id`` then numbers them in that order without a
     single-task pass; the caller materializes the result to pin the numbers.
     """
-    rank = F.array_position(F.array(*[F.lit(t) for t in TOPIC_ORDER]), F.col("topic"))
-    ordered = decoded.orderBy(F.col("timestamp"), rank, F.col("partition"), F.col("offset"))
+    ordered = decoded.orderBy(F.col("timestamp"), topic_rank(), F.col("partition"), F.col("offset"))
     return ordered.withColumn("seq", F.monotonically_increasing_id())
 
 
@@ -211,23 +215,11 @@ def _kafka_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def read_kafka_topics(spark, servers: str, topic_names: list[str]) -> DataFrame:
-    """Raw records of Kafka topics in the topic-record shape (needs the Kafka connector).
+def stream_kafka_topics(spark, servers: str, topic_names: list[str], max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Records of Kafka topics as a stream, in the topic-record shape (needs the Kafka connector).
 
-    The result feeds :func:`decode_json_records` like a stored topic table.
+    The checkpoint of the consuming query tracks the offsets.
     """
-    raw = (
-        spark.read.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", ",".join(topic_names))
-        .option("startingOffsets", "earliest")
-        .load()
-    )
-    return _kafka_rows(raw)
-
-
-def stream_kafka_topics(spark, servers: str, topic_names: list[str], max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """The same records as a stream; the checkpoint of the consuming query tracks the offsets."""
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
