@@ -8,9 +8,10 @@ and a lower bound of -1.
 
 The band table is configuration: it grows with edits, not with the readings.
 Records that repeat a band unchanged are folded together where the log is
-read, and what remains is written into the query plan as a chain of
-comparisons, so scoring is a projection with no join and no shuffle of the
-facts.
+read. A few bands are written into the query plan as a chain of comparisons,
+so scoring is a projection with no join and no shuffle of the facts. More than
+that are looked up in an index (see :mod:`band_index`) that Spark brings to
+every task.
 """
 
 from __future__ import annotations
@@ -19,8 +20,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridewise.functions.text import award_reason
+from stridewise.operators.band_index import score_with_index
 from stridewise.operators.customers import latest_by_key
 
+#: Bands that are written into a plan at most.
+FEW = 100
+
 RULE_STRUCT = "struct<key:string,stepsFrom:int,stepsTo:int,points:int>"
 
 
@@ -56,11 +61,18 @@ def _key_order(rows: list) -> list:
 
 
 class BandTable:
-    """The distinct band records, in key-byte order, as expressions over readings."""
+    """The distinct band records. A few are held in key-byte order as expressions over readings."""
+
+    def __init__(self, bands: DataFrame, with_validity: bool = False):
+        self.bands, self.with_validity = bands, with_validity
+        rows = bands.limit(FEW + 1).collect()
+        self.rows = _key_order(rows) if len(rows) <= FEW else None
 
-    def __init__(self, rows: list, with_validity: bool = False):
-        self.rows = _key_order(rows)
-        self.with_validity = with_validity
+    def attach(self, totals: DataFrame) -> DataFrame:
+        """Add the chosen band (stepsFrom, points) as ``__band``; null where none matches."""
+        if self.rows is None:
+            return score_with_index(totals, self.bands, self.with_validity)
+        return totals.withColumn("__band", self.choose())
 
     def literal(self) -> Column:
         """The bands as an array column."""
@@ -95,8 +107,8 @@ class BandTable:
 
 
 def load_current_rules(point_bands: DataFrame) -> BandTable:
-    """The current bands, held for writing into plans."""
-    return BandTable(current_rules(point_bands).collect())
+    """The current bands, ready for scoring."""
+    return BandTable(current_rules(point_bands))
 
 
 def rule_changes(point_bands: DataFrame) -> DataFrame:
@@ -107,8 +119,8 @@ def rule_changes(point_bands: DataFrame) -> DataFrame:
 
 
 def load_rule_history(point_bands: DataFrame) -> BandTable:
-    """Every change of a band with the seq range in which it held, held for writing into plans."""
-    return BandTable(rule_changes(point_bands).collect(), with_validity=True)
+    """Every change of a band with the seq range in which it held, ready for scoring."""
+    return BandTable(rule_changes(point_bands), with_validity=True)
 
 
 def matching(total: Column, rules: Column) -> Column:
@@ -125,18 +137,22 @@ def score_columns(band: Column, no_match_points: int = -1) -> list[Column]:
 
 def score_by_band(totals: DataFrame, rules: BandTable, no_match_points: int = -1) -> DataFrame:
     """Add points and reason to each running total, scored on the given bands."""
-    with_band = totals.withColumn("__band", rules.choose())
+    with_band = rules.attach(totals)
     return with_band.select(*totals.columns, *score_columns(F.col("__band"), no_match_points))
 
 
 def score_with_rule_history(totals: DataFrame, history: BandTable, no_match_points: int = -1) -> DataFrame:
     """Score each total on the bands in force when its step arrived."""
-    with_band = totals.withColumn("__band", history.choose())
+    with_band = history.attach(totals)
     return with_band.select(*totals.columns, *score_columns(F.col("__band"), no_match_points))
 
 
 def band_membership(totals: DataFrame, rules: BandTable) -> DataFrame:
     """One row per running total and current band it falls in."""
+    if rules.rows is None:
+        inside = (F.col("stepsFrom") < F.col("steps")) & (F.col("steps") <= F.col("stepsTo"))
+        bands = rules.bands.select(F.col("key").alias("rule_key"), "stepsFrom", "stepsTo", "points")
+        return totals.select("seq", "steps").join(bands, inside).drop("steps")
     return totals.select("seq", F.explode(matching(F.col("steps"), rules.literal())).alias("r")).select(
         "seq",
         F.col("r.key").alias("rule_key"),
