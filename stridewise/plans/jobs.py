@@ -25,6 +25,7 @@ from stridewise.plans.pipeline import AwardRun
 from stridewise.schemas import AWARD_COLUMNS
 from stridewise.session import materialize, work_dir
 from stridewise.sources import logs, sinks, topics
+from stridewise.sources.versions import VersionedTables
 
 
 def _run(spark: SparkSession, data_dir: str, config: JobConfig | None) -> AwardRun:
@@ -132,14 +133,17 @@ def reject_bad_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_points_from_topics(
-    spark: SparkSession, data_dir: str, strict: bool = False, config: JobConfig | None = None
+    spark: SparkSession, data_dir: str, strict: bool = False, out_dir: str | None = None, config: JobConfig | None = None
 ) -> DataFrame:
     """The award stream computed from raw topic records.
 
-    Undecodable records are quarantined and take no part; with ``strict`` the
-    run refuses to start while any exist.
+    Undecodable records are written to the table ``topic_quarantine`` under ``out_dir`` and
+    take no part; with ``strict`` the run then stops without awards if there are any.
     """
     decoded = materialize(topics.decode_json_records(logs.read_table(spark, data_dir, "topic_records")))
+    tables = VersionedTables(spark, out_dir or work_dir(spark, "topic-quarantine"))
+    tables.write("topic_quarantine", topics.rejected_records(decoded))
+    tables.commit()
     if strict:
         topics.require_clean(decoded)
     sequenced = materialize(topics.with_arrival_seq(decoded.where(F.col("error").isNull()).drop("value")))
@@ -234,16 +238,6 @@ def unmatched_steps(spark: SparkSession, data_dir: str, config: JobConfig | None
     return en.unmatched_steps(run.valid_steps, run.entity_log, run.policy_log)
 
 
-def unmatched_step_counts(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
-    """Number of lost steps per reason and whether the customer came later."""
-    return unmatched_steps(spark, data_dir, config).groupBy("reason", "arrives_later").count()
-
-
-def step_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of step records per validation status."""
-    return st.status_counts(scan_steps(spark, data_dir))
-
-
 def drop_late_steps(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
     """The grace decision of every enriched step."""
     return _run(spark, data_dir, config).gated.select("seq", "key", "part", "date", "stream_time", "kept")
@@ -450,23 +444,28 @@ def write_activity_points(
     return spark.read.schema(records.schema).json(out_dir)
 
 
+def write_named_tables(run: AwardRun, tables: VersionedTables) -> list[str]:
+    """Write persons, policies, customers, steps_sum (partitioned by date) and steps_points; return their names."""
+    named = {"persons": run.persons, "policies": run.policies_by_person, "customers": run.customers, "steps_points": run.current_rules}
+    for name, rows in named.items():
+        tables.write(name, rows)
+    tables.write("steps_sum", run.steps_sum, ["date"])
+    return [*named, "steps_sum"]
+
+
 def materialize_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: JobConfig | None = None
 ) -> DataFrame:
     """Write persons, policies, customers, steps_sum and steps_points under ``out_dir``.
 
-    The folder must hold none of them yet; steps_sum is partitioned by date. Returns the row count of each table as read back.
+    A rerun replaces all five at once; readers of :meth:`VersionedTables.snapshot` see
+    the earlier ones until then. Returns the row count of each table as read back.
     """
     out_dir = out_dir or work_dir(spark, "tables")
-    run = _run(spark, data_dir, config)
-    paths = {
-        "persons": sinks.write_table(run.persons, out_dir, "persons"),
-        "policies": sinks.write_table(run.policies_by_person, out_dir, "policies"),
-        "customers": sinks.write_table(run.customers, out_dir, "customers"),
-        "steps_sum": sinks.write_table(run.steps_sum, out_dir, "steps_sum", ["date"]),
-        "steps_points": sinks.write_table(run.current_rules, out_dir, "steps_points"),
-    }
-    return sinks.read_back_counts(spark, paths)
+    tables = VersionedTables(spark, out_dir)
+    names = write_named_tables(_run(spark, data_dir, config), tables)
+    tables.commit()
+    return VersionedTables(spark, out_dir).row_counts(names)
 
 
 def write_step_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

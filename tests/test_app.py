@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
-from pyspark.errors import AnalysisException
 
 from stridewise.plans import jobs
-from stridewise.plans.app import run_award_job
+from stridewise.plans.app import run_award_job, run_topic_job
+from stridewise.sources.versions import VersionedTables
 
 
 def test_award_job_writes_all_outputs(spark, sf_small, tmp_path):
@@ -19,14 +17,23 @@ def test_award_job_writes_all_outputs(spark, sf_small, tmp_path):
     }
     assert counts["awards"] == jobs.activity_points(spark, sf_small).count()
     assert counts["steps_sum"] == jobs.daily_step_totals(spark, sf_small).count()
-    assert os.path.isdir(os.path.join(out, "steps_sum")) and any(
-        name.startswith("date=") for name in os.listdir(os.path.join(out, "steps_sum"))
-    )
-    with pytest.raises(AnalysisException):
-        run_award_job(spark, sf_small, out)
-    assert spark.read.json(os.path.join(out, "awards")).count() == counts["awards"]
-    again = {r["table_name"]: r["row_count"] for r in run_award_job(spark, sf_small, str(tmp_path / "again")).collect()}
-    assert again == counts
+    # A rerun replaces all tables at once, and the row counts stay.
+    before = VersionedTables(spark, out)
+    assert before.latest["version"] == 1
+    again = {r["table_name"]: r["row_count"] for r in run_award_job(spark, sf_small, out, "capped").collect()}
+    assert again.pop("awards") < counts["awards"] == before.snapshot("awards").count()
+    assert again.items() <= counts.items()
+    assert {r["table_name"]: r["row_count"] for r in jobs.materialize_tables(spark, sf_small, out).collect()}.items() <= counts.items()
+
+
+def test_topic_job_writes_the_quarantine_in_both_modes(spark, sf_small, tmp_path):
+    bad = jobs.reject_bad_topic_records(spark, sf_small).count()
+    counts = {r["table_name"]: r["row_count"] for r in run_topic_job(spark, sf_small, str(tmp_path / "a")).collect()}
+    assert counts == {"award_records": jobs.activity_points_from_topics(spark, sf_small).count(), "topic_quarantine": bad}
+    with pytest.raises(ValueError):
+        run_topic_job(spark, sf_small, str(tmp_path / "b"), strict=True)
+    assert VersionedTables(spark, str(tmp_path / "b/rejected")).snapshot("topic_quarantine").count() == bad > 0
+    assert not (tmp_path / "b/award_records").exists()
 
 
 def test_quarantines_count_every_rejected_record(spark, sf_small, tmp_path):

@@ -24,8 +24,8 @@ RULES = [
     (3, "rule_2", 10000, 12500, 5),
     (4, "rule_3", 12500, 2147483647, 8),
 ]
-POLICY_1 = (5, "policy_1", "policy_1", D(2021, 1, 1), D(2025, 12, 31), "customer_1",
-            ["customer_1", "customer_2", "customer_3", "customer_4"])
+POLICY_1 = (5, "elm_road_12", "elm_road_12", D(2019, 4, 1), D(2026, 3, 31), "customer_3",
+            ["customer_3", "customer_2", "customer_4", "customer_1"])
 PERSONS = [
     (6, "customer_1", "customer_1", "person", "M", D(1974, 2, 27)),
     (7, "customer_2", "customer_2", "person", "F", D(2001, 8, 5)),
@@ -88,7 +88,7 @@ def test_demo_case_gives_one_award_of_five(spark):
     assert r["key"] == "customer_2" and r["points"] == 5 and r["reason"] == "+10000 steps"
     assert r["steps"] == 11000 and r["date"] == D(2022, 1, 19) and r["activityType"] == "steps"
     assert r["customer"]["entityId"] == "customer_2" and r["customer"]["dateOfBirth"] == D(2001, 8, 5)
-    assert r["policy"]["policyId"] == "policy_1" and len(r["policy"]["people"]) == 4
+    assert r["policy"]["policyId"] == "elm_road_12" and len(r["policy"]["people"]) == 4
 
 
 @pytest.mark.parametrize(
@@ -160,7 +160,7 @@ def test_later_non_person_record_keeps_the_person(spark):
 
 
 def test_membership_is_never_retracted(spark):
-    logs = Logs().policy("policy_1", ["customer_1", "customer_3"]).step(8000)
+    logs = Logs().policy("elm_road_12", ["customer_1", "customer_3"]).step(8000)
     rows = logs.run(spark).awards.collect()
     assert [(r["points"], len(r["policy"]["people"])) for r in rows] == [(3, 4)]
 
@@ -169,8 +169,8 @@ def test_first_customer_of_the_day_is_pinned(spark):
     logs = Logs().step(8000).policy("policy_2", ["customer_2"]).step(3000).step(8000, "2022-01-20T10:00:00")
     rows = logs.run(spark).awards.orderBy("seq").collect()
     assert [(r["points"], r["policy"]["policyId"]) for r in rows] == [
-        (3, "policy_1"),
-        (5, "policy_1"),
+        (3, "elm_road_12"),
+        (5, "elm_road_12"),
         (3, "policy_2"),
     ]
 

@@ -5,6 +5,8 @@ The payloads are made up for the test; several are deliberately broken.
 
 from __future__ import annotations
 
+from stridewise.sources import topics
+
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -194,3 +196,12 @@ def test_strict_run_refuses_undecodable_topics(spark, sf_small):
     assert jobs.reject_bad_topic_records(spark, sf_small).count() > 0
     with pytest.raises(ValueError):
         jobs.activity_points_from_topics(spark, sf_small, strict=True)
+
+
+def test_text_after_null_and_line_break_after_a_date(spark):
+    # Made-up payloads that a lenient parser would let pass.
+    payloads = ["null x", " null ", '{"entityId":"a","dateOfBirth":"2026-01-05\\n"}', '{"entityId":"a","dateOfBirth":"2026-01-05"}']
+    rows = [("entities", 0, i, None, "k", value) for i, value in enumerate(payloads)]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, key string, value string")
+    got = [r.error for r in topics.decode_json_records(records).orderBy("offset").collect()]
+    assert got == ["malformed", "null_payload", "bad_type", None]
