@@ -118,22 +118,39 @@ def learn_models(docs: DataFrame, sample_rows: int = 20_000, seed: int = 3) -> n
     return ratio
 
 
+def _outside(flat: np.ndarray, begin: np.ndarray, end: np.ndarray, found: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The runs without what other spans cover; what remains of a run counts if it is long enough, from its first letter or digit on."""
+    taken = np.zeros(len(flat) + 1, np.int64)
+    for a, _, b in found:
+        taken[a] += 1
+        taken[b] -= 1
+    taken = np.cumsum(taken)[:-1] > 0
+    before = np.concatenate([[0], np.cumsum(taken)])
+    touched = before[end] != before[begin]
+    rest = []
+    for a, b in zip(begin[touched].tolist(), end[touched].tolist(), strict=True):
+        edges = a + np.flatnonzero(np.diff(np.concatenate([[True], taken[a:b], [True]])))
+        for start, stop in edges.reshape(-1, 2).tolist():
+            while start < stop and flat[start] in b"+/_.=-":
+                start += 1
+            if stop - start >= LEAST_RUN:
+                rest.append((start, stop))
+    more = np.array(rest, np.int64).reshape(-1, 2)
+    return np.concatenate([begin[~touched], more[:, 0]]), np.concatenate([end[~touched], more[:, 1]])
+
+
 def find_spans(texts: pa.Array, ratio: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text, kind, begin and end (bytes from the start of its text) of every span, ordered by text, start and kind."""
     flat, at = text_bytes(texts)
     begin, end = _runs(flat, at, LEAST_RUN)
     found = _pattern_spans(flat, at, begin, end)
     if len(begin):
+        begin, end = _outside(flat, begin, end, found)
         code = _codes()[flat]
         before = np.concatenate([[0], code[:-1]])
         before[begin] = 0
         upto = np.concatenate([[0.0], np.cumsum(ratio[before, code])])
-        taken = np.zeros(len(flat) + 1, np.int64)
-        for a, _, b in found:
-            taken[a] += 1
-            taken[b] -= 1
-        taken = np.concatenate([[0], np.cumsum(np.cumsum(taken)[:-1] > 0)])
-        likely = (upto[end] - upto[begin] >= threshold) & (taken[end] == taken[begin])
+        likely = upto[end] - upto[begin] >= threshold
         found += [(a, 3, b) for a, b in zip(begin[likely].tolist(), end[likely].tolist(), strict=True)]
     start, kind, stop = np.array(sorted(found), np.int64).reshape(-1, 3).T
     text = np.searchsorted(at, start, side="right") - 1
@@ -144,8 +161,8 @@ def scan_secrets(docs: DataFrame, ratio: np.ndarray | None = None, threshold: fl
     """Spans of secrets in every text: doc_id, spans (kind, start, end in code points, end exclusive).
 
     Kinds: assign (a value assigned to a password-like name), access (a cloud access
-    key), hex (a long hexadecimal string), random (a run of token characters whose
-    log-likelihood ratio reaches the threshold and that no other kind touches).
+    key), hex (a long hexadecimal string), random (a run of token characters, less what
+    other kinds cover, whose log-likelihood ratio reaches the threshold).
     Null and empty texts have no spans; each repeated row gets its own result.
     """
     ratio = learn_models(docs) if ratio is None else ratio

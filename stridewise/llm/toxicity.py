@@ -70,11 +70,36 @@ def _chance(bias: float, weight: np.ndarray, vector: np.ndarray, rows: np.ndarra
     return 1 / (1 + np.exp(-np.clip(z, -30, 30))), total
 
 
+def _paired(slots: np.ndarray, text: np.ndarray, label: np.ndarray, seen: np.ndarray, strength: np.ndarray, least: float, candidates: int = 512) -> np.ndarray:
+    """Slots that tell something about the label only together with another one.
+
+    All pairs of the most frequent terms are tested as the single terms are. A pair counts
+    if it tells much more than its two terms do alone.
+    """
+    n, common = len(label), np.argsort(-seen, kind="stable")[:candidates]
+    place = np.full(len(seen), -1, np.int32)
+    place[common] = np.arange(len(common), dtype=np.int32)
+    column, both, both1 = place[slots], np.zeros((len(common),) * 2), np.zeros((len(common),) * 2)
+    for start in range(0, n, 2048):
+        part = slice(*np.searchsorted(text, [start, start + 2048]))
+        used = column[part] >= 0
+        here = np.zeros((min(2048, n - start), len(common)), np.float32)
+        here[text[part][used] - start, column[part][used]] = 1
+        both += here.T @ here
+        both1 += here.T @ (here * label[start : start + 2048, None].astype(np.float32))
+    share, alone = label.mean() if n else 0.0, strength[common]
+    expected = both * share
+    told = (both1 - expected) ** 2 / (expected * (1 - share) * (1 - both / max(n, 1)) + 1e-9)
+    np.fill_diagonal(told, 0)
+    return common[((told > 2 * (alone[:, None] + alone + least)) & (both >= 20)).any(axis=1)]
+
+
 def fit(slots: np.ndarray, first: np.ndarray, label: np.ndarray, most_terms: int = 4096, least_strength: float = 15.0, factors: int = 4, steps: int = 300, rate: float = 0.05, penalty: float = 1e-6) -> FactorizationMachine:
     """Learn from the distinct slots of labelled texts.
 
     The terms that count are those whose presence tells most about the label (by a
-    chi-square test); all weights are then learned together by gradient steps.
+    chi-square test), and frequent ones that do so in pairs; all weights are then
+    learned together by gradient steps.
     """
     n, n1 = len(label), max(label.sum(), 1e-9)
     text = np.repeat(np.arange(n, dtype=np.int32), np.diff(first))
@@ -85,6 +110,7 @@ def fit(slots: np.ndarray, first: np.ndarray, label: np.ndarray, most_terms: int
     strength = np.where(seen >= 2, (seen1 - expected) ** 2 / spread, 0)
     chosen = np.argsort(-strength, kind="stable")[:most_terms]
     chosen = chosen[strength[chosen] > least_strength]
+    chosen = np.union1d(chosen, _paired(slots, text, label, seen, strength, least_strength))
     row = np.full(1 << SLOT_BITS, -1, np.int32)
     row[chosen] = np.arange(len(chosen), dtype=np.int32)
     rows = row[slots]

@@ -38,6 +38,21 @@ def test_pairs_of_terms_count_where_single_terms_do_not(spark, make_documents):
     assert np.mean([(i in kept) != toxic[i] for i in range(2000, 3000)]) > 0.97
 
 
+def test_terms_that_tell_nothing_alone(spark, make_documents):
+    """The label is 1 if exactly one of two made-up words is there; without vectors half of it is guessed."""
+    rng, texts, toxic = random.Random(8), [], []
+    for _ in range(3000):
+        one, other = rng.random() < 0.5, rng.random() < 0.5
+        texts.append(" ".join(rng.choices(WORDS, k=12) + ["blorkish"] * one + ["quantlings"] * other))
+        toxic.append(int(one != other))
+    docs = make_documents(texts)
+    model = learn_toxicity(docs, labelled(spark, "toxic", toxic).where("doc_id < 2000"))
+    held_out = docs.where("doc_id >= 2000")
+    assert agreement(score_toxicity(held_out, model).collect(), toxic) > 0.97
+    model.vector[:] = 0
+    assert agreement(score_toxicity(held_out, model).collect(), toxic) < 0.8
+
+
 def test_quality_tells_shouting_and_symbols_from_prose(spark, make_documents):
     rng, texts, good = random.Random(2), [], []
     for i in range(900):
