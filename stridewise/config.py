@@ -16,9 +16,6 @@ class JobConfig:
     rows_per_bucket: target number of step rows per arrival-order bucket; the
         unit of parallelism of every ordered scan, so that a single hot person or
         a single source partition never lands in one task.
-    state_days: days by the clock for which a continuous run keeps a person's
-        day after its last reading. Must exceed grace_days by the longest time a
-        source partition may lag behind.
     min_buckets: least number of arrival-order buckets, so that a scan over a
         single group still spreads over the cluster; None means twice the
         session's default parallelism.
@@ -29,7 +26,6 @@ class JobConfig:
     no_match_points: int = -1
     activity_type: str = "steps"
     rows_per_bucket: int = 2_000_000
-    state_days: int = 40
     min_buckets: int | None = None
 
     def with_options(self, **changes) -> "JobConfig":

@@ -53,38 +53,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:") :]
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
-
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers on every executor.
-
-    Streaming processors and Arrow-batched functions run in Python workers;
-    where the package is not installed on the executors, a zip of it is
-    added to the session once.
-    """
-    import os
-    import zipfile
-
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = work_dir(spark, "python-package")
-    os.makedirs(folder, exist_ok=True)
-    archive = os.path.join(folder, "stridewise.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc = spark.sparkContext
-    sc.addPyFile(archive)
-    # Python runners started by the driver itself (such as the planner side of
-    # a stateful processor) take their path from the function environment.
-    current = sc.environment.get("PYTHONPATH", "")
-    sc.environment["PYTHONPATH"] = os.pathsep.join(p for p in (archive, current) if p)
-    _SHIPPED.add(app)

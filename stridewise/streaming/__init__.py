@@ -1,16 +1,6 @@
-"""Structured Streaming versions of the award job.
+"""The award job on streams.
 
-The logs arrive as one arrival-ordered stream of tagged records. Three chained
-stateful stages keep the per-record semantics of the batch job exactly:
-
-    enrich (by person key)   latest person and policy membership; emits each
-                             valid step with the customer as of its arrival
-    gate (by source part)    the part's stream time; drops steps whose day
-                             closed more than the grace period ago
-    accumulate (by key)      per open day: running total and pinned customer;
-                             closed days leave state
-
-Scoring reads the band log afresh in every micro-batch, so rule changes apply
-while running, each update on the bands in force at its arrival. The cap modes
-add a fourth stage keyed by policy and person with per-day cap state.
+The logs arrive as one arrival-ordered stream of tagged records. Each micro-batch runs the
+batch job's own operators on its new records and on the state that earlier ones left, and
+moves outputs and state on in one version of the job's tables.
 """
