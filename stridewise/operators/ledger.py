@@ -88,6 +88,50 @@ def recount_daily_points(
     )
 
 
+def grace_period_impact(gated: DataFrame, rules: BandTable) -> DataFrame:
+    """What each length of the grace period costs in late steps and wrong points.
+
+    ``gated`` holds all enriched steps with their stream time. A step needs as many days of
+    grace as stream time was past its day. Each person and day is reduced to one total per
+    need; what a longer period adds then follows from sums over the needs, one row for each.
+    """
+    need = F.greatest(F.date_diff(utc_day("stream_time"), F.col("date")), F.lit(0))
+    parts = gated.groupBy("key", "date", need.alias("grace_days")).agg(
+        F.sum(F.col("stepsCount").cast("bigint")).alias("steps"), F.count("*").alias("readings")
+    )
+    day = Window.partitionBy("key", "date")
+    so_far = day.orderBy("grace_days")
+    scored = _worth_of(parts.withColumn("steps", F.sum("steps").over(so_far)), "steps", "worth", rules)
+    before = F.coalesce(F.lag("worth").over(so_far), F.lit(0))
+    compared = scored.withColumn("before", before).withColumn("full", F.max_by("worth", "grace_days").over(day))
+
+    def mended(wrong_before: Column, wrong_now: Column) -> Column:
+        return F.sum(wrong_before.cast("bigint") - wrong_now.cast("bigint"))
+
+    per_need = compared.groupBy("grace_days").agg(
+        F.sum("readings").alias("readings"),
+        F.sum((F.col("worth") - F.col("before")).cast("bigint")).alias("gained"),
+        mended(F.col("before") < F.col("full"), F.col("worth") < F.col("full")).alias("short"),
+        mended(F.col("before") > F.col("full"), F.col("worth") > F.col("full")).alias("over"),
+    )
+    none = gated.sparkSession.range(1).select(F.lit(0).alias("grace_days"), *[F.lit(0).cast("bigint").alias(c) for c in per_need.columns[1:]])
+    needs = per_need.unionByName(none).groupBy("grace_days").agg(*[F.sum(c).alias(c) for c in per_need.columns[1:]])
+    # One row per number of days from here on.
+    by_length = Window.orderBy("grace_days")
+    longer = by_length.rowsBetween(1, Window.unboundedFollowing)
+
+    def still(name: str) -> Column:
+        return F.coalesce(F.sum(name).over(longer), F.lit(0))
+
+    return needs.select(
+        "grace_days",
+        still("readings").alias("late"),
+        F.sum("gained").over(by_length).alias("points"),
+        still("short").alias("days_short"),
+        still("over").alias("days_over"),
+    )
+
+
 def rule_change_impact(daily_totals: DataFrame, point_bands: DataFrame) -> DataFrame:
     """What every change of a band does to the points of all persons and days.
 

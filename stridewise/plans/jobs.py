@@ -7,6 +7,8 @@ materialized to be read twice.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from stridewise.config import DEFAULT_CONFIG, JobConfig
 from stridewise.operators import awards as aw
 from stridewise.operators import customers as cu
 from stridewise.operators import enrich as en
+from stridewise.operators import erasure as er
 from stridewise.operators import lateness as la
 from stridewise.operators import ledger as le
 from stridewise.operators import scoring as sc
@@ -416,6 +419,12 @@ def recount_daily_points(spark: SparkSession, data_dir: str, config: JobConfig |
     return le.recount_daily_points(st.ok_steps(run.steps), run.gated, run.customers, run.rules)
 
 
+def grace_period_impact(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
+    """Late steps, points and wrongly paid days for each length of the grace period."""
+    run = _run(spark, data_dir, config)
+    return le.grace_period_impact(run.gated, run.rules)
+
+
 def rule_change_impact(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> DataFrame:
     """What each change of the bands does to everyone's daily points."""
     run = _run(spark, data_dir, config)
@@ -492,3 +501,38 @@ def write_topic_quarantine(spark: SparkSession, data_dir: str, out_dir: str | No
     decoded = materialize(topics.decode_json_records(logs.read_table(spark, data_dir, "topic_records")))
     sinks.write_table(topics.rejected_records(decoded), out_dir, "topic_quarantine")
     return topics.error_counts(decoded)
+
+
+# -- erasure --------------------------------------------------------------------
+def erase_persons(
+    spark: SparkSession, data_dir: str, ids: DataFrame | None = None, out_dir: str | None = None, ended_before: str = "2023-01-01"
+) -> DataFrame:
+    """Write all logs and topic records anew without given persons; return every record touched.
+
+    ids: a table with the column ``id``; by default everyone whose cover ended before ``ended_before``.
+    Policies lose the persons from their members and principal. Any record with a text that still
+    names one is removed, payloads that cannot be decoded included. The tables appear together
+    under ``out_dir``, and only after a search of what was written has found none of the persons.
+    """
+    persons = er.Persons(ids if ids is not None else er.cover_ended_before(logs.read_table(spark, data_dir, "policy_log"), ended_before))
+    tables = VersionedTables(spark, out_dir or work_dir(spark, "erased"))
+    touched = []
+    for name in logs.TABLES_WITH_PERSONS:
+        rows = logs.read_table(spark, data_dir, name)
+        at = ["topic", "partition", "offset"] if name == "topic_records" else ["seq"]
+        changed = None
+        if name == "policy_log":
+            changed = materialize(er.leave_policies(rows, at, persons))
+            rows = er.replace_rows(rows, changed, at, ["people", "principal"])
+        elif name == "topic_records":
+            policies = topics.decode_json_records(rows.where(F.col("topic") == "policies")).where("error is null")
+            changed = materialize(sinks.encode_policy_values(er.leave_policies(policies, at, persons), at))
+            rows = er.replace_rows(rows, changed, at, ["value"])
+        removed = materialize(persons.named_in(er.texts_of(rows, at)).select("at.*").distinct())
+        tables.write(name, rows.join(removed, at, "left_anti").select(*rows.columns))
+        if not persons.named_in(er.texts_of(tables.written(name), at)).isEmpty():
+            raise RuntimeError(f"{name} still names an erased person; nothing was replaced")
+        touched.append(er.touched_records(name, removed, changed, at))
+    tables.write("touched", reduce(DataFrame.unionByName, touched))
+    tables.commit()
+    return tables.written("touched")

@@ -537,3 +537,23 @@ SELECT c.seq, c.rule_key, count(*) FILTER (WHERE a > b) AS days_raised, count(*)
 FROM changes c LEFT JOIN worths w ON c.seq = w.seq GROUP BY c.seq, c.rule_key
 """
 )
+
+# Counts all steps again for each length of the grace period.
+GRACE_PERIOD_IMPACT_SQL = _with(
+    f"""
+, needs AS (
+  SELECT g.key, g.date, e.stepsCount, greatest(CAST(g.stream_time AS DATE) - g.date, 0) AS need
+  FROM gated g JOIN enriched e ON g.seq = e.seq),
+lengths AS (SELECT 0 AS grace_days UNION SELECT need FROM needs),
+totals AS (
+  SELECT grace_days, key, date, count(*) FILTER (WHERE need > grace_days) AS late,
+         sum(stepsCount) FILTER (WHERE need <= grace_days) AS kept_steps, sum(stepsCount) AS all_steps
+  FROM lengths, needs GROUP BY ALL),
+worths AS (
+  SELECT grace_days, late, {_WORTH.format(steps="kept_steps")} AS w, {_WORTH.format(steps="all_steps")} AS full_w FROM totals)
+SELECT CAST(l.grace_days AS INTEGER) AS grace_days, CAST(coalesce(sum(late), 0) AS BIGINT) AS late,
+       CAST(coalesce(sum(w), 0) AS BIGINT) AS points, count(*) FILTER (WHERE w < full_w) AS days_short,
+       count(*) FILTER (WHERE w > full_w) AS days_over
+FROM lengths l LEFT JOIN worths ON l.grace_days = worths.grace_days GROUP BY l.grace_days
+"""
+)

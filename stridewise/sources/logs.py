@@ -21,7 +21,10 @@ TABLES = {
     "policy_log": schemas.POLICY_LOG,
     "point_bands": schemas.POINT_BANDS,
     "topic_records": schemas.TOPIC_RECORDS,
+    "step_feed": schemas.STEP_LOG,
 }
+#: Tables with texts that can name a person.
+TABLES_WITH_PERSONS = ["step_log", "step_feed", "entity_log", "policy_log", "topic_records"]
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -75,6 +75,7 @@ BUCKETED_CASES = {
     "points_ledger": ref.POINTS_LEDGER_SQL,
     "recount_daily_points": ref.RECOUNT_DAILY_POINTS_SQL,
     "rule_change_impact": ref.RULE_CHANGE_IMPACT_SQL,
+    "grace_period_impact": ref.GRACE_PERIOD_IMPACT_SQL,
 }
 
 
@@ -107,6 +108,7 @@ ODD_CASES = [
     "points_ledger",
     "recount_daily_points",
     "rule_change_impact",
+    "grace_period_impact",
 ]
 
 
