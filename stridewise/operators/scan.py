@@ -28,39 +28,32 @@ from pyspark.sql import functions as F
 BUCKET = "sb"
 
 
-# Shares of the rows at which the width of buckets may change; the outer ones keep outlying seqs apart.
-QUANTILES = [0.0, 0.0001, 0.001, *[k / 64 for k in range(1, 64)], 0.999, 0.9999]
+#: At most so many buckets are cut by quantiles of all rows; beyond it each of these is cut by its own.
+FIRST_CUT = 1024
 
 
 @dataclass(frozen=True)
 class SeqBuckets:
     """Arrival-order buckets: numbers that never fall as seq grows.
 
-    ``starts`` are the first seqs of stretches, each cut into ``pieces`` buckets
-    of its own width; lower seqs belong to bucket 0. ``rows`` is the planned
-    number of step rows per bucket; a group with more rows than that is "hot".
+    ``starts`` are the first seqs of the buckets in ascending order; lower seqs
+    belong to bucket 0. ``rows`` is the planned number of step rows per bucket;
+    a group with more rows than that is "hot".
     """
 
     starts: tuple[int, ...]
-    widths: tuple[int, ...]
-    pieces: int = 1
     rows: int = 0
 
-    def _stretch(self, seq: str, lo: int, hi: int) -> str:
-        """Number of the stretch of a seq among lo to hi - 1, found by halving."""
-        if hi - lo == 1:
-            return str(lo)
-        mid = (lo + hi) // 2
-        return f"IF({seq} < {self.starts[mid]}L, {self._stretch(seq, lo, mid)}, {self._stretch(seq, mid, hi)})"
-
     def of(self, seq: str = "seq") -> Column:
-        """Bucket number of a seq column."""
-        stretch = F.expr(self._stretch(f"`{seq}`", 0, len(self.starts)))
-        start = F.array(*[F.lit(s).cast("bigint") for s in self.starts])[stretch]
-        width = F.array(*[F.lit(w).cast("bigint") for w in self.widths])[stretch]
-        past = F.greatest(F.col(seq), start) - start
-        place = F.call_function("div", past, width)
-        return stretch * F.lit(self.pieces).cast("bigint") + F.least(place, F.lit(self.pieces - 1).cast("bigint"))
+        """Bucket number of a seq column, found by halving."""
+        n = len(self.starts)
+        halves = [str(2**i) for i in reversed(range((n - 1).bit_length()))]
+        if not halves:
+            return F.lit(0).cast("bigint")
+        # One text literal, which the optimizer turns into an array once.
+        starts = f"CAST(split('{','.join(map(str, self.starts))}', ',') AS ARRAY<BIGINT>)"
+        further = f"at + half < {n} AND {starts}[at + half] <= `{seq}`"
+        return F.expr(f"aggregate(array({','.join(halves)}), 0, (at, half) -> IF({further}, at + half, at))").cast("bigint")
 
 
 def plan_seq_buckets(
@@ -70,24 +63,27 @@ def plan_seq_buckets(
 
     There are at least about ``min_buckets`` buckets (so an ordered scan over
     one group still uses every core) unless that would leave fewer than
-    ``min_rows`` rows in a bucket. One aggregate over the seq column finds
-    quantiles; between two of them buckets have equal widths. A gap or an
-    outlying seq thus disturbs only the buckets of its own stretch.
+    ``min_rows`` rows in a bucket. Buckets begin at quantiles of seq, so gaps,
+    clusters and outlying seqs leave them even: none holds twice the planned
+    rows, unless one seq alone does.
     """
-    row = df.agg(F.percentile_approx(seq, QUANTILES, 100_000).alias("q"), F.max(seq).alias("hi"), F.count(seq).alias("n")).first()
+    shares = [k / FIRST_CUT for k in range(FIRST_CUT)]
+    row = df.agg(F.percentile_approx(seq, shares, 20 * FIRST_CUT).alias("q"), F.count(seq).alias("n")).first()
     if row is None or not row["n"]:
-        return SeqBuckets(starts=(0,), widths=(1,))
-    n = row["n"]
+        return SeqBuckets(starts=(0,))
+    n, quantiles = row["n"], row["q"]
     buckets = max(1, -(-n // max(1, rows_per_bucket)), min(min_buckets, n // max(1, min_rows)))
-    # Few buckets need few stretches: every k-th quantile, and always the outer ones of a large input.
-    stretches = min(buckets, 64)
-    inner = [QUANTILES.index(round(k * 64 / stretches) / 64) for k in range(1, stretches)]
-    outer = [i for i, q in enumerate(QUANTILES) if (q < 1 / 64 or q > 63 / 64) and buckets >= 64]
-    starts = sorted({row["q"][i] for i in [0, *inner, *outer]})
-    pieces = -(-buckets // stretches)
-    ends = [*starts[1:], row["hi"] + 1]
-    widths = [max(1, -(-(end - start) // pieces)) for start, end in zip(starts, ends)]
-    return SeqBuckets(tuple(starts), tuple(widths), pieces, max(1, n // buckets))
+    # Every k-th quantile, or all of them: a choice between would leave a few buckets twice as large as others.
+    first = buckets if 2 * buckets <= FIRST_CUT else FIRST_CUT
+    starts = {quantiles[round(k * FIRST_CUT / first)] for k in range(first)}
+    if buckets > first:
+        # Quantiles within each of the first buckets; one number per bucket reaches the driver.
+        pieces = -(-buckets // first)
+        inner = F.percentile_approx(seq, [k / pieces for k in range(1, pieces)], 20 * pieces)
+        coarse = SeqBuckets(tuple(sorted(starts))).of(seq)
+        for part in df.where(F.col(seq).isNotNull()).groupBy(coarse.alias("b")).agg(inner.alias("q")).collect():
+            starts.update(part["q"])
+    return SeqBuckets(tuple(sorted(starts)), max(1, n // buckets))
 
 
 @dataclass(frozen=True)

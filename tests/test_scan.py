@@ -43,7 +43,7 @@ def test_prefix_scan_matches_brute_force(spark, seed, inclusive, split_above):
     df = spark.createDataFrame(
         [(g[0], g[1], s, v) for g, s, v in rows], "g1 string, g2 string, seq bigint, v int"
     ).withColumn("grp", F.struct("g1", "g2"))
-    buckets = SeqBuckets(starts=(0,), widths=(rnd.choice([1, 37, 500, 20_000]),), pieces=10_000)
+    buckets = SeqBuckets(starts=tuple(range(0, 10_000, rnd.choice([1, 37, 500, 20_000]))))
     df = df.withColumn(BUCKET, buckets.of("seq"))
     v = F.col("v")
     scanned = prefix_scan(
@@ -63,7 +63,7 @@ def test_prefix_scan_matches_brute_force(spark, seed, inclusive, split_above):
 
 def test_buckets_are_monotone_and_exact(spark):
     lo, width = 1_767_000_000_000_000_000, 13_581_581_659_001_001
-    b = SeqBuckets(starts=(lo, lo + 10 * width), widths=(width, 2), pieces=10)
+    b = SeqBuckets(starts=tuple(lo + i * width for i in range(10)) + tuple(lo + 10 * width + 2 * i for i in range(10)))
     seqs = [lo, lo + width - 1, lo + width, lo + 5 * width + 7, lo - 1, lo + 10 * width + 3, lo + 12 * width]
     df = spark.createDataFrame([(s,) for s in seqs], "seq bigint").withColumn("b", b.of("seq"))
     assert [r["b"] for r in df.collect()] == [0, 0, 1, 5, 0, 11, 19]
@@ -80,18 +80,21 @@ def test_bucket_plan_spreads_small_inputs(spark):
     assert len(bucket_sizes(df, plan_seq_buckets(df, rows_per_bucket=2_000_000, min_buckets=16, min_rows=10_000))) == 5
 
 
-def test_outlying_and_clustered_seqs_leave_buckets_even(spark):
+@pytest.mark.parametrize("rows_per_bucket", [5_000, 200, 30])
+def test_no_seqs_fill_a_bucket_with_twice_the_planned_rows(spark, rows_per_bucket):
     seq = F.when(F.col("id") < 40_000, F.col("id") + 10**15).otherwise(F.col("id") * 10**9 + 10**17)
-    df = spark.range(0, 80_000).select(seq.alias("seq")).union(spark.sql("SELECT 1L UNION ALL SELECT 4000000000000000000L"))
-    for rows_per_bucket in (5_000, 200):
+    uneven = spark.range(0, 80_000).select(seq.alias("seq")).union(spark.sql("SELECT 1L UNION ALL SELECT 4000000000000000000L"))
+    # Each row lies twice as far out as the one before, as far as 64 bits go, with a cluster at every such place.
+    growing = spark.range(0, 80_000).select((F.pow(F.lit(2.0), F.col("id") % 62).cast("bigint") + F.col("id")).alias("seq"))
+    for df in (uneven, growing):
         sizes = bucket_sizes(df, plan_seq_buckets(df, rows_per_bucket=rows_per_bucket))
-        assert sum(sizes) == 80_002 and max(sizes) <= 2 * max(rows_per_bucket, 80_000 // 64)
+        assert sum(sizes) == df.count() and max(sizes) <= 2 * rows_per_bucket
 
 
 def test_kth_smallest_is_exact(spark):
     values = list(range(0, 3000, 3)) * 2
     df = spark.createDataFrame([(v,) for v in values], "seq bigint")
-    buckets = SeqBuckets(starts=(0,), widths=(97,), pieces=100)
+    buckets = SeqBuckets(starts=tuple(range(0, 9700, 97)))
     distinct = sorted(set(values))
     for k in (0, 1, 499, len(distinct) - 1):
         assert kth_smallest(df, "seq", k, buckets) == distinct[k]
