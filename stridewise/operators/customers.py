@@ -75,6 +75,11 @@ def policy_struct(prefix: str = "") -> "F.Column":
     return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in POLICY_FIELDS])
 
 
+def narrow_policy() -> "F.Column":
+    """The policy without its list of people."""
+    return F.struct(*[f for f in POLICY_FIELDS if f != "people"])
+
+
 def join_customers(persons: DataFrame, policies_by_person: DataFrame) -> DataFrame:
     """Current customers: persons that also have a policy, joined on key = member."""
     p = persons.select(
@@ -99,7 +104,7 @@ def _side_events(entities: DataFrame, policies: DataFrame) -> DataFrame:
         .select(
             F.col("member").alias("key"),
             "seq",
-            F.struct(*[f for f in POLICY_FIELDS if f != "people"]).alias("policy"),
+            narrow_policy().alias("policy"),
             F.col("seq").alias("policy_seq"),
         )
     )
@@ -118,6 +123,16 @@ def attach_people(rows: DataFrame, policies: DataFrame, policy_seq: str = "polic
     return joined.withColumn("policy", F.struct(*fields)).select(*rows.columns)
 
 
+def attach_customers(rows: DataFrame, entities: DataFrame, policies: DataFrame) -> DataFrame:
+    """Add ``entity`` and ``policy`` (without people) to rows that name their records by entity_seq and policy_seq.
+
+    For rows that carried only these numbers through an aggregate; plain joins as in :func:`attach_people`.
+    """
+    e = entities.select(F.col("seq").alias("entity_seq"), entity_struct().alias("entity"))
+    p = policies.select(F.col("seq").alias("policy_seq"), narrow_policy().alias("policy"))
+    return rows.join(e, "entity_seq", "left").join(p, "policy_seq", "left")
+
+
 def customer_history(entities: DataFrame, policies: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Versioned customers: each key's customer record over arrival order.
 

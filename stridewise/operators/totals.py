@@ -85,9 +85,16 @@ def fold_days(days: DataFrame) -> DataFrame:
 
 
 def daily_step_totals(kept: DataFrame) -> DataFrame:
-    """Final total per person and UTC day, with the customer of the day's first step."""
-    return fold_days(single_readings(kept)).select(
-        "key", "date", "steps", "readings", "first_seq", "entity", "policy", "policy_seq"
+    """Final total per person and UTC day, with the seqs of the person and policy that its first step saw.
+
+    Only numbers are aggregated, which Spark does by hashing, without a sort of all steps.
+    """
+    return kept.groupBy("key", "date").agg(
+        F.sum(F.col("stepsCount").cast("bigint")).alias("steps"),
+        F.count(F.lit(1)).alias("readings"),
+        F.min("seq").alias("first_seq"),
+        F.min_by("entity_seq", "seq").alias("entity_seq"),
+        F.min_by("policy_seq", "seq").alias("policy_seq"),
     )
 
 

@@ -202,8 +202,9 @@ class AwardRun:
 
     @cached_property
     def steps_sum(self) -> DataFrame:
-        """The final daily totals with whole policies."""
-        return self.with_people(self.daily_totals).drop("policy_seq")
+        """The final daily totals with their customers and whole policies."""
+        days = cu.attach_customers(self.daily_totals, self.entity_log, self.policy_log)
+        return self.with_people(days).select("key", "date", "steps", "readings", "first_seq", "entity", "policy")
 
     @cached_property
     def daily_points(self) -> DataFrame:
@@ -214,7 +215,8 @@ class AwardRun:
     def scored_days(self) -> DataFrame:
         """Each person-day's final total scored on the current bands; non-zero rows."""
         scored = sc.score_by_band(self.daily_totals, self.rules, self.config.no_match_points)
-        return scored.where(F.col("points") != 0).select(
+        paid = scored.where(F.col("points") != 0)
+        return cu.attach_customers(paid, self.entity_log, self.policy_log).select(
             "key",
             "date",
             "policy",

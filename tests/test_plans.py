@@ -41,3 +41,7 @@ def test_declared_types_are_enforced(spark, tmp_path):
                           "dateOfRecording timestamp_ntz, stepsCount bigint").write.parquet(path)
     with pytest.raises(TypeError):
         logs.read_table(spark, str(tmp_path), "step_log")
+
+
+def test_daily_totals_are_aggregated_without_a_sort(spark, sf_small):
+    assert "SortAggregate" not in plan_text(jobs.daily_step_totals(spark, sf_small))
