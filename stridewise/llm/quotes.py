@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridewise.llm.components import connected_components
 from stridewise.operators.scan import BUCKET, Scan, plan_seq_buckets, prefix_scan, split_args
 from stridewise.session import materialize
 
@@ -49,6 +50,24 @@ def _sources(parts: DataFrame) -> DataFrame:
     return found.where("level is not null and source is not null").select("message_id", "level", "source", "uses")
 
 
+def thread_starts(replies: DataFrame) -> DataFrame:
+    """message_id, start for every reply: the message that began its thread.
+
+    replies: message_id (unique), reply_to (a smaller id). Each round looks up where the message
+    reached so far leads, which doubles the distance. A round makes one row for each reply that
+    has not arrived, and threads of n messages take about log2(n) rounds.
+    """
+    moving = materialize(replies.select("message_id", F.col("reply_to").alias("start"), F.lit(True).alias("moving")))
+    arrived: list[DataFrame] = []
+    while not moving.isEmpty():
+        reached = reduce(DataFrame.unionByName, arrived, moving).toDF("at", "next", "goes_on")
+        step = moving.join(reached, F.col("start") == F.col("at"), "left")
+        moved = materialize(step.select("message_id", F.coalesce("next", "start").alias("start"), F.coalesce("goes_on", F.lit(False)).alias("moving")))
+        arrived.append(moved.where("not moving"))
+        moving = moved.where("moving")
+    return reduce(DataFrame.unionByName, arrived, moving).select("message_id", "start")
+
+
 def link_quotes(messages: DataFrame) -> DataFrame:
     """Conversations: conversation_id, message_id, reply_to, text (without quotes), for every message.
 
@@ -62,8 +81,8 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     messages = messages.where("message_id is not null").groupBy("message_id").agg(F.min("text").alias("text"))
     parts = materialize(passages(messages))
     replies = materialize(_sources(parts).groupBy("message_id").agg(F.min_by("source", F.struct("level", "uses", -F.col("source"))).alias("reply_to")))
-    groups = connected_components(replies, "message_id", "reply_to")
+    starts = thread_starts(replies).withColumnRenamed("message_id", "c")
     words = parts.where("level = 0").groupBy("message_id").agg(F.array_sort(F.collect_list(F.struct("place", "text"))).alias("own"))
     joined = messages.select("message_id").join(words.withColumnRenamed("message_id", "a"), F.col("message_id") == F.col("a"), "left")
-    joined = joined.join(replies.withColumnRenamed("message_id", "b"), F.col("message_id") == F.col("b"), "left").join(groups, F.col("message_id") == F.col("node"), "left")
-    return joined.select(F.coalesce("component", "message_id").alias("conversation_id"), "message_id", "reply_to", F.coalesce(F.array_join("own.text", "\n\n"), F.lit("")).alias("text"))
+    joined = joined.join(replies.withColumnRenamed("message_id", "b"), F.col("message_id") == F.col("b"), "left").join(starts, F.col("message_id") == F.col("c"), "left")
+    return joined.select(F.coalesce("start", "message_id").alias("conversation_id"), "message_id", "reply_to", F.coalesce(F.array_join("own.text", "\n\n"), F.lit("")).alias("text"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from stridewise.llm.quotes import link_quotes
+import random
+
+from stridewise.llm.quotes import link_quotes, thread_starts
 
 MESSAGES = [
     (1, "Shall we meet on Monday?\n\nBring the plans."),
@@ -32,5 +34,19 @@ def test_short_replies_in_many_conversations(spark):
     assert {r.message_id: (r.conversation_id, r.reply_to) for r in rows} == {10 * c + i: (10 * c, 10 * c + i - 1 if i else None) for c in range(300) for i in range(3)}
 
 
+def test_long_and_wide_threads(spark):
+    """A chain of 300 replies, 200 replies to one message, and a random forest against a walk from reply to reply."""
+    rnd = random.Random(5)
+    up = {i: i - 1 for i in range(1, 301)} | {i: 1000 for i in range(1001, 1201)} | {i: rnd.randrange(2000, i) for i in range(2005, 2300)}
+
+    def first(i: int) -> int:
+        while i in up:
+            i = up[i]
+        return i
+
+    got = thread_starts(spark.createDataFrame(list(up.items()), "message_id long, reply_to long")).collect()
+    assert sorted((r.message_id, r.start) for r in got) == sorted((i, first(i)) for i in up)
+
+
 def test_no_messages(spark):
     assert link_quotes(spark.createDataFrame([], "message_id long, text string")).collect() == []
