@@ -22,6 +22,9 @@ from stridewise.schemas import ENTITY_FIELDS, POLICY_FIELDS
 ENTITY_COLS = ["seq", "key", *ENTITY_FIELDS]
 MEMBER_COLS = ["member", "seq", "key", *POLICY_FIELDS]
 
+#: The rows of a policy are dealt over one more task for each so many people that it lists.
+PEOPLE_PER_SLICE = 200
+
 
 def filter_persons(entities: DataFrame) -> DataFrame:
     """Entity records whose type is exactly 'person' (case-sensitive, untrimmed)."""
@@ -62,9 +65,37 @@ def explode_policy_members(policies: DataFrame) -> DataFrame:
     )
 
 
+def latest_memberships(policies: DataFrame) -> DataFrame:
+    """Each member with the seq of the last policy record naming them."""
+    members = policies.select(F.explode("people").alias("member"), "seq").where(F.col("member").isNotNull())
+    return members.groupBy("member").agg(F.max("seq").alias("seq"))
+
+
+def with_policy_records(rows: DataFrame, policies: DataFrame, policy_seq: str, columns: list[str]) -> DataFrame:
+    """Add ``columns`` of the policy record that each row names by its seq; null where there is none.
+
+    A policy of n people repeats a list of n on each of its rows, so the lists are added last, to rows
+    that are sorted by policy: equal lists then lie together, which stores them in little room. The
+    rows of a large policy are dealt over slices, each with a copy of the record, as a single person
+    in it may have a tenth of all rows. Large policies are few beside the people, so their list is broadcast.
+    """
+    slices = F.greatest(F.lit(1), F.ceil(F.size("people") / PEOPLE_PER_SLICE)).cast("int")
+    large = policies.where(F.size("people") > PEOPLE_PER_SLICE).select(F.col("seq").alias("__large"), slices.alias("__slices"))
+    records = policies.select(
+        F.col("seq").alias("__policy"),
+        F.explode(F.sequence(F.lit(0), slices - 1)).alias("__slice"),
+        *[F.col(c).alias(f"__{c}") for c in columns],
+    ).hint("merge")
+    plain = [name for name, kind in rows.dtypes if not kind.startswith(("struct", "array", "map"))]
+    slice_of = F.coalesce(F.pmod(F.xxhash64(*plain), F.col("__slices")), F.lit(0)).cast("int")
+    dealt = rows.join(F.broadcast(large), F.col(policy_seq) == F.col("__large"), "left").select(*rows.columns, slice_of.alias("__of"))
+    joined = dealt.join(records, (F.col(policy_seq) == F.col("__policy")) & (F.col("__of") == F.col("__slice")), "left")
+    return joined.select(*rows.columns, *[F.col(f"__{c}").alias(c) for c in columns])
+
+
 def latest_policy_per_person(policies: DataFrame) -> DataFrame:
     """The policies table keyed by person: the last policy record naming each member."""
-    return latest_by_key(explode_policy_members(policies), key="member").select(*MEMBER_COLS)
+    return with_policy_records(latest_memberships(policies), policies, "seq", ["key", *POLICY_FIELDS]).select(*MEMBER_COLS)
 
 
 def entity_struct(prefix: str = "") -> "F.Column":
@@ -80,15 +111,12 @@ def narrow_policy() -> "F.Column":
     return F.struct(*[f for f in POLICY_FIELDS if f != "people"])
 
 
-def join_customers(persons: DataFrame, policies_by_person: DataFrame) -> DataFrame:
-    """Current customers: persons that also have a policy, joined on key = member."""
-    p = persons.select(
-        "key", entity_struct().alias("entity"), F.col("seq").alias("entity_seq")
-    )
-    m = policies_by_person.select(
-        F.col("member").alias("key"), policy_struct().alias("policy"), F.col("seq").alias("policy_seq")
-    )
-    return p.join(m, on="key", how="inner").select("key", "entity", "policy", "entity_seq", "policy_seq")
+def join_customers(persons: DataFrame, policies: DataFrame) -> DataFrame:
+    """Current customers: persons whom a record of the policy log names, with the last such record."""
+    p = persons.select("key", entity_struct().alias("entity"), F.col("seq").alias("entity_seq"))
+    m = latest_memberships(policies).select(F.col("member").alias("key"), F.col("seq").alias("policy_seq"))
+    whole = with_policy_records(p.join(m, on="key", how="inner"), policies, "policy_seq", POLICY_FIELDS)
+    return whole.select("key", "entity", policy_struct().alias("policy"), "entity_seq", "policy_seq")
 
 
 def _side_events(entities: DataFrame, policies: DataFrame) -> DataFrame:
@@ -112,21 +140,19 @@ def _side_events(entities: DataFrame, policies: DataFrame) -> DataFrame:
 
 
 def attach_people(rows: DataFrame, policies: DataFrame, policy_seq: str = "policy_seq") -> DataFrame:
-    """Complete the ``policy`` of each row with the list of people of its record in the policy log.
+    """Rows with their ``policy`` whole: all fields of its record in the policy log, the list of people included.
 
-    For final results only. Rows of one policy may be many; the join is plain
-    on both sides, so that Spark can split a large group while it runs.
+    For final results only, as :func:`with_policy_records` explains.
     """
-    people = policies.select(F.col("seq").alias("__policy"), "people")
-    fields = [F.col("people") if f == "people" else F.col(f"policy.{f}").alias(f) for f in POLICY_FIELDS]
-    joined = rows.join(people, F.col(policy_seq) == F.col("__policy"), "left")
-    return joined.withColumn("policy", F.struct(*fields)).select(*rows.columns)
+    others = [c for c in rows.columns if c != "policy"]
+    whole = with_policy_records(rows.select(*others), policies, policy_seq, POLICY_FIELDS)
+    return whole.withColumn("policy", policy_struct()).select(*rows.columns)
 
 
 def attach_customers(rows: DataFrame, entities: DataFrame, policies: DataFrame) -> DataFrame:
     """Add ``entity`` and ``policy`` (without people) to rows that name their records by entity_seq and policy_seq.
 
-    For rows that carried only these numbers through an aggregate; plain joins as in :func:`attach_people`.
+    For rows that carried only these numbers through an aggregate; plain joins on both sides, so that Spark can split a large group while it runs.
     """
     e = entities.select(F.col("seq").alias("entity_seq"), entity_struct().alias("entity"))
     p = policies.select(F.col("seq").alias("policy_seq"), narrow_policy().alias("policy"))
@@ -169,7 +195,7 @@ def customer_snapshot_as_of(entities: DataFrame, policies: DataFrame, as_of_seq:
     """The customers table as it stood at an arrival position."""
     e = entities.where(F.col("seq") <= F.lit(as_of_seq))
     p = policies.where(F.col("seq") <= F.lit(as_of_seq))
-    return join_customers(latest_persons(e), latest_policy_per_person(p))
+    return join_customers(latest_persons(e), p)
 
 
 def ignored_entity_updates(entities: DataFrame) -> DataFrame:

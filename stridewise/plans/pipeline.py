@@ -112,7 +112,7 @@ class AwardRun:
 
     @cached_property
     def customers(self) -> DataFrame:
-        return cu.join_customers(self.persons, self.policies_by_person)
+        return cu.join_customers(self.persons, self.policy_log)
 
     @cached_property
     def history(self) -> DataFrame:

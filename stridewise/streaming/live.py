@@ -255,7 +255,7 @@ def advance(
         closed = F.coalesce(F.col("date") < F.lit(closed_before), F.lit(False))
         days = materialize(newest(tables.state("days", DAYS).unionByName(live.days), ["key", "date"]))
         tables.write("closed_days", days.where(closed))
-        covering = cu.latest_policy_per_person(live.policy_log).select("seq").distinct()
+        covering = cu.latest_memberships(live.policy_log).select("seq").distinct()
         state = {
             "entities": cu.latest_persons(live.entity_log).select(*schemas.ENTITY_LOG.fieldNames()),
             "policy_log": live.policy_log.join(covering, "seq", "left_semi").select(*schemas.POLICY_LOG.fieldNames()),
@@ -288,7 +288,7 @@ def policies(tables: VersionedTables) -> DataFrame:
 
 
 def customers(tables: VersionedTables) -> DataFrame:
-    return cu.join_customers(persons(tables), policies(tables))
+    return cu.join_customers(persons(tables), tables.state("policy_log", schemas.POLICY_LOG))
 
 
 def steps_points(tables: VersionedTables) -> DataFrame:
