@@ -33,3 +33,7 @@ def assert_lists_lie_together(rows, seq, people):
 
 def test_latest_policies_lie_together(logs):
     assert_lists_lie_together(cu.latest_policy_per_person(logs[1]), "seq", "people")
+
+
+def test_customers_lie_together_by_policy(logs):
+    assert_lists_lie_together(cu.join_customers(cu.latest_persons(logs[0]), logs[1]), "policy_seq", "policy.people")
