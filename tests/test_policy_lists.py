@@ -37,3 +37,7 @@ def test_latest_policies_lie_together(logs):
 
 def test_customers_lie_together_by_policy(logs):
     assert_lists_lie_together(cu.join_customers(cu.latest_persons(logs[0]), logs[1]), "policy_seq", "policy.people")
+
+
+def test_earlier_customers_lie_together_by_policy(logs):
+    assert_lists_lie_together(cu.customer_snapshot_as_of(*logs, 6000), "policy_seq", "policy.people")
