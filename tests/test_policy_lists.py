@@ -41,3 +41,16 @@ def test_customers_lie_together_by_policy(logs):
 
 def test_earlier_customers_lie_together_by_policy(logs):
     assert_lists_lie_together(cu.customer_snapshot_as_of(*logs, 6000), "policy_seq", "policy.people")
+
+
+def test_rows_of_a_large_policy_are_dealt_over_tasks(spark, logs):
+    """One person may have most rows of a policy; they are written by several tasks."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        policy = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.POLICY.fields if f.name != "people"])
+        rows = spark.range(2 * MANY).select("id", F.lit("p0000").alias("key"), policy.alias("policy"), F.lit(5000).cast("long").alias("policy_seq"))
+        whole = cu.attach_people(rows, logs[1])
+        assert_lists_lie_together(whole, "policy_seq", "policy.people")
+        assert whole.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
