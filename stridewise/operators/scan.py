@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "sb"
+#: The scan bucket of groups that are not split. They need no carry-in.
+WHOLE = -1
 
 
 #: At most so many buckets are cut by quantiles of all rows; beyond it each of these is cut by its own.
@@ -166,7 +168,7 @@ def _split_hot_groups(df: DataFrame, group: list[str], bucket: str, split_above:
     counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
     hot = counts.where(F.col("__n") > split_above).select(*group, F.lit(True).alias("__hot"))
     marked = df.join(F.broadcast(hot), on=group, how="left")
-    effective = F.when(F.col("__hot"), F.col(bucket)).otherwise(F.lit(0).cast("bigint"))
+    effective = F.when(F.col("__hot"), F.col(bucket)).otherwise(F.lit(WHOLE).cast("bigint"))
     return marked.withColumn("__scan_bucket", effective).drop("__hot"), "__scan_bucket"
 
 
@@ -187,14 +189,16 @@ def prefix_scan(
 
     No task holds more than one bucket of a group. The within-bucket windows
     and the per-bucket aggregates each read the input, so materialize an
-    expensive one first.
+    expensive one first. Only the windows shuffle the rows themselves.
     """
-    columns = df.columns
+    columns, split = df.columns, df
     if split_above is not None:
         df, bucket = _split_hot_groups(df, group, bucket, split_above)
+        split = df.where(F.col(bucket) != WHOLE)
     vals = {s.name: f"__v_{s.name}" for s in scans}
+    values = [s.value.alias(vals[s.name]) for s in scans]
     # The values follow from the rows, so they are derived after the shuffle and do not widen it.
-    base = df.repartition(*group, bucket).select("*", *[s.value.alias(vals[s.name]) for s in scans])
+    base = df.repartition(*group, bucket).select("*", *values)
     order_col = F.col(order)
 
     inside = Window.partitionBy(*group, bucket).orderBy(order)
@@ -209,7 +213,7 @@ def prefix_scan(
         ],
     )
 
-    per_bucket = base.groupBy(*group, bucket).agg(
+    per_bucket = split.select("*", *values).groupBy(*group, bucket).agg(
         *[_bucket_agg(s, F.col(vals[s.name]), order_col).alias(f"__b_{s.name}") for s in scans]
     )
     before = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
@@ -219,7 +223,7 @@ def prefix_scan(
         *[_carry(s, F.col(f"__b_{s.name}"), before).alias(f"__c_{s.name}") for s in scans],
     )
 
-    joined = within.join(carries, on=[*group, bucket], how="inner")
+    joined = within.join(carries, on=[*group, bucket], how="inner" if split_above is None else "left")
     return joined.select(
         *columns,
         *[_combine(s, F.col(f"__c_{s.name}"), F.col(f"__w_{s.name}")).alias(s.name) for s in scans],

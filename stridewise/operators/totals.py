@@ -17,21 +17,16 @@ def running_daily_totals(kept: DataFrame, split: SeqBuckets | None = None) -> Da
     """The running day total after every kept step, with the day's pinned customer.
 
     A bucketed prefix scan over (key, date): a person's busy day is split over
-    arrival buckets instead of running in one task.
+    arrival buckets instead of running in one task. Each column of the pinned
+    customer has a scan of its own, so a job shuffles only those that it returns.
     """
-    pinned = F.struct(
-        F.col("entity"),
-        F.col("policy"),
-        F.col("entity_seq"),
-        F.col("policy_seq"),
-        F.col("seq").alias("first_seq"),
-    )
+    pinned = ["entity", "policy", "entity_seq", "policy_seq"]
     scanned = prefix_scan(
         kept,
         ["key", "date"],
         [
             Scan("run_steps", "sum", F.col("stepsCount").cast("bigint")),
-            Scan("pinned", "first", pinned),
+            *[Scan(f"pinned_{c}", "first", F.col(c)) for c in pinned],
         ],
         **_split_args(split),
     )
@@ -40,15 +35,15 @@ def running_daily_totals(kept: DataFrame, split: SeqBuckets | None = None) -> Da
         "key",
         "date",
         F.col("run_steps").cast("bigint").alias("steps"),
-        F.col("pinned.entity").alias("entity"),
-        F.col("pinned.policy").alias("policy"),
+        F.col("pinned_entity").alias("entity"),
+        F.col("pinned_policy").alias("policy"),
         "part",
         "sb",
         F.col("entity_seq").alias("own_entity_seq"),
         F.col("policy_seq").alias("own_policy_seq"),
         F.col("policy.policyId").alias("own_policy_id"),
-        F.col("pinned.entity_seq").alias("pinned_entity_seq"),
-        F.col("pinned.policy_seq").alias("pinned_policy_seq"),
+        "pinned_entity_seq",
+        "pinned_policy_seq",
     )
 
 

@@ -132,14 +132,20 @@ class AwardRun:
     def enriched(self) -> DataFrame:
         return en.enrich_steps_asof(self.valid_steps, self.history)
 
+    @cached_property
+    def stored_enriched(self) -> DataFrame:
+        """Enriched steps as a lineage cut, for stages that read them more than once."""
+        return materialize(self.enriched)
+
     @cached_property
     def gated(self) -> DataFrame:
-        """Enriched steps with the grace decision. Both are lineage cuts, as ordered scans read their input twice."""
-        return materialize(la.drop_late_steps(materialize(self.enriched), self.config.grace_days))
+        """Enriched steps with their stream time and the grace decision."""
+        return materialize(la.drop_late_steps(self.stored_enriched, self.config.grace_days))
 
     @cached_property
     def kept(self) -> DataFrame:
-        return self.gated.where(F.col("kept"))
+        """Enriched steps whose day was open, without their stream time."""
+        return la.drop_late_steps(self.stored_enriched, self.config.grace_days, stream_time=False).where(F.col("kept"))
 
     # -- totals, scores and awards --------------------------------------------
     @cached_property

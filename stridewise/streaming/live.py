@@ -121,7 +121,11 @@ class LiveRun(AwardRun):
             F.lit(self.position).alias("seq"), "part", F.col("stream_time").alias("dateOfRecording"), F.lit(0).cast("long").alias(BUCKET)
         )
         rows = self.enriched.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
-        return materialize(la.drop_late_steps(materialize(rows), self.config.grace_days).where("is_new").drop("is_new"))
+        return materialize(la.drop_late_steps(materialize(rows), self.config.grace_days, stream_time=False).where("is_new").drop("is_new"))
+
+    @cached_property
+    def kept(self) -> DataFrame:
+        return self.gated.where("kept")
 
     @cached_property
     def parts(self) -> DataFrame:

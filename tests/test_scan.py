@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from stridewise.operators import lateness as la
 from stridewise.operators.scan import BUCKET, Scan, SeqBuckets, kth_smallest, plan_seq_buckets, prefix_scan
 
 
@@ -98,3 +100,29 @@ def test_kth_smallest_is_exact(spark):
     distinct = sorted(set(values))
     for k in (0, 1, 499, len(distinct) - 1):
         assert kth_smallest(df, "seq", k, buckets) == distinct[k]
+
+
+def optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rows_are_shuffled_once(spark):
+    """Only the windows need the rows themselves; carry-ins come from groups that are split."""
+    rows = spark.range(100).select(F.col("id").alias("seq"), (F.col("id") % 3).alias("g"), F.lit(0).cast("long").alias(BUCKET))
+    scanned = prefix_scan(rows, ["g"], [Scan("s", "sum", F.col("seq"))], split_above=10)
+    assert optimized(scanned).count("RepartitionByExpression") == 1
+    assert {r["seq"]: r["s"] for r in scanned.collect()} == {i: sum(range(i % 3, i + 1, 3)) for i in range(100)}
+
+
+@pytest.mark.parametrize("grace_days", [0, 2, 30])
+def test_grace_decision_without_stream_time_is_the_same_and_shuffles_no_steps(spark, grace_days):
+    rng = random.Random(grace_days)
+    first = dt.datetime(2026, 1, 1)
+    rows = [(seq, rng.randrange(3), first + dt.timedelta(hours=seq // 2 - rng.choice([0, 1, 30, 800]))) for seq in range(2000)]
+    steps = spark.createDataFrame(rows, "seq long, part int, dateOfRecording timestamp_ntz").withColumn(BUCKET, F.floor(F.col("seq") / 300))
+    short = la.drop_late_steps(steps, grace_days, stream_time=False)
+    assert "RepartitionByExpression" not in optimized(short)
+    expected = la.drop_late_steps(steps, grace_days).drop("stream_time")
+    assert short.columns == expected.columns
+    assert sorted(short.collect()) == sorted(expected.collect())
+    assert {r["kept"] for r in short.select("kept").distinct().collect()} == {True, False}
