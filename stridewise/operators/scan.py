@@ -230,28 +230,22 @@ def prefix_scan(
     )
 
 
-def kth_smallest(values: DataFrame, column: str, k: int, buckets: SeqBuckets) -> int | None:
-    """The k-th smallest (0-based) distinct value of an integer column, exactly.
+def kth_smallest(values: DataFrame, column: str, k: int | None, buckets: SeqBuckets) -> int | None:
+    """The k-th smallest (0-based) distinct value of an integer column, exactly; the lower median if k is None.
 
     Counts per bucket locate the bucket holding position k; only that bucket
     (about ``rows_per_bucket`` values) is ranked. Nothing else reaches the driver.
     """
     distinct = values.select(F.col(column).alias("v")).where(F.col("v").isNotNull()).distinct()
     with_b = distinct.withColumn(BUCKET, buckets.of("v"))
-    counts = with_b.groupBy(BUCKET).count()
-    w = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    located = (
-        counts.withColumn("before", F.coalesce(F.sum("count").over(w), F.lit(0)))
-        .where((F.col("before") <= k) & (F.lit(k) < F.col("before") + F.col("count")))
-        .first()
-    )
-    if located is None:
+    counts = sorted(with_b.groupBy(BUCKET).count().collect())
+    place = (sum(n for _, n in counts) - 1) // 2 if k is None else k
+    for bucket, n in counts:
+        if place < n:
+            break
+        place -= n
+    else:
         return None
-    rank_in_bucket = k - int(located["before"])
-    inside = with_b.where(F.col(BUCKET) == located[BUCKET])
-    row = (
-        inside.withColumn("r", F.row_number().over(Window.orderBy("v")) - 1)
-        .where(F.col("r") == rank_in_bucket)
-        .first()
-    )
+    ranked = with_b.where(F.col(BUCKET) == bucket).withColumn("r", F.row_number().over(Window.orderBy("v")) - 1)
+    row = ranked.where(F.col("r") == place).first()
     return None if row is None else int(row["v"])

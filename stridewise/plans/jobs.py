@@ -207,8 +207,7 @@ def customer_snapshot_as_of(
     """
     run = _run(spark, data_dir, config)
     if as_of_seq is None:
-        n = run.steps.count()
-        as_of_seq = kth_smallest(run.steps, "seq", (n - 1) // 2, run.buckets)
+        as_of_seq = kth_smallest(run.step_log, "seq", None, run.buckets)
     return cu.customer_snapshot_as_of(run.entity_log, run.policy_log, as_of_seq)
 
 

@@ -102,6 +102,14 @@ def test_kth_smallest_is_exact(spark):
         assert kth_smallest(df, "seq", k, buckets) == distinct[k]
 
 
+@pytest.mark.parametrize("values", [[], [7], [1, 2], [9, 9, 9, 1, 4], list(range(0, 400, 4)) * 2])
+def test_lower_median_counts_each_value_once(spark, values):
+    df = spark.createDataFrame([(v,) for v in [*values, None]], "seq bigint")
+    distinct = sorted(set(values))
+    expected = distinct[(len(distinct) - 1) // 2] if distinct else None
+    assert kth_smallest(df, "seq", None, SeqBuckets(starts=(0, 5, 100))) == expected
+
+
 def optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
