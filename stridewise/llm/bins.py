@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -28,8 +30,8 @@ from stridewise.session import work_dir
 
 PIECES = "doc_id long, piece int, start long, tokens array<int>, sequence_id long, offset long, filled int"
 
-#: Words, and ids of words, that a task remembers.
-REMEMBERED = 2_000_000
+#: Words, and ids of words, that a Python process remembers (under 100 MB).
+REMEMBERED = 5_000_000
 
 
 def word_tokenizer() -> str:
@@ -39,13 +41,14 @@ def word_tokenizer() -> str:
 class WordEncoder:
     """The ids of single words, as the tokenizer's file gives them.
 
-    Words in Latin script are cut here and their bytes joined by `tiktoken`, in a quarter of the
-    time. A word's last byte and its end mark are one symbol there: a byte that no text has
-    stands for the mark. All other words go to the tokenizer itself.
+    Words in Latin script are cut here and their bytes joined by `tiktoken`, all words in one call.
+    A part's last byte and its end mark are one symbol there: the byte 0 stands for the mark, and
+    a line break between the words for itself. All other words go to the tokenizer itself.
     """
 
-    CUT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-    END = b"\xff"
+    CUT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
+    OTHER = re.compile(r"[^\x01-\u024f]|<\|")
+    END = "\0"
 
     def __init__(self, spec: str):
         self.tokenizer, content, byte = Tokenizer.from_str(spec), json.loads(spec), visible_bytes()
@@ -54,14 +57,26 @@ class WordEncoder:
         for token, i in content["model"]["vocab"].items():
             if token not in special:
                 word, end, _ = token.partition("</w>")
-                ranks[bytes(map(byte.__getitem__, word)) + (self.END if end else b"")] = i
-        self.join = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})._encode_single_piece
-
-    def __call__(self, word: str) -> list[int]:
-        if "<|" in word or max(word) >= "\u0250":
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        parts = self.CUT.findall(unicodedata.normalize("NFC", word).lower())
-        return [i for part in parts for i in self.join(part.encode() + self.END)]
+                ranks[bytes(map(byte.__getitem__, word)) + (self.END.encode() if end else b"")] = i
+        self.line_break = ranks[b"\n" + self.END.encode()]
+        self.join = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+
+    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words end to end, and their number in each word."""
+        others = [i for i, word in enumerate(words) if self.OTHER.search(word)]
+        latin = words.copy()
+        for i in others:
+            latin[i] = ""
+        parts = self.CUT.findall(unicodedata.normalize("NFC", "\n".join([*latin, ""])).lower())
+        ids = self.join.encode_to_numpy(self.END.join([*parts, ""])).astype(np.int32)
+        breaks = np.flatnonzero(ids == self.line_break)
+        ids, sizes = np.delete(ids, breaks), np.diff(breaks, prepend=-1) - 1
+        if others:
+            found = [self.tokenizer.encode(words[i], add_special_tokens=False).ids for i in others]
+            at, count = (np.cumsum(sizes) - sizes)[others], [len(x) for x in found]
+            ids = np.insert(ids, np.repeat(at, count), np.fromiter(chain.from_iterable(found), np.int32))
+            sizes[others] = count
+        return ids, sizes
 
 
 class WordIds:
@@ -75,7 +90,8 @@ class WordIds:
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[int, int] = {}
+        # The hashes in ascending order, and the number of the word of each.
+        self.hashes, self.number = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.ids, self.at = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def _numbers(self, words: Words) -> np.ndarray:
@@ -83,14 +99,16 @@ class WordIds:
         different, place, which = np.unique(self.hasher.words(words), return_index=True, return_inverse=True)
         if max(len(self.number) + len(different), len(self.ids)) > REMEMBERED:
             self._forget()
-        keys = different.tolist()
-        missing = [i for i, key in enumerate(keys) if key not in self.number]
-        if missing:
-            found = [self.encoder(word) for word in words.strings(place[missing]).to_pylist()]
-            self.number.update(zip([keys[i] for i in missing], range(len(self.at) - 1, len(self.at) - 1 + len(missing)), strict=True))
-            self.at = np.concatenate([self.at, self.at[-1] + np.cumsum([len(x) for x in found])])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32)])
-        return np.array([self.number[key] for key in keys], np.int64)[which]
+        at = np.searchsorted(self.hashes, different)
+        missing = np.append(self.hashes, ~different[-1:])[at] != different
+        if missing.any():
+            ids, sizes = self.encoder(words.strings(place[missing]).to_pylist())
+            self.hashes = np.insert(self.hashes, at[missing], different[missing])
+            self.number = np.insert(self.number, at[missing], len(self.at) - 1 + np.arange(len(sizes)))
+            self.at = np.concatenate([self.at, self.at[-1] + np.cumsum(sizes)])
+            self.ids = np.concatenate([self.ids, ids])
+            at += np.cumsum(missing) - missing
+        return self.number[at][which]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, end_id after each, and their number in each text."""
@@ -104,13 +122,19 @@ class WordIds:
         return out, np.bincount(words.text, size, len(texts)).astype(np.int64) + 1
 
 
+@lru_cache(maxsize=1)
+def word_ids(spec: str) -> WordIds:
+    """Loaded once in a Python process: later tasks in it know the words of earlier ones."""
+    return WordIds(spec)
+
+
 def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """doc_id, piece, start, tokens: the ids of every text and end_id, cut only where they exceed the capacity."""
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordIds(spec.value)
+        known = word_ids(spec.value)
         for batch in batches:
             for chunk in chunks(batch, "text"):
                 ids, sizes = known.encode(chunk.column("text"), end_id)

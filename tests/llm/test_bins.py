@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from stridewise.llm.bins import WordIds, best_fit, pack_best_fit, word_tokenizer
+from stridewise.llm.bins import WordIds, best_fit, pack_best_fit, word_ids, word_tokenizer
 
 
 def test_word_ids_equal_those_of_whole_texts(odd_texts):
@@ -23,6 +23,17 @@ def test_word_ids_equal_those_of_whole_texts(odd_texts):
         assert ids.tolist() == sum(want, []) and sizes.tolist() == [len(x) for x in want]
 
 
+def test_words_are_encoded_together_and_remembered_by_the_process():
+    with open(word_tokenizer(), encoding="utf-8") as f:
+        known = word_ids(spec := f.read())
+    tokenizer = Tokenizer.from_str(spec)
+    words = ["\u03b1\u03b2", "\u4e2d\u6587", "Don't", "a\0b", "caf\u00e9s,", "<|x", "x2", "\u0436"]
+    ids, sizes = known.encoder(words)
+    want = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    assert ids.tolist() == sum(want, []) and sizes.tolist() == [len(x) for x in want]
+    assert word_ids(spec) is known
+
+
 def test_best_fit_takes_the_tightest_bin():
     assert best_fit(np.array([6, 5, 4, 5, 3, 1]), 10).tolist() == [0, 1, 0, 1, 2, 2]
     assert best_fit(np.array([], np.int64), 10).tolist() == []
